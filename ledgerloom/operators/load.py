@@ -254,7 +254,7 @@ def contract_checks(known: T.StructType, batch: DataFrame, table_exists: bool =
     )
     tables = F.lit(0) if table_exists else F.col("n")
     rows = agg.select(
-        F.stack(3,
+        F.stack(F.lit(3),
                 F.lit("tables"), tables.cast("long"),
                 F.lit("columns"), F.col("columns").cast("long"),
                 F.lit("data_type"), F.coalesce(F.col("data_type"), F.lit(0)).cast("long")).alias("check", "violations"))

@@ -58,3 +58,10 @@ def run_folder(spark: SparkSession, name: str) -> str:
     root = ensure_checkpoint_dir(spark)
     path = os.path.join(root, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can reach."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
