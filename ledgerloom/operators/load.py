@@ -323,7 +323,7 @@ def backfill(source: DataFrame, target_path: str, date_col: str, start: str, end
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        part.write.mode("overwrite").partitionBy(date_col).parquet(target_path)
+        part.hint("rebalance", date_col).write.mode("overwrite").partitionBy(date_col).parquet(target_path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     return spark.read.parquet(target_path)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.operators import load as L
-from ledgerloom.session import path_exists
+from ledgerloom.session import path_exists, run_folder
 
 
 def read_landing(spark: SparkSession, folder: str, schema: T.StructType, glob: str | None = None,
@@ -94,31 +94,39 @@ def stream_merge(stream: DataFrame, target_root: str, keys: Sequence[str], order
 # ---------------------------------------------------------------- the feed and weather streams
 
 
-def feed_stream_ingest(spark: SparkSession, folder: str, sink: str, checkpoint: str,
+def _run_paths(spark: SparkSession, name: str, sink: str | None, checkpoint: str | None) -> tuple[str, str]:
+    root = run_folder(spark, name)
+    return sink or os.path.join(root, "sink"), checkpoint or os.path.join(root, "checkpoint")
+
+
+def feed_stream_ingest(spark: SparkSession, folder: str, sink: str | None = None, checkpoint: str | None = None,
                        files_per_batch: int | None = None) -> DataFrame:
     """Stream the feed files into an appended flat table; returns the sink's content."""
     from ledgerloom.plans.feed import feed_schema, flatten_events
 
+    sink, checkpoint = _run_paths(spark, "feed_stream", sink, checkpoint)
     stream = read_landing(spark, folder, feed_schema(spark, folder), "feed_events*.parquet", files_per_batch)
     stream_ingest(stream, lambda s: flatten_events(s, with_fetched_at=True), sink, checkpoint)
     return spark.read.parquet(sink)
 
 
-def weather_stream_ingest(spark: SparkSession, folder: str, sink: str, checkpoint: str,
-                          files_per_batch: int | None = None) -> DataFrame:
+def weather_stream_ingest(spark: SparkSession, folder: str, sink: str | None = None,
+                          checkpoint: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Stream the weather readings through the flattening into the snapshot sink."""
     from ledgerloom.plans.weather import FLAT_SCHEMA, WEATHER_SCHEMA, flatten_weather
 
+    sink, checkpoint = _run_paths(spark, "weather_stream", sink, checkpoint)
     stream = read_landing(spark, folder, WEATHER_SCHEMA, "weather_readings*.parquet", files_per_batch)
     stream_ingest(stream, flatten_weather, sink, checkpoint)
     return spark.read.schema(FLAT_SCHEMA).parquet(sink)
 
 
-def feed_stream_merge(spark: SparkSession, folder: str, target_root: str, checkpoint: str,
-                      files_per_batch: int | None = None) -> DataFrame:
+def feed_stream_merge(spark: SparkSession, folder: str, target_root: str | None = None,
+                      checkpoint: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Upsert the feed stream into a table keyed by event id (latest fetch wins)."""
     from ledgerloom.plans.feed import feed_schema, flatten_events
 
+    target_root, checkpoint = _run_paths(spark, "feed_merge", target_root, checkpoint)
     stream = read_landing(spark, folder, feed_schema(spark, folder), "feed_events*.parquet", files_per_batch)
     stream_merge(flatten_events(stream, with_fetched_at=True), target_root, ["id"], "fetched_at", checkpoint)
     state = current_state(spark, target_root)
