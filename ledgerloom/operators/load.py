@@ -50,7 +50,8 @@ def load_append(batch: DataFrame, path: str, partition_by: Sequence[str] | None
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: str | Column, latest: bool = True) -> DataFrame:
-    """One row per key: the row with the largest (or smallest) ``order_by``.
+    """One row per key: the row with the largest (or smallest) ``order_by``;
+    among rows tied on it, the largest (smallest) row by its other columns.
 
     Implemented as ``max_by``/``min_by`` of the whole row, a partial aggregate,
     so a key holding a third of the rows is combined map-side before the shuffle.
@@ -58,7 +59,9 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: str | Column, l
     order = F.col(order_by) if isinstance(order_by, str) else order_by
     others = [c for c in df.columns if c not in keys]
     row = F.struct(*[F.col(c) for c in others])
-    pick = F.max_by(row, order) if latest else F.min_by(row, order)
+    # Ties on order_by are broken by the rest of the row, so the pick is deterministic.
+    rank = F.struct(order.alias("_o"), row.alias("_r"))
+    pick = F.max_by(row, rank) if latest else F.min_by(row, rank)
     return df.groupBy(*keys).agg(pick.alias("_row")).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
 
 

@@ -211,9 +211,17 @@ UNION ALL SELECT 'data_type', CAST(0 AS BIGINT), true
 """
 
 FEED_EVENTS_LATEST_SQL = """
-SELECT id, type, public, epoch_us(CAST(created_at AS TIMESTAMPTZ)) / 1e6 AS created_at,
-       actor.id AS actor____id, actor.login AS actor____login, repo.id AS repo_id, extra_data
-FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) AS rn FROM feed_events)
+WITH flat AS (
+  SELECT id, type, public, epoch_us(CAST(created_at AS TIMESTAMPTZ)) / 1e6 AS created_at,
+         actor.id AS actor____id, actor.login AS actor____login, repo.id AS repo_id, extra_data, fetched_at
+  FROM feed_events
+)
+SELECT id, type, public, created_at, actor____id, actor____login, repo_id, extra_data
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY id ORDER BY fetched_at DESC, type DESC NULLS LAST, public DESC NULLS LAST,
+        created_at DESC NULLS LAST, actor____id DESC NULLS LAST, actor____login DESC NULLS LAST,
+        repo_id DESC NULLS LAST, extra_data DESC NULLS LAST) AS rn
+      FROM flat)
 WHERE rn = 1
 """
 
