@@ -55,15 +55,18 @@ def explode_child(df: DataFrame, key: str, path: list[str], value_name: str = "v
 def normalize_nested(df: DataFrame, key: str, root: str, sep: str = "__") -> dict[str, DataFrame]:
     """A root table plus one child table per list, recursively.
 
-    The root holds every non-list field flattened.  Each list at path ``p``
-    becomes table ``<root><sep><p joined by sep>`` with ``parent_id`` (the
-    parent row's id), ``position`` (0-based) and ``child_id`` (a hash of
+    Every distinct record gets a ``row_id`` (a hash of its content; exact
+    copies of a record collapse into one).  The root holds ``row_id`` and
+    every non-list field flattened (``key`` among them).  Each list at path
+    ``p`` becomes table ``<root><sep><p joined by sep>`` with ``parent_id``
+    (the parent row's id), ``position`` (0-based) and ``child_id`` (a hash of
     parent id, path and position), plus the element -- flattened when it is a
     struct, or as ``value``.  Lists inside list elements become grandchild
     tables keyed by the child's ``child_id``.
     """
     tables: dict[str, DataFrame] = {}
-    _normalize(df.withColumn("_row_id", F.col(key).cast("string")), "_row_id", root, sep, tables, is_root=True)
+    with_id = df.withColumn("row_id", F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])), 256))
+    _normalize(with_id.dropDuplicates(["row_id"]), "row_id", root, sep, tables, is_root=True)
     return tables
 
 
@@ -78,7 +81,7 @@ def _normalize(df: DataFrame, id_col: str, name: str, sep: str, tables: dict, is
         else:
             scalar_cols.append(_col(path).alias(sep.join(path)))
     if is_root:
-        tables[name] = df.select(*scalar_cols)
+        tables[name] = df.select(F.col(id_col), *scalar_cols)
     else:
         tables[name] = df.select("parent_id", F.col(id_col).alias("child_id"), "position", *scalar_cols)
     for path, dtype in lists:

@@ -32,8 +32,42 @@ INITIAL_CURSOR = "2025-03-01T00:00:00Z"
 FIRST_RUN = "2025-03-02"
 
 
-def feed_schema(spark: SparkSession, folder: str) -> T.StructType:
-    return spark.read.parquet(table_path(folder, "feed_events")).schema
+# The declared schema of a raw feed record.
+FEED_SCHEMA = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("type", T.StringType()),
+    T.StructField("public", T.BooleanType()),
+    T.StructField("created_at", T.StringType()),
+    T.StructField("actor", T.StructType([T.StructField("id", T.LongType()), T.StructField("login", T.StringType())])),
+    T.StructField("repo", T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])),
+    T.StructField("payload", T.StructType([
+        T.StructField("action", T.StringType()),
+        T.StructField("pull_request", T.StructType([
+            T.StructField("number", T.LongType()),
+            T.StructField("title", T.StringType()),
+            T.StructField("base", T.StructType([
+                T.StructField("ref", T.StringType()),
+                T.StructField("repo", T.StructType([
+                    T.StructField("id", T.LongType()),
+                    T.StructField("name", T.StringType()),
+                    T.StructField("topics", T.ArrayType(T.StringType())),
+                ])),
+            ])),
+        ])),
+    ])),
+    T.StructField("extra_data", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
+])
+
+
+def feed_schema(spark: SparkSession | None = None, folder: str | None = None) -> T.StructType:
+    """The declared feed schema (the same for every folder)."""
+    return FEED_SCHEMA
+
+
+def read_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw feed records read with the declared schema."""
+    return spark.read.schema(FEED_SCHEMA).parquet(table_path(folder, "feed_events"))
 
 
 def flatten_events(raw: DataFrame, with_fetched_at: bool = False) -> DataFrame:
@@ -86,7 +120,7 @@ def feed_incremental_load(spark: SparkSession, folder: str, initial_cursor: str
     wins.  Late rows behind the cursor are skipped, as the daily job skips
     them.  The per-day cursor table has one row per run day.
     """
-    rows = _loaded_shape(read_table(spark, folder, "feed_events")).withColumn(
+    rows = _loaded_shape(read_feed(spark, folder)).withColumn(
         "load_date", run_date_of(F.col("fetched_at"), first_run))
     daily = rows.groupBy("load_date").agg(F.max("created_at").alias("_day_max"))
     start = F.lit(initial_cursor).cast("timestamp")
@@ -131,7 +165,7 @@ def incremental_run(source: DataFrame, target_path: str, audit_path: str, run_ti
 def daily_runs(spark: SparkSession, folder: str, target_root: str, first_run: str = FIRST_RUN) -> DataFrame:
     """Run the daily cursor load for every midnight from the first run until
     after the last fetch; returns the loaded table."""
-    source = read_table(spark, folder, "feed_events")
+    source = read_feed(spark, folder)
     last = source.agg(F.max("fetched_at")).first()[0]
     day = date.fromisoformat(first_run)
     target, audit = os.path.join(target_root, "events"), os.path.join(target_root, "audit")
@@ -153,7 +187,7 @@ def feed_normalize_nested(spark: SparkSession, folder: str, target: str | None =
     Every table is written under ``target``; the result is a long listing of
     the child rows: ``(table, parent_id, child_id, position, value)``.
     """
-    raw = read_table(spark, folder, "feed_events")
+    raw = read_feed(spark, folder)
     tables = N.normalize_nested(raw, "id", "feed_events")
     target = target or run_folder(spark, "feed_normalized")
     for name, df in tables.items():
@@ -186,7 +220,7 @@ def feed_schema_contract(spark: SparkSession, folder: str, settings: dict[str, s
     raised; otherwise the checks are returned.
     """
     settings = settings or {"tables": "evolve", "columns": "evolve", "data_type": "evolve"}
-    batch = read_table(spark, folder, "feed_events")
+    batch = read_feed(spark, folder)
     _, checks = L.enforce_contract(known_feed_schema(spark, folder), batch, settings)
     return checks
 
@@ -194,7 +228,7 @@ def feed_schema_contract(spark: SparkSession, folder: str, settings: dict[str, s
 def feed_schema_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Fields added, missing or retyped in the feed against the known schema."""
     known = known_feed_schema(spark, folder, T.TimestampType())
-    return L.schema_changes(known, read_table(spark, folder, "feed_events"))
+    return L.schema_changes(known, read_feed(spark, folder))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
