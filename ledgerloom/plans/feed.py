@@ -92,6 +92,11 @@ def feed_events_latest(raw: DataFrame) -> DataFrame:
     return L.latest_per_key(flat, ["id"], "fetched_at").drop("fetched_at")
 
 
+def feed_events_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The flat, upserted feed table: one row per event id, latest fetch wins."""
+    return feed_events_latest(read_feed(spark, folder))
+
+
 # ---------------------------------------------------------------- incremental load
 
 
@@ -162,9 +167,11 @@ def incremental_run(source: DataFrame, target_path: str, audit_path: str, run_ti
     return n
 
 
-def daily_runs(spark: SparkSession, folder: str, target_root: str, first_run: str = FIRST_RUN) -> DataFrame:
+def daily_runs(spark: SparkSession, folder: str, target_root: str | None = None,
+               first_run: str = FIRST_RUN) -> DataFrame:
     """Run the daily cursor load for every midnight from the first run until
     after the last fetch; returns the loaded table."""
+    target_root = target_root or run_folder(spark, "feed_daily")
     source = read_feed(spark, folder)
     last = source.agg(F.max("fetched_at")).first()[0]
     day = date.fromisoformat(first_run)
