@@ -31,6 +31,17 @@ def _q(name: str) -> str:
     return f"`{name}`"
 
 
+def profile_overview(df: DataFrame) -> DataFrame:
+    """Per column: type, non-NULL count and the table's row count, in one aggregate."""
+    counts = df.agg(F.count(F.lit(1)).alias("__rows"), *[F.count(F.col(_q(c))).alias(c) for c in df.columns])
+    long_form = counts.unpivot(["__rows"], [_q(c) for c in df.columns], "column_name", "non_null")
+    types = df.sparkSession.createDataFrame([(f.name, f.dataType.simpleString()) for f in df.schema.fields],
+                                            "column_name string, data_type string")
+    return types.join(long_form, "column_name").select(
+        "column_name", "data_type", F.col("non_null").cast("long").alias("non_null"),
+        F.col("__rows").cast("long").alias("rows"))
+
+
 def null_counts(df: DataFrame) -> DataFrame:
     """Missing values per column; NaN counts as missing in floating columns."""
     exprs = []
@@ -64,6 +75,25 @@ def distinct_counts(df: DataFrame) -> DataFrame:
             .select("column_name", F.coalesce(F.col("distinct_values"), F.lit(0)).cast("long").alias("distinct_values")))
 
 
+def approx_distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct non-NULL values per column (HyperLogLog++).
+
+    Every value is reduced to a 64-bit hash and the table is unpivoted to
+    ``(column_name, hash)``, so one fixed-size sketch per column is updated
+    in a single hash aggregate, merged across partitions.  The relative
+    standard error is ``rsd``.
+    """
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"),
+                 F.when(F.col(_q(c)).isNotNull(), F.xxhash64(F.col(_q(c)))).alias("h"))
+        for c in df.columns
+    ])).alias("p")).select("p.*")
+    counted = pairs.groupBy("column_name").agg(F.approx_count_distinct("h", rsd).alias("approx_distinct"))
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    return names.join(counted, "column_name", "left").select(
+        "column_name", F.coalesce(F.col("approx_distinct"), F.lit(0)).cast("long").alias("approx_distinct"))
+
+
 def duplicate_row_count(df: DataFrame) -> DataFrame:
     """One row: rows beyond the first of each identical set (NULL equals NULL)."""
     per = df.groupBy(*[F.col(_q(c)) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))

@@ -84,3 +84,28 @@ def compare_periods(df: DataFrame, by: Sequence[str], period: Column, value: Col
         return F.coalesce(s, F.lit(0).cast(dtype or "double")) if fill_zero else s
 
     return df.groupBy(*by).agg(total(a).alias(f"value_{a}"), total(b).alias(f"value_{b}"))
+
+
+def group_transform(df: DataFrame, by: Sequence[str], aggs: dict[str, Column]) -> DataFrame:
+    """Attach group statistics to every row.
+
+    The statistics are one aggregate joined back on the group key rather than
+    a window over each group, so a group holding a third of the rows is
+    still aggregated in parallel (partial aggregation) before the join.
+    """
+    stats = df.groupBy(*by).agg(*[expr.alias(name) for name, expr in aggs.items()])
+    return df.join(stats, list(by), "left")
+
+
+def transpose_summary(df: DataFrame, index: str, name_col: str = "column") -> DataFrame:
+    """Turn a small summary (one row per ``index`` value, one column per
+    measure) into one row per measure and one column per ``index`` value."""
+    measures = [c for c in df.columns if c != index]
+    long_form = df.unpivot([index], measures, name_col, "value")
+    return long_form.groupBy(name_col).pivot(index).agg(F.first("value"))
+
+
+def groups_with_all(df: DataFrame, by: Sequence[str], col: str, values: Sequence) -> DataFrame:
+    """Groups whose ``col`` takes every listed value (relational division)."""
+    hits = df.where(F.col(col).isin(*values)).groupBy(*by).agg(F.count_distinct(col).alias("_k"))
+    return hits.where(F.col("_k") == len(set(values))).drop("_k")

@@ -214,3 +214,27 @@ def test_contract_freeze_and_evolve(spark):
     bad = spark.createDataFrame([("x", "a")], "id string, v string")
     _, checks3 = L.enforce_contract(known, bad, {"data_type": "evolve"})
     assert {r.check: r.violations for r in checks3.collect()}["data_type"] == 1
+
+
+def test_small_helpers(spark):
+    from ledgerloom.operators import enrich as EN
+    from ledgerloom.sources import catalog
+
+    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", 5.0), (None, 7.0)], "g string, v double")
+    got = R.group_transform(df, ["g"], {"mean_v": F.avg("v")}).collect()
+    assert {(r.g, r.v): r.mean_v for r in got} == {("a", 1.0): 2.0, ("a", 3.0): 2.0, ("b", 5.0): 5.0, (None, 7.0): None}
+    summary = spark.createDataFrame([("2020", 1.0, 2.0), ("2021", 3.0, 4.0)], "year string, x double, y double")
+    t = {r.column: (r["2020"], r["2021"]) for r in R.transpose_summary(summary, "year").collect()}
+    assert t == {"x": (1.0, 3.0), "y": (2.0, 4.0)}
+    div = spark.createDataFrame([("d1", "c"), ("d1", "x"), ("d2", "c")], "d string, g string")
+    assert [r.d for r in R.groups_with_all(div, ["d"], "g", ["c", "x"]).collect()] == ["d1"]
+    over = {r.column_name: (r.non_null, r.rows) for r in P.profile_overview(df).collect()}
+    assert over == {"g": (3, 4), "v": (4, 4)}
+    sq = EN.apply_scalar(df, "v", lambda s: s * 2, "double", "v2")
+    assert sorted(r.v2 for r in sq.collect()) == [2.0, 6.0, 10.0, 14.0]
+    gr = EN.apply_grouped(df.where("g IS NOT NULL"), ["g"], lambda p: p.assign(v=p.v - p.v.mean()), "g string, v double")
+    assert sorted(r.v for r in gr.collect()) == [-1.0, 0.0, 1.0]
+    gen = EN.apply_generator(df, lambda p: iter([p.assign(v=p.v), p.assign(v=-p.v)]), "g string, v double")
+    assert gen.count() == 8
+    out = catalog.run_sql(spark, "SELECT count(*) AS n FROM t WHERE v > :lo", {"t": df}, {"lo": 2.0})
+    assert out.first().n == 3
