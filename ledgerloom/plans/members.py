@@ -29,14 +29,15 @@ def snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_directory(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest snapshot, one row per id (identical repeats kept once).
+    """The latest snapshot, one row per id (a member repeated within a snapshot
+    is an identical row, so ``distinct`` keeps it once).
 
     The latest snapshot time is a scalar subquery; the filter on it prunes
     every older snapshot before the dedupe.
     """
     s = snapshots(spark, folder)
     latest = s.agg(F.max("snapshot_at")).scalar()
-    return s.where(F.col("snapshot_at") == latest).drop("snapshot_at").dropDuplicates(["id"])
+    return s.where(F.col("snapshot_at") == latest).drop("snapshot_at").distinct()
 
 
 # ---------------------------------------------------------------- history

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import time_part
 from ledgerloom.operators import load as L
+from ledgerloom.operators.clean import int_mean
 from ledgerloom.operators import validate as V
 from ledgerloom.operators.relational import top_per_group_with_ties
 from ledgerloom.session import run_folder
@@ -51,8 +52,12 @@ def type_transactions(staged: DataFrame) -> DataFrame:
 
 
 def complete_transactions(typed: DataFrame) -> DataFrame:
-    """Rows with no NULL, one per transaction id (repeats are copies)."""
-    return typed.dropna(how="any").dropDuplicates(["transactions_id"])
+    """Rows with no NULL, one per transaction id.
+
+    Rows sharing a transaction id are exact copies, so ``distinct`` (a hash
+    aggregate over plain columns, combined map-side) keeps one per id.
+    """
+    return typed.dropna(how="any").distinct()
 
 
 def retail_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,7 +129,7 @@ def sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
 def mean_age_for_category(spark: SparkSession, folder: str, category: str = "Beauty") -> DataFrame:
     """Mean age over one category's transactions, truncated like an integer average."""
     s = retail_sales(spark, folder).where(F.col("category") == category)
-    return s.agg(F.try_divide(F.sum(F.col("age").cast("long")), F.count("age")).cast("long").alias("avg_age"))
+    return s.agg(int_mean("age").alias("avg_age"))
 
 
 def high_value_sales(spark: SparkSession, folder: str, threshold: float = 1000) -> DataFrame:
