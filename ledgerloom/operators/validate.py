@@ -81,8 +81,13 @@ def blank_to_null(value: Column) -> Column:
 
 
 def type_staged(df: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
-    """Type an all-text staging table column by column (see ``read_text_as``)."""
-    return df.select(*[read_text_as(blank_to_null(F.col(c).cast("string")), kinds[c]).alias(c) for c in kinds])
+    """Type an all-text staging table column by column (see ``read_text_as``).
+
+    Trimming is one projection and typing the next, so each trimmed value is
+    computed once and referenced by name rather than repeated in every test.
+    """
+    trimmed = df.select(*[blank_to_null(F.col(c).cast("string")).alias(c) for c in kinds])
+    return trimmed.select(*[read_text_as(F.col(c), kinds[c]).alias(c) for c in kinds])
 
 
 def split_valid(df: DataFrame, kinds: Mapping[str, str], positive: Sequence[str] = (),

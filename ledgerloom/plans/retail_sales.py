@@ -52,22 +52,29 @@ def type_transactions(staged: DataFrame) -> DataFrame:
 
 
 def complete_transactions(typed: DataFrame) -> DataFrame:
-    """Rows with no NULL, one per transaction id.
+    """Rows with no NULL."""
+    return typed.dropna(how="any")
 
-    Rows sharing a transaction id are exact copies, so ``distinct`` (a hash
-    aggregate over plain columns, combined map-side) keeps one per id.
+
+def staged_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The staging table as text, one row per transaction id.
+
+    Rows sharing a transaction id are exact copies, so ``distinct`` over the
+    raw text (a hash aggregate, combined map-side) keeps one per id.  Doing it
+    before typing means the parsing runs after the shuffle, spread over all
+    shuffle partitions, and only once per transaction.
     """
-    return typed.dropna(how="any").distinct()
+    return stage_as_text(read_table(spark, folder, "pos_transactions")).distinct()
 
 
 def retail_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The typed retail sales table as a lazy plan over the staging table."""
-    return complete_transactions(type_transactions(stage_as_text(read_table(spark, folder, "pos_transactions"))))
+    return complete_transactions(type_transactions(staged_transactions(spark, folder)))
 
 
 def retail_sales_stage_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Stage as text, type, report and delete incomplete rows, and write the typed table."""
-    typed = type_transactions(stage_as_text(read_table(spark, folder, "pos_transactions")))
+    typed = type_transactions(staged_transactions(spark, folder))
     V.report_incomplete(typed)
     target = target or run_folder(spark, "retail_sales")
     return L.load_replace(complete_transactions(typed), target)
