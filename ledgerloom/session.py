@@ -40,12 +40,21 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a local one only when unset."""
+    """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
+
+    When the setting is missing, a local folder is created only for a
+    ``local[...]`` master (a laptop or a test run); on a cluster a missing
+    setting is an error, because a machine-local folder would not survive the
+    loss of that machine.
+    """
     current = spark.conf.get(CHECKPOINT_CONF, None)
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder (for example on HDFS or object storage)")
         current = tempfile.mkdtemp(prefix="ledgerloom-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, current)
-    spark.sparkContext.setCheckpointDir(current)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(current)
     return current
 
 
