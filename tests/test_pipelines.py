@@ -229,6 +229,9 @@ def test_paged_feed_follows_both_link_styles_with_cap_and_cycle(spark, scratch):
     assert sorted(json.loads(r.record)["n"] for r in got.collect()) == [1, 2, 3, 4]
     capped = web.read_paged(spark, [base], transport=f"file:{folder}", max_pages=2)
     assert capped.count() == 3
+    table = spark.createDataFrame([(base,), ("feed://b",)], "url string")
+    from_table = web.read_paged_table(table, "url", transport=f"file:{folder}", max_pages=10)
+    assert sorted(json.loads(r.record)["n"] for r in from_table.collect()) == [1, 2, 3, 4]
 
 
 def test_fetch_urls_retries(spark, scratch):
