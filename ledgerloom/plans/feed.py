@@ -131,7 +131,8 @@ def feed_incremental_load(spark: SparkSession, folder: str, initial_cursor: str
     start = F.lit(initial_cursor).cast("timestamp")
     w = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
     cursors = daily.select("load_date", F.greatest(start, F.coalesce(F.max("_day_max").over(w), start)).alias("_cursor"))
-    eligible = rows.join(cursors, "load_date").where(F.col("created_at") >= F.col("_cursor"))
+    # One cursor row per run day: bounded by the length of the span, not by the rows.
+    eligible = rows.join(F.broadcast(cursors), "load_date").where(F.col("created_at") >= F.col("_cursor"))
     first = L.latest_per_key(eligible.drop("_cursor"), ["id"], F.struct("fetched_at", "load_date"), latest=False)
     return first.select("id", "type", "created_at", "actor_id", "repo_id", "load_date")
 

@@ -58,15 +58,16 @@ def history_from_snapshots(snaps: DataFrame, time_col: str = "snapshot_at") -> D
     times = snaps.select(time_col).distinct()
     seq = times.withColumn("_seq", F.row_number().over(Window.orderBy(time_col)))
     nxt = seq.select(F.col("_seq").alias("_nseq"), F.col(time_col).alias("_next_time"))
+    # One row per snapshot load: bounded by the number of loads, not by the rows.
     present = (snaps.withColumn("row_hash", L.row_hash(data_cols))
-               .join(seq, time_col)
+               .join(F.broadcast(seq), time_col)
                .dropDuplicates(["row_hash", "_seq"]))
     w = Window.partitionBy("row_hash").orderBy("_seq")
     runs = present.withColumn("_run", F.col("_seq") - F.row_number().over(w))
     agg = runs.groupBy("row_hash", "_run").agg(
         F.min_by(F.struct(*[F.col(c) for c in data_cols]), F.col("_seq")).alias("_row"),
         F.min(time_col).alias("valid_from"), F.max("_seq").alias("_last"))
-    closed = agg.join(nxt, F.col("_nseq") == F.col("_last") + 1, "left")
+    closed = agg.join(F.broadcast(nxt), F.col("_nseq") == F.col("_last") + 1, "left")
     return closed.select(*[F.col(f"_row.{c}").alias(c) for c in data_cols],
                          F.col("valid_from").cast("timestamp").alias("valid_from"),
                          F.col("_next_time").cast("timestamp").alias("valid_to"))
