@@ -71,23 +71,31 @@ def _bridge(spark: SparkSession, folder: str, kind: str, name: str) -> DataFrame
     return title_bridges(spark, folder).where(F.col("kind") == kind).select("show_id", F.col("value").alias(name))
 
 
-def titles_profile_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def titles_profile_load(spark: SparkSession, folder: str, target: str | None = None,
+                        database_url: str | None = None, database_properties: dict | None = None) -> DataFrame:
     """Profile the raw catalogue, append it with sized text columns, and write the typed titles.
 
-    Side outputs (logged): NULL count per column, exact duplicate rows, and
-    the longest value per text column, which sizes the ``VARCHAR`` types used
-    when the raw table is appended to a database (see ``sources.database``).
+    Side outputs, written as small tables under ``<target>/profile_*``: NULL
+    count per column, exact duplicate rows, and the longest value per text
+    column.  The lengths size the ``VARCHAR`` columns when the raw table is
+    appended to a database (``database_url``); without one the raw table is
+    appended to ``<target>/raw``.  Returns the typed titles table.
     """
+    from ledgerloom.sources import database
+
     raw = read_table(spark, folder, "catalog_titles")
-    nulls = {r["column_name"]: r["nulls"] for r in P.null_counts(raw).collect()}
-    dups = P.duplicate_row_count(raw).first()["duplicate_rows"]
-    lengths = {r["column_name"]: r["max_length"] for r in P.max_text_lengths(raw).collect()}
-    log.info("catalog nulls=%s duplicate_rows=%s max_lengths=%s", nulls, dups, lengths)
     target = target or run_folder(spark, "titles")
-    sized = P.varchar_types(lengths)
-    raw_stored = L.load_append(raw, target + "/raw")
-    log.info("raw catalogue appended with column types %s", sized)
-    del raw_stored
+    nulls = L.load_replace(P.null_counts(raw), target + "/profile_nulls")
+    dups = L.load_replace(P.duplicate_row_count(raw), target + "/profile_duplicates")
+    lengths_df = L.load_replace(P.max_text_lengths(raw), target + "/profile_max_lengths")
+    lengths = {r["column_name"]: r["max_length"] for r in lengths_df.collect()}
+    log.info("catalog nulls=%s duplicate_rows=%s max_lengths=%s",
+             {r["column_name"]: r["nulls"] for r in nulls.collect()}, dups.first()["duplicate_rows"], lengths)
+    if database_url:
+        database.write_database(raw, database_url, "catalog_titles_raw", mode="append",
+                                column_types=P.varchar_types(lengths), properties=database_properties)
+    else:
+        L.load_append(raw, target + "/raw")
     return L.load_replace(typed_titles_of(raw), target + "/titles")
 
 

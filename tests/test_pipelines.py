@@ -292,3 +292,17 @@ def test_load_jobs_store_what_they_return(spark, odd, scratch, name):
            "title_bridges_load": titles.title_bridges_load}[name]
     stored = job(spark, odd, os.path.join(scratch, name))
     assert stored.count() > 0
+
+
+def test_titles_profile_side_outputs(spark, odd, scratch):
+    from ledgerloom.plans import titles
+
+    typed = titles.titles_profile_load(spark, odd, scratch + "/t")
+    raw = pd.read_parquet(os.path.join(odd, "catalog_titles.parquet"))
+    assert typed.count() == len(raw)
+    nulls = {r.column_name: r.nulls for r in spark.read.parquet(scratch + "/t/profile_nulls").collect()}
+    assert nulls == {c: int(raw[c].isna().sum()) for c in raw.columns}
+    lengths = {r.column_name: r.max_length for r in spark.read.parquet(scratch + "/t/profile_max_lengths").collect()}
+    assert lengths["title"] == int(raw["title"].str.len().max())
+    dups = spark.read.parquet(scratch + "/t/profile_duplicates").first().duplicate_rows
+    assert dups == len(raw) - len(raw.astype(str).drop_duplicates())
