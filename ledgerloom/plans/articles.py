@@ -88,7 +88,7 @@ def articles_json_export(spark: SparkSession, folder: str) -> DataFrame:
     return posts.select("id", doc.alias("json"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results, as DuckDB SQL
 
 ARTICLES_JSON_EXPORT_SQL = """
 SELECT id, CAST(to_json({'userId': userId, 'id': id, 'title': title, 'body': body}) AS VARCHAR) AS json

@@ -49,7 +49,7 @@ def call_list_cleanup(spark: SparkSession, folder: str) -> DataFrame:
     return reindex(cleaned, ["customer_id"], "row_index").select(*CALL_COLUMNS, "row_index")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results, as DuckDB SQL
 
 CALL_LIST_CLEANUP_SQL = """
 WITH d AS (SELECT DISTINCT * FROM contact_list),

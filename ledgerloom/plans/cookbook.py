@@ -90,7 +90,7 @@ def orders_without_cancelled(spark: SparkSession, folder: str, status: str = "F"
     return L.delete_where(o, F.col("o_orderstatus") == status).select("o_orderkey", "o_orderstatus")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results, as DuckDB SQL
 
 CUSTOMERS_IN_SEGMENTS_SQL = """
 SELECT c_custkey, c_name, c_mktsegment, c_acctbal FROM customer

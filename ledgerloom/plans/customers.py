@@ -86,7 +86,7 @@ def orders_above_average(spark: SparkSession, folder: str) -> DataFrame:
     return o.where(F.col("o_totalprice") > mean)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results, as DuckDB SQL
 
 CUSTOMERS_WITHOUT_URGENT_ORDERS_SQL = """
 SELECT c.c_custkey, c.c_name FROM customer c

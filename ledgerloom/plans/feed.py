@@ -239,7 +239,7 @@ def feed_schema_changes(spark: SparkSession, folder: str) -> DataFrame:
     return L.schema_changes(known, read_feed(spark, folder))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results, as DuckDB SQL
 
 FEED_SCHEMA_CHANGES_SQL = """
 SELECT 'extra_data' AS field, 'added' AS change, count(extra_data) AS rows FROM feed_events

@@ -155,7 +155,7 @@ def members_delete_keys(directory: DataFrame, keys: DataFrame) -> tuple[DataFram
     return L.delete_keys(directory.select(*DIRECTORY_COLUMNS), keys, ["id"])
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results, as DuckDB SQL
 
 MEMBERS_SCD2_HISTORY_SQL = """
 WITH s AS (SELECT DISTINCT * FROM member_snapshots),

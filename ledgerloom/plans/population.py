@@ -83,7 +83,7 @@ def population_report(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results, as DuckDB SQL
 
 POPULATION_TOP_BOTTOM_SQL = """
 (SELECT 'top' AS side, country_territory AS country, population_2022 FROM country_population

@@ -47,7 +47,7 @@ def pizza_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return P.iqr_outliers(raw, ["quantity", "unit_price"], ["order_details_id"])
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results, as DuckDB SQL
 
 RECEIPTS_NULL_COUNTS_SQL = """
 SELECT 'invoice_id' AS column_name, count(*) FILTER (WHERE invoice_id IS NULL) AS nulls FROM store_receipts

@@ -183,7 +183,7 @@ def orders_by_shift(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("total_orders")))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results, as DuckDB SQL
 
 # The typed retail sales table over pos_transactions.
 TYPED_SALES_SQL = """

@@ -151,7 +151,7 @@ def revenue_by_age_group(spark: SparkSession, folder: str) -> DataFrame:
             .orderBy(F.desc("total_revenue")))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results, as DuckDB SQL
 
 # The cleaned shopping table over shopper_purchases.
 SHOPPING_SQL = """

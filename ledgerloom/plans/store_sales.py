@@ -134,7 +134,7 @@ def largest_revenue_declines(spark: SparkSession, folder: str, y0: int = 2022, y
             .orderBy(F.desc("revenue_decrease_ratio"), F.asc("branch")).limit(k))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results, as DuckDB SQL
 
 # The cleaned store sales table over store_receipts.
 STORE_SALES_SQL = """

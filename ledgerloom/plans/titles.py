@@ -192,7 +192,7 @@ def titles_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
     return P.distinct_counts(read_table(spark, folder, "catalog_titles"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results, as DuckDB SQL
 
 # Typed titles and bridge rows over catalog_titles.
 TITLES_SQL = """

@@ -99,7 +99,7 @@ def weather_snapshot_load(spark: SparkSession, folder: str, target: str | None =
     return spark.read.schema(FLAT_SCHEMA).option("header", True).csv(path)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results, as DuckDB SQL
 
 WEATHER_SNAPSHOT_LOAD_SQL = """
 SELECT name AS city, weather[1].description AS description,
