@@ -266,3 +266,36 @@ SELECT CASE WHEN hour(CAST(sale_time AS TIME)) <= 12 THEN 'Morning'
        count(*) AS total_orders
 FROM sales GROUP BY 1
 """
+
+
+def _valid_sql(col: str, kind: str) -> str:
+    """DuckDB test that a trimmed, non-empty text value reads as ``kind``."""
+    if kind in ("long", "int"):
+        typ = "BIGINT" if kind == "long" else "INTEGER"
+        return f"regexp_full_match({col}, '[+-]?[0-9]+') AND TRY_CAST({col} AS {typ}) IS NOT NULL"
+    if kind == "double":
+        return f"TRY_CAST({col} AS DOUBLE) IS NOT NULL"
+    if kind == "date":
+        return f"regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime({col}, '%Y-%m-%d') IS NOT NULL"
+    if kind == "time":
+        return f"regexp_full_match({col}, '[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') AND try_strptime({col}, '%H:%M:%S') IS NOT NULL"
+    return "true"
+
+
+def _reasons_sql() -> str:
+    parts = []
+    for c, kind in SALES_KINDS.items():
+        parts.append(f"CASE WHEN {c} IS NULL THEN '{c}:missing' END")
+        parts.append(f"CASE WHEN {c} IS NOT NULL AND NOT ({_valid_sql(c, kind)}) THEN '{c}:bad_type' END")
+        if c == "transactions_id":
+            parts.append(f"CASE WHEN {_valid_sql(c, kind)} AND TRY_CAST({c} AS BIGINT) <= 0 "
+                         f"THEN '{c}:not_positive' END")
+    return "list_filter([" + ",\n    ".join(parts) + "], lambda x: x IS NOT NULL)"
+
+
+TRANSACTIONS_SPLIT_VALID_SQL = (
+    "WITH t AS (SELECT " + ", ".join(f"nullif(trim({c}), '') AS {c}" for c in SALES_KINDS)
+    + " FROM pos_transactions),\n"
+    + "r AS (SELECT transactions_id, " + _reasons_sql() + " AS reasons FROM t)\n"
+    + "SELECT transactions_id, len(reasons) = 0 AS accepted, reasons FROM r"
+)

@@ -306,3 +306,28 @@ def test_titles_profile_side_outputs(spark, odd, scratch):
     assert lengths["title"] == int(raw["title"].str.len().max())
     dups = spark.read.parquet(scratch + "/t/profile_duplicates").first().duplicate_rows
     assert dups == len(raw) - len(raw.astype(str).drop_duplicates())
+
+
+def test_population_report_agrees_with_its_parts(spark, odd):
+    from ledgerloom.plans import population
+
+    report = population.population_report(spark, odd).cache()
+    sections = {r.section for r in report.select("section").distinct().collect()}
+    assert sections == {"overview", "nulls", "distinct", "describe", "top", "bottom", "correlation",
+                        "continent_mean", "box"}
+    rows = report.where("section = 'overview' AND metric = 'rows'").first().value
+    assert rows == pd.read_parquet(os.path.join(odd, "country_population.parquet")).shape[0]
+    box = {(r.column_name, "q1"): r.q1 for r in population.population_box_stats(spark, odd).collect()}
+    for r in report.where("section = 'box' AND metric = 'q1'").collect():
+        assert r.value == pytest.approx(box[(r.item, "q1")])
+    tops = {(r.side, r.country) for r in population.population_top_bottom(spark, odd).collect()}
+    assert {(r.section, r.item) for r in report.where("section IN ('top', 'bottom')").collect()} == tops
+
+
+def test_token_table_matches_token_lists(spark, odd):
+    table = documents.document_token_table(spark, odd, SpaceTokenizer())
+    lists = {r.doc_id: r.token_ids for r in documents.document_tokens(spark, odd, SpaceTokenizer()).collect()}
+    rebuilt: dict[int, list] = {}
+    for r in table.orderBy("doc_id", "position").collect():
+        rebuilt.setdefault(r.doc_id, []).append(r.token_id)
+    assert rebuilt == {k: v for k, v in lists.items() if v}
