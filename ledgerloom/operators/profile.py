@@ -58,21 +58,18 @@ def null_counts(df: DataFrame) -> DataFrame:
 def distinct_counts(df: DataFrame) -> DataFrame:
     """Exact distinct non-NULL values per column.
 
-    The table is unpivoted to ``(column_name, value)`` text pairs, made
-    distinct, and counted per column: one shuffle of distinct pairs, instead
-    of one distinct aggregate (and one Expand copy of every row) per column.
+    One ``count(DISTINCT c)`` aggregate per column, unioned: each branch
+    scans only its own column (Parquet is columnar, so the whole table is
+    still read about once) and shuffles that column's distinct values in
+    their native type, with map-side de-duplication.
     """
-    cols = df.columns
-    pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.to_json(F.struct(F.col(_q(c)).alias("v"))).alias("value"),
-                 F.col(_q(c)).isNull().alias("is_null"))
-        for c in cols
-    ])).alias("p")).select("p.*").where(~F.col("is_null"))
-    counted = pairs.select("column_name", "value").distinct().groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("distinct_values"))
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-    return (names.join(counted, "column_name", "left")
-            .select("column_name", F.coalesce(F.col("distinct_values"), F.lit(0)).cast("long").alias("distinct_values")))
+    parts = [df.agg(F.count_distinct(F.col(_q(c))).alias("distinct_values"))
+             .select(F.lit(c).alias("column_name"), F.col("distinct_values").cast("long").alias("distinct_values"))
+             for c in df.columns]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def approx_distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -174,14 +171,28 @@ def to_long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     ])).alias("x")).select("x.*")
 
 
-def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """count, mean, sample std, min, exact quartiles and max of each numeric column."""
+def approx_quantiles(long_df: DataFrame, probs: Sequence[float], group: str = "column_name",
+                     value: str = "value", accuracy: int = 10_000) -> DataFrame:
+    """Approximate quantiles per group (``percentile_approx``): a bounded sketch per
+    group and partition, with rank error at most n / accuracy; no interpolation."""
+    data = long_df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value).cast("double")))
+    qs = data.groupBy(group).agg(F.percentile_approx(F.col(value).cast("double"), list(probs), accuracy).alias("_q"))
+    return qs.select(group, F.inline(F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("p"),
+                                                  F.col("_q").alias("quantile"))))
+
+
+def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None, exact: bool = True) -> DataFrame:
+    """count, mean, sample std, min, quartiles and max of each numeric column.
+
+    Quartiles are exact and interpolated by default; ``exact=False`` uses
+    sketches instead, for very large profiling runs.
+    """
     cols = list(columns or numeric_columns(df))
     long_form = to_long(df, cols)
     moments = long_form.groupBy("column_name").agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"), F.max("value").alias("max"))
-    qs = exact_quantiles(long_form, [0.25, 0.5, 0.75])
+    qs = (exact_quantiles if exact else approx_quantiles)(long_form, [0.25, 0.5, 0.75])
     wide = qs.groupBy("column_name").agg(
         F.max(F.when(F.col("p") == 0.25, F.col("quantile"))).alias("p25"),
         F.max(F.when(F.col("p") == 0.5, F.col("quantile"))).alias("p50"),

@@ -238,3 +238,13 @@ def test_small_helpers(spark):
     assert gen.count() == 8
     out = catalog.run_sql(spark, "SELECT count(*) AS n FROM t WHERE v > :lo", {"t": df}, {"lo": 2.0})
     assert out.first().n == 3
+
+
+def test_approx_describe_is_close(spark):
+    rows = [(float(i % 97), float(i)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "a double, b double")
+    exact = {r.column_name: r for r in P.describe_numeric(df).collect()}
+    approx = {r.column_name: r for r in P.describe_numeric(df, exact=False).collect()}
+    for c in ("a", "b"):
+        for q in ("p25", "p50", "p75"):
+            assert abs(exact[c][q] - approx[c][q]) <= (exact[c]["max"] - exact[c]["min"]) * 0.01 + 1
