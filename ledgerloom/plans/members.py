@@ -76,23 +76,30 @@ def history_from_snapshots(snaps: DataFrame, time_col: str = "snapshot_at") -> D
 def merge_snapshots(snaps: DataFrame, history_root: str, time_col: str = "snapshot_at") -> DataFrame:
     """Merge each snapshot, in time order, into a stored history table.
 
-    Each merge writes the next history state to its own folder (a new path,
-    never the one being read), which also cuts the lineage between loads.
-    Returns the final history, without its hash column.
+    The history is kept in two parts: closed versions, which never change
+    again and are only appended to (``closed``), and the open versions
+    (``open/v<n>``), which each load replaces.  So a load reads and rewrites
+    only the open versions and the snapshot -- its work follows the size of
+    the directory, not of the whole history.  Each open state goes to a new
+    folder, never over the one being read, which also cuts the lineage
+    between loads.  Returns closed plus open versions, without the hash.
     """
     spark = snaps.sparkSession
     data_cols = [c for c in snaps.columns if c != time_col]
     load_times = [r[0] for r in snaps.select(time_col).distinct().orderBy(time_col).collect()]
-    history = None
+    closed_path = os.path.join(history_root, "closed")
+    open_state = None
     for i, ts in enumerate(load_times):
         snap = snaps.where(F.col(time_col) == F.lit(ts)).select(*data_cols)
-        merged = L.scd2_merge(history, snap, F.lit(ts).cast("timestamp"))
-        path = os.path.join(history_root, f"v{i:05d}")
-        history = L.write_table(merged, path)
-    if history is None:
+        merged = L.write_table(L.scd2_merge(open_state, snap, F.lit(ts).cast("timestamp")),
+                               os.path.join(history_root, "open", f"v{i:05d}"))
+        merged.where(F.col("valid_to").isNotNull()).write.mode("append").parquet(closed_path)
+        open_state = merged.where(F.col("valid_to").isNull())
+    if open_state is None:
         return spark.createDataFrame([], snaps.drop(time_col).schema).withColumn(
             "valid_from", F.lit(None).cast("timestamp")).withColumn("valid_to", F.lit(None).cast("timestamp"))
-    return history.drop("row_hash")
+    closed = spark.read.schema(open_state.schema).parquet(closed_path)
+    return closed.unionByName(open_state).drop("row_hash")
 
 
 def members_scd2_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
