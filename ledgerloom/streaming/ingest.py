@@ -60,8 +60,8 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
-def current_state(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """The latest committed state of a table merged by ``stream_merge``."""
+def current_state(spark: SparkSession, root: str) -> DataFrame | None:
+    """The latest committed state of a table merged by ``stream_merge`` (None before the first batch)."""
     versions = _versions(spark, root)
     if not versions:
         return None
@@ -127,6 +127,9 @@ def feed_stream_merge(spark: SparkSession, folder: str, target_root: str | None
 
     target_root, checkpoint = _run_paths(spark, "feed_merge", target_root, checkpoint)
     stream = read_landing(spark, folder, feed_schema(spark, folder), "feed_events*.parquet", files_per_batch)
-    stream_merge(flatten_events(stream, with_fetched_at=True), target_root, ["id"], "fetched_at", checkpoint)
+    flat = flatten_events(stream, with_fetched_at=True)
+    stream_merge(flat, target_root, ["id"], "fetched_at", checkpoint)
     state = current_state(spark, target_root)
+    if state is None:
+        return spark.createDataFrame([], flat.schema).drop("fetched_at")
     return state.drop("fetched_at")
