@@ -59,7 +59,10 @@ def write_snapshot(df: DataFrame, prefix: str, run_ts: datetime) -> str:
 
 def write_lake(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "append") -> DataFrame:
     """Append files of one format to a dataset folder and read the folder back."""
-    df.write.mode(mode).format(fmt).save(path)
+    writer = df.write.mode(mode).format(fmt)
+    if fmt == "csv":
+        writer = writer.option("header", True)
+    writer.save(path)
     spark = df.sparkSession
     reader = spark.read.format(fmt)
     if fmt == "csv":
