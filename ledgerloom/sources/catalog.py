@@ -48,7 +48,7 @@ def describe_catalog(spark: SparkSession, database: str | None = None) -> DataFr
     for t in spark.catalog.listTables(db):
         if t.isTemporary:
             continue
-        for c in spark.catalog.listColumns(t.name, db):
+        for c in spark.catalog.listColumns(f"{db}.{t.name}"):
             rows.append((t.name, c.name, c.dataType, c.nullable))
     return spark.createDataFrame(rows, "table_name string, column_name string, data_type string, nullable boolean")
 
