@@ -97,6 +97,35 @@ def feed_events_load(spark: SparkSession, folder: str) -> DataFrame:
     return feed_events_latest(read_feed(spark, folder))
 
 
+def feed_events_pipeline(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The event table built the way the feed is loaded in steps.
+
+    1. flatten the actor and convert ``created_at`` to epoch seconds;
+    2. split the pull-request topics into a child table (``event_id, topic``);
+    3. insert events not yet in the table (first fetch per id);
+    4. evolve the table with the columns that arrived later (``repo_id``,
+       ``extra_data``; old rows read NULL there);
+    5. upsert every event with its most recently fetched version.
+
+    The result equals ``feed_events_load``.  Each stage is written to its
+    own folder under ``target`` and read back.
+    """
+    raw = read_feed(spark, folder)
+    target = target or run_folder(spark, "feed_events")
+    flat = flatten_events(raw, with_fetched_at=True)
+    topics = N.explode_child(raw.select("id", "payload"), "id", ["payload", "pull_request", "base", "repo", "topics"],
+                             "topic")
+    L.load_replace(topics.select(F.col("parent_id").alias("event_id"), "position", "topic").distinct(),
+                   target + "/event_topics")
+    first_cols = ["id", "type", "public", "created_at", f"actor{FLAT_SEP}id", f"actor{FLAT_SEP}login", "fetched_at"]
+    empty = spark.createDataFrame([], flat.select(*first_cols).schema)
+    inserted = L.load_replace(L.insert_if_absent(empty, flat.select(*first_cols), ["id"], "fetched_at"),
+                              target + "/events_v1")
+    evolved = L.evolve_schema(inserted, flat.limit(0))
+    upserted = L.upsert(evolved, flat, ["id"], "fetched_at").select(*flat.columns)
+    return L.load_replace(upserted, target + "/events_v2").drop("fetched_at")
+
+
 # ---------------------------------------------------------------- incremental load
 
 
