@@ -33,6 +33,31 @@ def normalize_names(df: DataFrame, overrides: Mapping[str, str] | None = None) -
     return df.toDF(*names)
 
 
+def drop_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Remove columns; unlike ``drop``, a name that is not there is an error."""
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise ValueError(f"cannot drop missing columns: {missing}")
+    return df.drop(*columns)
+
+
+def replace_values(df: DataFrame, mapping: Mapping[str, str], columns: Sequence[str] | None = None) -> DataFrame:
+    """Whole-cell replacement of text values (``N/a`` to blank, say) in the listed or all text columns."""
+    from pyspark.sql import types as T
+
+    cols = set(columns or [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)])
+    out = []
+    for c in df.columns:
+        if c not in cols:
+            out.append(F.col(c))
+            continue
+        e = F.col(c)
+        for old, new in mapping.items():
+            e = F.when(F.col(c) == old, F.lit(new)).otherwise(e)
+        out.append(e.alias(c))
+    return df.select(*out)
+
+
 def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Remove rows with a NULL in any (listed) column."""
     return df.dropna(how="any", subset=list(columns) if columns else None)
@@ -100,7 +125,12 @@ def quantile_bins(df: DataFrame, column: str, labels: Sequence[str], out: str) -
         if i == 0:
             cond = cond & (v >= edges[0])
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return df.withColumn(out, expr)
+    # Equal edges would make an empty bin; like pandas, refuse rather than guess.
+    repeated = F.lit(False)
+    for i in range(k):
+        repeated = repeated | (edges[i] >= edges[i + 1])
+    checked = F.when(repeated, F.raise_error(F.lit(f"quantile bin edges of {column} are not unique"))).otherwise(expr)
+    return df.withColumn(out, checked)
 
 
 def columns_equal(df: DataFrame, a: str, b: str) -> tuple[bool, int]:

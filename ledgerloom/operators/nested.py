@@ -28,6 +28,16 @@ def _col(path: list[str]) -> Column:
     return c
 
 
+def nested_field(path: str, default=None) -> Column:
+    """A nested field by dotted path (``main.temp``; ``weather.0.description`` takes
+    a list element); missing levels, NULLs and short lists give ``default``."""
+    parts = path.split(".")
+    c = F.col(f"`{parts[0]}`")
+    for p in parts[1:]:
+        c = F.get(c, int(p)) if p.isdigit() else c.getField(p)
+    return c if default is None else F.coalesce(c, F.lit(default))
+
+
 def flatten_structs(df: DataFrame, sep: str = ".", keep_arrays: bool = True) -> DataFrame:
     """Every nested struct field becomes a top-level column named by its path.
 

@@ -248,3 +248,21 @@ def test_approx_describe_is_close(spark):
     for c in ("a", "b"):
         for q in ("p25", "p50", "p75"):
             assert abs(exact[c][q] - approx[c][q]) <= (exact[c]["max"] - exact[c]["min"]) * 0.01 + 1
+
+
+def test_bins_refuse_repeated_edges_and_small_cleaners(spark):
+    from pyspark.errors import PySparkException
+
+    from ledgerloom.operators import nested as N
+
+    flat = spark.createDataFrame([(1,), (1,), (1,), (2,)], "age long")
+    with pytest.raises(PySparkException):
+        C.quantile_bins(flat, "age", ["a", "b", "c", "d"], "g").collect()
+    df = spark.createDataFrame([("N/a", "x"), ("ok", "N/a")], "a string, b string")
+    assert [tuple(r) for r in C.replace_values(df, {"N/a": ""}).collect()] == [("", "x"), ("ok", "")]
+    with pytest.raises(ValueError):
+        C.drop_columns(df, ["a", "zzz"])
+    nested = spark.createDataFrame([({"t": 1.0}, [{"d": "x"}]), ({"t": None}, [])],
+                                   "main struct<t:double>, w array<struct<d:string>>")
+    got = nested.select(N.nested_field("main.t", 0.0).alias("t"), N.nested_field("w.0.d").alias("d")).collect()
+    assert [tuple(r) for r in got] == [(1.0, "x"), (0.0, None)]
