@@ -82,21 +82,30 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str], order_by: s
     return kept.unionByName(last, allowMissingColumns=True).select(*target.columns)
 
 
-def patch(target: DataFrame, changes: DataFrame, keys: Sequence[str], skip_nulls: bool = True) -> tuple[DataFrame, DataFrame]:
+def patch(target: DataFrame, changes: DataFrame, keys: Sequence[str], skip_nulls: bool = True,
+          set_fields: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Partial update of ``target`` by ``changes``.
 
     With ``skip_nulls`` a NULL field in a change is not applied (``coalesce``).
-    Returns ``(next_state, unknown_keys)``; unknown keys are change keys that
-    match no target row.  A key must occur at most once in ``changes``.
+    With ``set_fields`` (the name of an array column in ``changes`` listing
+    the fields each change sent), exactly the sent fields are written, NULL
+    included.  Otherwise every change column is written.  Returns
+    ``(next_state, unknown_keys)``; unknown keys are change keys that match no
+    target row.  A key must occur at most once in ``changes``.
     """
     change_cols = [c for c in changes.columns if c not in keys and c in target.columns]
-    renamed = changes.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in change_cols], F.lit(True).alias("_matched"))
+    extra = [F.col(set_fields).alias("_sent")] if set_fields else []
+    renamed = changes.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in change_cols], *extra,
+                             F.lit(True).alias("_matched"))
     joined = target.join(renamed, list(keys), "left")
     out = []
     for c in target.columns:
         if c in change_cols:
             new = F.col(f"_new_{c}")
-            if skip_nulls:
+            if set_fields:
+                sent = F.coalesce(F.array_contains(F.col("_sent"), F.lit(c)), F.lit(False))
+                out.append(F.when(sent, new).otherwise(F.col(c)).alias(c))
+            elif skip_nulls:
                 out.append(F.coalesce(new, F.col(c)).alias(c))
             else:
                 out.append(F.when(F.col("_matched"), new).otherwise(F.col(c)).alias(c))

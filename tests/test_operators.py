@@ -266,3 +266,11 @@ def test_bins_refuse_repeated_edges_and_small_cleaners(spark):
                                    "main struct<t:double>, w array<struct<d:string>>")
     got = nested.select(N.nested_field("main.t", 0.0).alias("t"), N.nested_field("w.0.d").alias("d")).collect()
     assert [tuple(r) for r in got] == [(1.0, "x"), (0.0, None)]
+
+
+def test_patch_writes_exactly_the_sent_fields(spark):
+    target = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], "id long, name string, role string")
+    changes = spark.createDataFrame([(1, None, "admin", ["name", "role"]), (2, None, None, ["role"])],
+                                    "id long, name string, role string, sent array<string>")
+    state, _ = L.patch(target, changes, ["id"], set_fields="sent")
+    assert {r.id: (r.name, r.role) for r in state.collect()} == {1: (None, "admin"), 2: ("b", None)}
