@@ -25,6 +25,7 @@ def test_csv_with_cr_line_ends_quotes_and_null_tokens(spark, scratch):
 
 def test_lenient_csv_drops_bad_bytes(spark, scratch):
     path = os.path.join(scratch, "bad.csv")
+    # Deliberately corrupted bytes, made up for the test.
     with open(path, "wb") as f:
         f.write(b"a,b\nok,x\xffy\n")
     df = files.read_csv_lenient(spark, path, "UTF-8", "a string, b string")
