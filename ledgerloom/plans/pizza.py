@@ -85,7 +85,7 @@ def pizza_sales_etl(spark: SparkSession, folder: str, target: str | None = None,
     validate_lines(raw)
     cleaned = clean_lines(raw)
     target = target or run_folder(spark, "pizza_sales")
-    stored = L.load_replace(cleaned, target + "/pizza_sales")
+    stored = L.load_replace(cleaned.sortWithinPartitions("order_date"), target + "/pizza_sales")
     if summarizer is not None:
         prompt = table_summary_prompt(stored)
         log.info("model summary of the pizza table: %s", summarizer()([prompt])[0])

@@ -77,7 +77,8 @@ def retail_sales_stage_load(spark: SparkSession, folder: str, target: str | None
     typed = type_transactions(staged_transactions(spark, folder))
     V.report_incomplete(typed)
     target = target or run_folder(spark, "retail_sales")
-    return L.load_replace(complete_transactions(typed), target)
+    # Each file sorted by sale date (no shuffle) so date filters on the stored table skip row groups.
+    return L.load_replace(complete_transactions(typed).sortWithinPartitions("sale_date"), target)
 
 
 def transactions_split_valid(spark: SparkSession, folder: str, accepted_path: str | None = None,
