@@ -166,6 +166,31 @@ def feed_incremental_load(spark: SparkSession, folder: str, initial_cursor: str
     return first.select("id", "type", "created_at", "actor_id", "repo_id", "load_date")
 
 
+def feed_incremental_audit(spark: SparkSession, folder: str, initial_cursor: str = INITIAL_CURSOR,
+                           first_run: str = FIRST_RUN, schema_name: str = "feed_events") -> DataFrame:
+    """One load record per daily run of the cursor load, in one pass.
+
+    Runs are every midnight from the first run to the first midnight after the
+    last fetch (a date sequence, one row per day); each gets the number of rows
+    it loaded (0 when none), a load id derived from its date, status 0, its
+    run time and the hash of the loaded table's schema.
+    """
+    loaded = feed_incremental_load(spark, folder, initial_cursor, first_run)
+    per_day = loaded.groupBy("load_date").agg(F.count(F.lit(1)).alias("row_count"))
+    last = read_feed(spark, folder).agg(F.max(F.to_date("fetched_at"))).scalar()
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(first_run).cast("date"),
+                                                      F.greatest(F.date_add(last, 1),
+                                                                 F.lit(first_run).cast("date")))).alias("load_date"))
+    schema_hash = L.schema_hash(loaded.schema)
+    return (days.join(F.broadcast(per_day), "load_date", "left")
+            .select(F.sha2(F.concat(F.lit(schema_name + ":"), F.col("load_date").cast("string")), 256)
+                    .substr(1, 16).alias("load_id"),
+                    F.lit(schema_name).alias("schema_name"), F.lit(0).alias("status"),
+                    F.col("load_date").cast("timestamp").alias("inserted_at"),
+                    F.lit(schema_hash).alias("schema_version_hash"),
+                    F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count")))
+
+
 def incremental_run(source: DataFrame, target_path: str, audit_path: str, run_time: datetime,
                     initial_cursor: str = INITIAL_CURSOR, schema_name: str = "feed_events") -> int:
     """One daily run of the cursor load; returns the number of rows appended.

@@ -331,3 +331,13 @@ def test_token_table_matches_token_lists(spark, odd):
     for r in table.orderBy("doc_id", "position").collect():
         rebuilt.setdefault(r.doc_id, []).append(r.token_id)
     assert rebuilt == {k: v for k, v in lists.items() if v}
+
+
+def test_incremental_audit_counts_match_loads(spark, odd):
+    audit = feed.feed_incremental_audit(spark, odd).collect()
+    loaded = feed.feed_incremental_load(spark, odd)
+    assert sum(r.row_count for r in audit) == loaded.count()
+    days = sorted(r.inserted_at.date() for r in audit)
+    assert days == sorted(set(days)) and str(days[0]) == feed.FIRST_RUN
+    last_fetch = spark.read.parquet(os.path.join(odd, "feed_events.parquet")).agg(F.max("fetched_at")).first()[0]
+    assert days[-1] > last_fetch.date()
