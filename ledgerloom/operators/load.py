@@ -283,8 +283,9 @@ def enforce_contract(known: T.StructType, batch: DataFrame, settings: dict[str,
 
     Returns ``(batch_to_write, checks)``.  Under ``freeze`` a failing check
     raises :class:`ContractViolation` before anything is written.  Under
-    ``evolve`` new columns are kept (added to the table) and values that do not
-    fit a known type move to a ``<col>__v_<type>`` side column.
+    ``evolve`` new columns are kept (added to the table), columns stored with
+    another type are read as the known type, and values that do not fit it
+    move to a ``<col>__v_<type>`` side column.
     """
     checks = contract_checks(known, batch, table_exists)
     failed = {r["check"] for r in checks.where(~F.col("passed")).select("check").collect()}
@@ -296,13 +297,14 @@ def enforce_contract(known: T.StructType, batch: DataFrame, settings: dict[str,
     known_types = {f.name: f.dataType for f in known.fields}
     if settings.get("columns", "evolve") != "evolve":
         out = out.select(*[c for c in out.columns if c in known_types])
-    if "data_type" in failed:
-        for f in batch.schema.fields:
-            if f.name in known_types and known_types[f.name] != f.dataType:
-                c = F.col(f"`{f.name}`")
-                typed = c.try_cast(known_types[f.name])
-                out = out.withColumn(f"{f.name}__v_{f.dataType.simpleString()}", F.when(typed.isNull() & c.isNotNull(), c))
-                out = out.withColumn(f.name, typed)
+    for f in batch.schema.fields:
+        if f.name in known_types and known_types[f.name] != f.dataType:
+            c = F.col(f"`{f.name}`")
+            typed = c.cast("string").try_cast(known_types[f.name])
+            if "data_type" in failed:
+                side = f"{f.name}__v_{f.dataType.simpleString()}"
+                out = out.withColumn(side, F.when(typed.isNull() & c.isNotNull(), c))
+            out = out.withColumn(f.name, typed)
     return out, checks
 
 

@@ -211,9 +211,11 @@ def test_contract_freeze_and_evolve(spark):
     typed = spark.createDataFrame([(1, 5), (2, 6)], "id string, v long")
     _, checks2 = L.enforce_contract(known, typed, {"data_type": "evolve"})
     assert {r.check: r.violations for r in checks2.collect()}["data_type"] == 0
-    bad = spark.createDataFrame([("x", "a")], "id string, v string")
-    _, checks3 = L.enforce_contract(known, bad, {"data_type": "evolve"})
+    bad = spark.createDataFrame([("x", "a"), ("7", "b")], "id string, v string")
+    out3, checks3 = L.enforce_contract(known, bad, {"data_type": "evolve"})
     assert {r.check: r.violations for r in checks3.collect()}["data_type"] == 1
+    assert dict(out3.dtypes)["id"] == "bigint"
+    assert {(r.id, r["id__v_string"]) for r in out3.collect()} == {(7, None), (None, "x")}
 
 
 def test_small_helpers(spark):
