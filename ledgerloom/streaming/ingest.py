@@ -38,6 +38,15 @@ def read_landing(spark: SparkSession, folder: str, schema: T.StructType, glob: s
     return reader.load(folder)
 
 
+def drop_replays(stream: DataFrame, keys: Sequence[str], event_time: str, delay: str) -> DataFrame:
+    """Drop rows whose keys were already seen within ``delay`` of event time.
+
+    Uses a watermark, so the state kept for de-duplication is bounded by the
+    delay rather than growing with the whole stream.
+    """
+    return stream.withWatermark(event_time, delay).dropDuplicatesWithinWatermark(list(keys))
+
+
 def stream_ingest(stream: DataFrame, transform: Callable[[DataFrame], DataFrame], sink: str,
                   checkpoint: str, fmt: str = "parquet") -> None:
     """Transform a stream and append it to a file sink; run what is available, then stop."""

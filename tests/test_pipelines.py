@@ -341,3 +341,16 @@ def test_incremental_audit_counts_match_loads(spark, odd):
     assert days == sorted(set(days)) and str(days[0]) == feed.FIRST_RUN
     last_fetch = spark.read.parquet(os.path.join(odd, "feed_events.parquet")).agg(F.max("fetched_at")).first()[0]
     assert days[-1] > last_fetch.date()
+
+
+def test_stream_replays_dropped_within_watermark(spark, odd, scratch):
+    from ledgerloom.plans.feed import FEED_SCHEMA
+
+    landing = os.path.join(scratch, "landing")
+    _split_table(os.path.join(odd, "feed_events.parquet"), landing, "feed_events", 3)
+    stream = ingest.read_landing(spark, landing, FEED_SCHEMA, "feed_events*.parquet", files_per_batch=1)
+    deduped = ingest.drop_replays(stream, ["id", "fetched_at"], "fetched_at", "3650 days")
+    ingest.stream_ingest(deduped, lambda s: s.select("id", "fetched_at"), scratch + "/sink", scratch + "/ck")
+    got = spark.read.parquet(scratch + "/sink")
+    raw = spark.read.parquet(os.path.join(odd, "feed_events.parquet"))
+    assert got.count() == raw.select("id", "fetched_at").distinct().count()
