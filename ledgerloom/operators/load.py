@@ -149,10 +149,12 @@ def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
 
 
 def row_hash(cols: Sequence[str]) -> Column:
-    """A version id for a row: SHA-256 of its values as JSON, fields in sorted
-    order, NULLs written out so that NULL and blank differ."""
+    """A version id for a row: SHA-256 of its values as JSON with the fields in
+    sorted order.  NULL fields are left out of the JSON while blank text is
+    written, so NULL and blank differ, and adding a column that is NULL
+    everywhere does not change any existing version's id."""
     ordered = sorted(cols)
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in ordered]), {"ignoreNullFields": "false"}), 256)
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in ordered])), 256)
 
 
 HISTORY_COLUMNS = ("valid_from", "valid_to", "row_hash")

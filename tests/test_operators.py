@@ -196,6 +196,10 @@ def test_scd2_merge_scenario(spark):
     blank = spark.createDataFrame([("ann", "")], "name string, role string")
     nul = spark.createDataFrame([("ann", None)], "name string, role string")
     assert blank.select(L.row_hash(["name", "role"])).first()[0] != nul.select(L.row_hash(["name", "role"])).first()[0]
+    widened = s1.withColumn("email", F.lit(None).cast("string"))
+    before = sorted(r[0] for r in s1.select(L.row_hash(["name", "role"])).collect())
+    after = sorted(r[0] for r in widened.select(L.row_hash(["name", "role", "email"])).collect())
+    assert before == after
 
 
 def test_contract_freeze_and_evolve(spark):
