@@ -69,3 +69,8 @@ def iso_to_epoch(c: str | Column) -> Column:
 
 def iso_to_timestamp(c: str | Column) -> Column:
     return F.try_to_timestamp(col_(c))
+
+
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col_(ts)) / F.lit(86400)).cast("int"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerloom.functions.dates import iso_to_epoch, iso_to_timestamp
+from ledgerloom.functions.dates import iso_to_epoch, iso_to_timestamp, utc_date
 from ledgerloom.operators import load as L
 from ledgerloom.operators import nested as N
 from ledgerloom.session import path_exists, run_folder
@@ -136,7 +136,7 @@ def _loaded_shape(df: DataFrame) -> DataFrame:
 
 def run_date_of(fetched_at: Column, first_run: str = FIRST_RUN) -> Column:
     """The first daily run (midnight UTC) that sees a row: the midnight after it was fetched."""
-    next_midnight = F.date_add(F.to_date(fetched_at), 1)
+    next_midnight = F.date_add(utc_date(fetched_at), 1)
     return F.greatest(next_midnight, F.lit(first_run).cast("date"))
 
 
@@ -177,7 +177,7 @@ def feed_incremental_audit(spark: SparkSession, folder: str, initial_cursor: str
     """
     loaded = feed_incremental_load(spark, folder, initial_cursor, first_run)
     per_day = loaded.groupBy("load_date").agg(F.count(F.lit(1)).alias("row_count"))
-    last = read_feed(spark, folder).agg(F.max(F.to_date("fetched_at"))).scalar()
+    last = read_feed(spark, folder).agg(F.max(utc_date("fetched_at"))).scalar()
     days = spark.range(1).select(F.explode(F.sequence(F.lit(first_run).cast("date"),
                                                       F.greatest(F.date_add(last, 1),
                                                                  F.lit(first_run).cast("date")))).alias("load_date"))
@@ -186,7 +186,7 @@ def feed_incremental_audit(spark: SparkSession, folder: str, initial_cursor: str
             .select(F.sha2(F.concat(F.lit(schema_name + ":"), F.col("load_date").cast("string")), 256)
                     .substr(1, 16).alias("load_id"),
                     F.lit(schema_name).alias("schema_name"), F.lit(0).alias("status"),
-                    F.col("load_date").cast("timestamp").alias("inserted_at"),
+                    F.timestamp_seconds(F.unix_date("load_date").cast("long") * 86400).alias("inserted_at"),
                     F.lit(schema_hash).alias("schema_version_hash"),
                     F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count")))
 
@@ -201,7 +201,8 @@ def incremental_run(source: DataFrame, target_path: str, audit_path: str, run_ti
     appended per run.  Rerunning the same run appends nothing.
     """
     spark = source.sparkSession
-    shaped = _loaded_shape(source).where(F.col("fetched_at") < F.lit(run_time).cast("timestamp"))
+    run_utc = run_time if run_time.tzinfo else run_time.replace(tzinfo=timezone.utc)
+    shaped = _loaded_shape(source).where(F.col("fetched_at") < F.lit(run_utc))
     start = F.lit(initial_cursor).cast("timestamp")
     if path_exists(spark, target_path):
         target = spark.read.parquet(target_path)
@@ -218,7 +219,8 @@ def incremental_run(source: DataFrame, target_path: str, audit_path: str, run_ti
     batch = spark.read.parquet(staged)
     n = batch.count()
     batch.write.mode("append").parquet(target_path)
-    L.audit_row(spark, uuid.uuid4().hex, schema_name, 0, batch.schema, n, run_time).write.mode("append").parquet(audit_path)
+    L.audit_row(spark, uuid.uuid4().hex, schema_name, 0, batch.schema, n, run_utc).write.mode("append").parquet(
+        audit_path)
     return n
 
 
@@ -228,13 +230,13 @@ def daily_runs(spark: SparkSession, folder: str, target_root: str | None = None,
     after the last fetch; returns the loaded table."""
     target_root = target_root or run_folder(spark, "feed_daily")
     source = read_feed(spark, folder)
-    last = source.agg(F.max("fetched_at")).first()[0]
+    last = source.agg(F.max(F.unix_seconds("fetched_at"))).first()[0]
     day = date.fromisoformat(first_run)
     target, audit = os.path.join(target_root, "events"), os.path.join(target_root, "audit")
     while True:
-        run_time = datetime(day.year, day.month, day.day, tzinfo=timezone.utc).replace(tzinfo=None)
+        run_time = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
         incremental_run(source, target, audit, run_time)
-        if last is None or run_time > last.replace(tzinfo=None):
+        if last is None or run_time.timestamp() > last:
             break
         day += timedelta(days=1)
     return spark.read.parquet(target)

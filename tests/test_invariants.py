@@ -22,3 +22,17 @@ def test_same_result_for_any_partition_count(spark, odd, query):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_daily_load_dates_do_not_depend_on_session_time_zone(spark, odd):
+    from ledgerloom.plans import feed
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for tz in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            results.append(rows_of_spark(feed.feed_incremental_load(spark, odd)))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1]
