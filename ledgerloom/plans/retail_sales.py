@@ -56,7 +56,7 @@ def complete_transactions(typed: DataFrame) -> DataFrame:
     return typed.dropna(how="any")
 
 
-def staged_transactions(spark: SparkSession, folder: str) -> DataFrame:
+def staged_transactions(spark: SparkSession, folder: str, raw_filter=None) -> DataFrame:
     """The staging table as text, one row per transaction id.
 
     Rows sharing a transaction id are exact copies, so ``distinct`` over the
@@ -64,12 +64,21 @@ def staged_transactions(spark: SparkSession, folder: str) -> DataFrame:
     before typing means the parsing runs after the shuffle, spread over all
     shuffle partitions, and only once per transaction.
     """
-    return stage_as_text(read_table(spark, folder, "pos_transactions")).distinct()
+    raw = read_table(spark, folder, "pos_transactions")
+    if raw_filter is not None:
+        raw = raw.where(raw_filter)
+    return stage_as_text(raw).distinct()
 
 
-def retail_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed retail sales table as a lazy plan over the staging table."""
-    return complete_transactions(type_transactions(staged_transactions(spark, folder)))
+def retail_sales(spark: SparkSession, folder: str, raw_filter=None) -> DataFrame:
+    """The typed retail sales table as a lazy plan over the staging table.
+
+    ``raw_filter`` is an optional condition on the raw text columns that every
+    wanted row satisfies (such as "contains the category name"); it reaches
+    the Parquet scan as a pushed filter, so rows are dropped before they are
+    shuffled and parsed.  The exact condition is applied after typing.
+    """
+    return complete_transactions(type_transactions(staged_transactions(spark, folder, raw_filter)))
 
 
 def retail_sales_stage_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -111,7 +120,8 @@ def retail_overview(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_on_date(spark: SparkSession, folder: str, day: str = "2022-11-05") -> DataFrame:
     """Every sale on one day."""
-    return retail_sales(spark, folder).where(F.col("sale_date") == F.lit(day).cast("date"))
+    s = retail_sales(spark, folder, F.col("sale_date").contains(day))
+    return s.where(F.col("sale_date") == F.lit(day).cast("date"))
 
 
 def bulk_sales_in_month(spark: SparkSession, folder: str, category: str = "Clothing", month: str = "2022-11",
@@ -123,7 +133,7 @@ def bulk_sales_in_month(spark: SparkSession, folder: str, category: str = "Cloth
     """
     start = F.lit(f"{month}-01").cast("date")
     end = F.add_months(start, 1)
-    s = retail_sales(spark, folder)
+    s = retail_sales(spark, folder, F.col("category").contains(category) & F.col("sale_date").contains(month))
     return s.where((F.col("category") == category) & (F.col("sale_date") >= start) & (F.col("sale_date") < end)
                    & (F.col("quantity") >= quantity))
 
@@ -136,7 +146,7 @@ def sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def mean_age_for_category(spark: SparkSession, folder: str, category: str = "Beauty") -> DataFrame:
     """Mean age over one category's transactions, truncated like an integer average."""
-    s = retail_sales(spark, folder).where(F.col("category") == category)
+    s = retail_sales(spark, folder, F.col("category").contains(category)).where(F.col("category") == category)
     return s.agg(int_mean("age").alias("avg_age"))
 
 
