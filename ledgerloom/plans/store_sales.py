@@ -41,9 +41,17 @@ def clean_receipts(raw: DataFrame) -> DataFrame:
     return cleaned.select(*STORE_COLUMNS)
 
 
-def store_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned store sales table as a lazy plan."""
-    return clean_receipts(read_table(spark, folder, "store_receipts"))
+def store_sales(spark: SparkSession, folder: str, raw_filter=None) -> DataFrame:
+    """The cleaned store sales table as a lazy plan.
+
+    ``raw_filter`` is an optional condition on the raw columns that every
+    wanted row satisfies; it reaches the Parquet scan, so other rows are
+    dropped before the dedupe shuffle.
+    """
+    raw = read_table(spark, folder, "store_receipts")
+    if raw_filter is not None:
+        raw = raw.where(raw_filter)
+    return clean_receipts(raw)
 
 
 def store_sales_clean_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -123,7 +131,9 @@ def largest_revenue_declines(spark: SparkSession, folder: str, y0: int = 2022, y
     One conditional aggregate gives both years per branch (no self-join);
     branches need revenue in both years and a fall.
     """
-    s = store_sales(spark, folder).withColumn("year", F.year(dmy2_date("date")))
+    # A dd/MM/yy date of year y0 or y1 ends with its two-digit year: a pushable text test.
+    in_years = F.col("date").endswith(f"/{y0 % 100:02d}") | F.col("date").endswith(f"/{y1 % 100:02d}")
+    s = store_sales(spark, folder, in_years).withColumn("year", F.year(dmy2_date("date")))
     per = (s.where(F.col("year").isin(y0, y1)).groupBy("branch")
            .agg(F.sum(F.when(F.col("year") == y0, F.col("total"))).alias("last_year_revenue"),
                 F.sum(F.when(F.col("year") == y1, F.col("total"))).alias("current_year_revenue")))
