@@ -354,3 +354,15 @@ def test_stream_replays_dropped_within_watermark(spark, odd, scratch):
     got = spark.read.parquet(scratch + "/sink")
     raw = spark.read.parquet(os.path.join(odd, "feed_events.parquet"))
     assert got.count() == raw.select("id", "fetched_at").distinct().count()
+
+
+def test_fetch_waits_when_quota_is_used_up(spark, scratch):
+    import time
+
+    folder = os.path.join(scratch, "responses")
+    web.store_response(folder, "u://last", "x", headers={"X-RateLimit-Remaining": "0"})
+    urls = spark.createDataFrame([("u://last",)], "url string")
+    t0 = time.time()
+    got = web.fetch_urls(urls, transport=f"file:{folder}", quota_wait=1.0).collect()
+    assert got[0].status == 200 and time.time() - t0 >= 1.0
+    assert web.quota_left(web.Response(200, {"x-ratelimit-remaining": "5"}, "")) == 5
