@@ -68,6 +68,7 @@ def iso_to_epoch(c: str | Column) -> Column:
 
 
 def iso_to_timestamp(c: str | Column) -> Column:
+    """ISO-8601 instant text as a timestamp; unreadable text gives NULL."""
     return F.try_to_timestamp(col_(c))
 
 

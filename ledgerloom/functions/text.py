@@ -13,6 +13,7 @@ _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 
 def col_(c: str | Column) -> Column:
+    """A column from a name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 

@@ -314,6 +314,7 @@ def enforce_contract(known: T.StructType, batch: DataFrame, settings: dict[str,
 
 
 def schema_hash(schema: T.StructType) -> str:
+    """A short stable hash of a schema, recorded with each load."""
     return hashlib.sha256(json.dumps(schema.jsonValue(), sort_keys=True).encode()).hexdigest()[:16]
 
 

@@ -20,10 +20,12 @@ from ledgerloom.session import ensure_checkpoint_dir
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
+    """Names of the numeric columns."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
 
 
 def text_columns(df: DataFrame) -> list[str]:
+    """Names of the text columns."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
 
 

@@ -49,6 +49,7 @@ def clean_articles(raw: DataFrame, ingestion_time: datetime) -> DataFrame:
 
 
 def summary_prompt(body):
+    """The summary instruction, a newline, then the body."""
     return F.concat(F.lit(SUMMARY_INSTRUCTION + "\n"), body)
 
 

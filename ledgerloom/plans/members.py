@@ -25,6 +25,7 @@ DIRECTORY_COLUMNS = ["id", "name", "username", "email", "designation"]
 
 
 def snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """All directory snapshots."""
     return read_table(spark, folder, "member_snapshots")
 
 

@@ -39,6 +39,7 @@ def typed_titles_of(raw: DataFrame) -> DataFrame:
 
 
 def typed_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed titles table as a lazy plan over the raw catalogue."""
     return typed_titles_of(read_table(spark, folder, "catalog_titles"))
 
 
@@ -103,6 +104,7 @@ def titles_profile_load(spark: SparkSession, folder: str, target: str | None = N
 
 
 def movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed titles whose type is exactly 'Movie'."""
     return typed_titles(spark, folder).where(F.col("type") == "Movie")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where the raw table ``name`` is stored in ``folder``."""
     return os.path.join(folder, f"{name}.parquet")
 
 
@@ -22,4 +23,5 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """Several raw tables of one folder."""
     return [read_table(spark, folder, n) for n in names]
