@@ -118,6 +118,18 @@ def mix_plan(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", sour
     ).orderBy("first_at", id_col)
 
 
+def mixed(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """The rows of ``df`` in the order of training, as often as the mix takes them, all columns kept.
+
+    A document that the mix takes in part is given whole.  Ids must be unique
+    and not null to be found again; other rows are taken once for each match.
+    """
+    plan = stored(mix_plan(df, id_col, text_col, source_col), "mix-plan")
+    due = plan.select(F.col(id_col).alias("id"), F.explode(F.array_compact(F.array("first_at", "second_at"))).alias("at"))
+    packed = df.select(F.struct("*").alias("row"), F.col(id_col).alias("own"))
+    return packed.join(due, F.col("own").eqNullSafe(F.col("id"))).orderBy("at", "id").select("row.*")
+
+
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The training mix of all stored documents; see ``mix_plan``."""
     return mix_plan(read_table(spark, folder, "documents"))

@@ -227,6 +227,27 @@ def score_toxicity(df: DataFrame, model: ToxicityModel | None, id_col: str = "do
     return scored.withColumnRenamed("id", id_col)
 
 
+def drop_toxic(df: DataFrame, model: ToxicityModel | None, text_col: str = "text") -> DataFrame:
+    """The rows of ``df`` whose text scores below 0.5, all columns kept; nothing shuffles.
+
+    Null and empty texts stay, and so does everything without a model.
+    """
+    if model is None:
+        return df
+    shared = df.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("boolean")
+    def clean(texts):
+        import pandas as pd
+
+        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
+        scores = [shared.value.scores(part.column(0)) for part in slices(iter([batch]), "text")]
+        return pd.Series(np.concatenate([np.zeros(0), *scores]) < 0.5)
+
+    text = F.col(text_col)
+    return df.where((F.coalesce(F.length(text), F.lit(0)) == 0) | clean(text))
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of all stored documents, learned from four fifths of the labels.
 

@@ -3,7 +3,7 @@
 The list may be large.  A blocked Bloom filter of its canonical URLs (each URL
 sets its bits inside one 64-bit block) picks the pages that may be listed; only
 those go through the exact join that removes false positives.  The filter has
-at most ``MAX_BLOCKS`` blocks, which bounds what is broadcast; a longer list
+a fixed number of blocks, which bounds what is broadcast; a longer list
 only sends more pages to the exact join.
 """
 
@@ -13,11 +13,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from ledgerloom.llm.bloom import split_by_filter
 
-#: 64-bit blocks of the filter: 2 MB of bits.
-MAX_BLOCKS = 1 << 18
-#: Bits that a URL sets in its block.
-BITS = 4
 #: Query parameters that say where a visitor came from, not what the page is.
 TRACKING = r"(utm_\w+|ref|fbclid|gclid)"
 
@@ -58,31 +55,13 @@ def matching_rule(host_name: Column, url_path: Column, rules: Sequence[tuple[str
     return fitting
 
 
-def bloom_block(url: Column) -> Column:
-    """The filter block that a canonical URL falls in."""
-    return F.pmod(F.xxhash64(url), F.lit(MAX_BLOCKS)).cast("int")
-
-
-def bloom_bits(url: Column) -> Column:
-    """The bits that a canonical URL sets in its block."""
-    key = F.xxhash64(url, F.lit("bits"))
-    bits = F.lit(0).cast("long")
-    for i in range(BITS):
-        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(key, 6 * i).bitwiseAND(63).cast("int")))
-    return bits
-
-
 def listed(df: DataFrame, listing: DataFrame, url_col: str, listed_col: str) -> DataFrame:
     """``df`` (with a column of canonical URLs) and a boolean ``listed``: whether ``listing`` has the URL."""
     entries = listing.select(F.col(listed_col).alias("entry")).where("entry is not null").distinct()
-    blocks = entries.groupBy(bloom_block(F.col("entry")).alias("block")).agg(F.bit_or(bloom_bits(F.col("entry"))).alias("bits"))
-    url = F.col(url_col)
-    rows = df.select(F.struct("*").alias("row"), url.alias("url"), bloom_block(url).alias("at"), bloom_bits(url).alias("own"))
-    rows = rows.join(F.broadcast(blocks), F.col("at") == F.col("block"), "left")
-    possible = F.coalesce(F.col("bits").bitwiseAND(F.col("own")) == F.col("own"), F.lit(False))
-    clear = rows.where(~possible).select("row.*", F.lit(False).alias("listed"))
-    hits = rows.where(possible).join(entries, F.col("url") == F.col("entry"), "left").select("row.*", F.col("entry").isNotNull().alias("listed"))
-    return clear.unionByName(hits)
+    possible, clear = split_by_filter(df, url_col, entries, "entry")
+    packed = possible.select(F.struct("*").alias("row"), F.col(url_col).alias("url"))
+    hits = packed.join(entries, F.col("url") == F.col("entry"), "left").select("row.*", F.col("entry").isNotNull().alias("listed"))
+    return clear.withColumn("listed", F.lit(False)).unionByName(hits)
 
 
 def judge_urls(pages: DataFrame, listing: DataFrame, rules: Sequence[tuple[str, str, str]], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
