@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.tables import stored, unused_name
+from ledgerloom.llm.tables import small_batches, stored, unused_name
 from ledgerloom.sources.tables import read_table
 
 #: 64 MB: what the filter takes at most on the driver and on each executor.
@@ -31,6 +31,8 @@ MAX_FILTER_BITS = 1 << 29
 BITS_PER_ROW = 32
 #: Bits that each digest sets; with 32 bits a row few unique texts share all of them.
 HASHES = 3
+#: Positions that a task gathers before it hands them on.
+GATHERED = 1 << 20
 #: The filter is merged in pieces of this many bits.
 PIECE_BITS = 1 << 16
 
@@ -51,7 +53,7 @@ def with_digest(df: DataFrame, text: str, name: str, *keep: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], _digests(batch.column(len(keep)))], [*keep, name])
 
     narrow = df.select(*keep, F.col(text).alias(name))
-    return narrow.mapInArrow(run, narrow.select(*keep, F.lit(b"").alias(name)).schema)
+    return small_batches(narrow).mapInArrow(run, narrow.select(*keep, F.lit(b"").alias(name)).schema)
 
 
 def _positions(digests: list[bytes], bits: int) -> np.ndarray:
@@ -64,21 +66,24 @@ def repeated_bits(digests: DataFrame, name: str, rows: int) -> tuple[np.ndarray,
     """First pass: the filter's bits that at least two rows set, packed, and the filter's size in bits."""
     bits = min(MAX_FILTER_BITS, max(PIECE_BITS, 1 << (max(rows, 1) * BITS_PER_ROW - 1).bit_length()))
 
+    def summed(found: list[np.ndarray]) -> pa.RecordBatch:
+        at, seen = np.unique(np.concatenate(found), return_counts=True)
+        piece, where = at // PIECE_BITS, (at % PIECE_BITS).astype("<u2")
+        cuts = np.flatnonzero(np.diff(piece)) + 1
+        once, again = np.split(where, cuts), [w[s > 1] for w, s in zip(np.split(where, cuts), np.split(seen, cuts), strict=True)]
+        columns = [pa.array(piece[np.concatenate([[0], cuts])], pa.int64()), *(pa.array([w.tobytes() for w in x], pa.binary()) for x in (once, again))]
+        return pa.RecordBatch.from_arrays(columns, ["piece", "seen", "again"])
+
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: list[np.ndarray] = []
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            at, seen = np.unique(_positions(batch.column(0).to_pylist(), bits), return_counts=True)
-            piece, where = at // PIECE_BITS, (at % PIECE_BITS).astype("<u2")
-            cuts = np.flatnonzero(np.diff(piece)) + 1
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(piece[np.concatenate([[0], cuts])], pa.int64()),
-                    pa.array([w.tobytes() for w in np.split(where, cuts)], pa.binary()),
-                    pa.array([w[s > 1].tobytes() for w, s in zip(np.split(where, cuts), np.split(seen, cuts), strict=True)], pa.binary()),
-                ],
-                ["piece", "seen", "again"],
-            )
+            if batch.num_rows:
+                found.append(_positions(batch.column(0).to_pylist(), bits).ravel())
+            if sum(map(len, found)) > GATHERED:
+                yield summed(found)
+                found = []
+        if found:
+            yield summed(found)
 
     def merge(table: pa.Table) -> pa.Table:
         counts = np.zeros(PIECE_BITS, dtype=np.int64)

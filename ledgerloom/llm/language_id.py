@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import crf
 from ledgerloom.llm.samples import drawn, id_remainder, texts_of
-from ledgerloom.llm.textscan import IS_PUNCTUATION, LOWER, Words, scan, slices, word_hashes
+from ledgerloom.llm.tables import small_batches
+from ledgerloom.llm.textscan import IS_PUNCTUATION, LOWER, Words, scan, slices, text_slices, word_hashes
 from ledgerloom.sources.tables import read_table
 
 SEQUENCE = 64
@@ -89,8 +90,11 @@ def sequence_lengths(counts: np.ndarray) -> np.ndarray:
 
 def fit(texts: list[str], langs: list[str], seed: int = 0) -> LanguageModel | None:
     """Train on texts in one language each; None without any text."""
-    words = scan(pa.array(texts, pa.string()), IS_PUNCTUATION)
-    full = np.flatnonzero(words.counts)
+    parts = [scan(column, IS_PUNCTUATION) for column in text_slices(texts)]
+    features = np.concatenate([np.zeros((0, 8), dtype=np.int32), *map(word_features, parts)])
+    counts = np.concatenate([np.zeros(0, dtype=np.int64), *(p.counts for p in parts)])
+    first = np.concatenate([[0], np.cumsum(counts)])
+    full = np.flatnonzero(counts)
     if not len(full):
         return None
     names, label = np.unique(langs, return_inverse=True)
@@ -98,12 +102,13 @@ def fit(texts: list[str], langs: list[str], seed: int = 0) -> LanguageModel | No
     for _ in range(TRAINING_SEQUENCES):
         length = 0
         for i in random.choice(full, random.integers(1, 4)):  # one to three runs of words from different texts
-            start = random.integers(words.first[i], words.first[i + 1])
-            runs.append(np.arange(start, min(start + random.integers(4, SEQUENCE // 2), words.first[i + 1])))
+            start = random.integers(first[i], first[i + 1])
+            runs.append(np.arange(start, min(start + random.integers(4, SEQUENCE // 2), first[i + 1])))
             length += len(runs[-1])
         lengths.append(length)
     items = np.concatenate(runs)
-    chain = crf.fit(word_features(words)[items], np.array(lengths), label[words.text_of[items]], FEATURES, len(names))
+    spoken = np.repeat(label, counts)
+    chain = crf.fit(features[items], np.array(lengths), spoken[items], FEATURES, len(names))
     return LanguageModel(chain, names.tolist())
 
 
@@ -136,7 +141,7 @@ def predict_language(df: DataFrame, model: LanguageModel | None, id_col: str = "
 
     text = F.col(text_col).cast("string")
     rows = df.select(F.col(id_col).alias("id"), text.alias("text"), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("spoken"))
-    predicted = rows.mapInArrow(run, rows.select("id", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema)
+    predicted = small_batches(rows).mapInArrow(run, rows.select("id", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema)
     return predicted.withColumnRenamed("id", id_col)
 
 

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import crf
 from ledgerloom.llm.samples import drawn, texts_of
-from ledgerloom.llm.textscan import Words, mix, scan, slices, span_hashes, window_starts, word_hashes
+from ledgerloom.llm.tables import small_batches
+from ledgerloom.llm.textscan import Words, mix, scan, slices, span_hashes, text_slices, window_starts, word_hashes
 from ledgerloom.sources.tables import read_table
 
 TRAINING_ROWS = 4000
@@ -114,12 +115,15 @@ class TextLines:
 
 def fit(texts: list[str], quality: list[int]) -> crf.Chain | None:
     """Train on texts labelled 1 (good) or 0; None without any line."""
-    page = TextLines(pa.array(texts, pa.string()))
-    full = page.lines.counts > 0
-    if not full.any():
+    features, counts = [], [np.zeros(0, dtype=np.int64)]
+    for column in text_slices(texts):
+        page = TextLines(column)
+        features.append(page.features())
+        counts.append(page.lines.counts)
+    lines = np.concatenate(counts)
+    if not lines.any():
         return None
-    labels = np.asarray(quality)[page.lines.text_of]
-    return crf.fit(page.features(), page.lines.counts[full], labels, 8 * BINS, 2)
+    return crf.fit(np.concatenate(features), lines[lines > 0], np.repeat(quality, lines), 8 * BINS, 2)
 
 
 def train_on(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> crf.Chain | None:
@@ -155,7 +159,7 @@ def judge_quality(df: DataFrame, chain: crf.Chain | None, id_col: str = "doc_id"
 
     rows = df.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     schema = rows.select("id", *[F.lit(0).cast("long").alias(c) for c in COUNTS], F.lit(True).alias("base_failed"), F.lit(0.0).alias("content_share"), F.lit(True).alias("kept")).schema
-    return rows.mapInArrow(run, schema).withColumnRenamed("id", id_col)
+    return small_batches(rows).mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

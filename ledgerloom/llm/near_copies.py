@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.bloom import meetings, split_by_filter
 from ledgerloom.llm.components import connected_components
 from ledgerloom.llm.signature_tree import SignatureTree
-from ledgerloom.llm.tables import stored
+from ledgerloom.llm.tables import small_batches, stored
 from ledgerloom.llm.textscan import mix, scan, signed, slices, span_hashes, window_starts, word_hashes
 from ledgerloom.sources.tables import read_table
 
@@ -51,14 +51,24 @@ def shingle_sets(column: pa.Array, size: int) -> list[np.ndarray]:
 
 
 @lru_cache(maxsize=8)
-def size_bands(percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Lower bounds of bands of set sizes, and the most shingles in which a similar pair differs whose smaller set is in the band."""
+def size_bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bands of set sizes: their lower bounds, how a similar pair can differ at most, and into how many pieces to cut.
+
+    A pair belongs to the band of its smaller set.  The pieces are as few as
+    leave, in nearly every set, more filled ones than the pair can differ in.
+    """
     bounds = [1]
     while bounds[-1] < 1 << 40:
-        bounds.append(max(bounds[-1] + 1, bounds[-1] * 8 // 5))
+        bounds.append(max(bounds[-1] + 1, bounds[-1] * 3 // 2))
     smaller = np.array(bounds[1:]) - 1
-    together = smaller + smaller * 100 // percent
-    return np.array(bounds[:-1]), together * (100 - percent) // (100 + percent)
+    most = (smaller + smaller * 100 // percent) * (100 - percent) // (100 + percent)
+    pieces = most + 1
+    while True:
+        empty = pieces * np.exp(-np.array(bounds[:-1]) / pieces)
+        few = (pieces - empty - 2 * np.sqrt(empty) < most + 1) & (pieces < 2 * most)
+        if not few.any():
+            return np.array(bounds[:-1]), most, pieces
+        pieces = pieces + few * (1 + pieces // 100)
 
 
 def piece_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
@@ -69,7 +79,7 @@ def piece_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     empty, it is cut once more by other hash bits; of two similar sets, the one
     that needs fewer rounds is sure to share a filled piece in its last one.
     """
-    bounds, differ = size_bands(percent)
+    bounds, differ, cut = size_bands(percent)
     size = len(shingles)
     own = int(np.searchsorted(bounds, size, side="right")) - 1
     found = []
@@ -77,7 +87,7 @@ def piece_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         most = int(differ[band])
         if not most:
             continue
-        pieces = most + 1 + most // 20
+        pieces = int(cut[band])
         for turn in range(64):
             keys = shingles if turn == 0 else np.sort(mix(shingles + np.uint64(turn)))
             piece = (keys >> np.uint64(32)) * np.uint64(pieces) >> np.uint64(32)
@@ -108,7 +118,7 @@ def shingled(df: DataFrame, size: int, percent: int) -> DataFrame:
                 ["id", "n_shingles", "class", "pieces"],
             )
 
-    return df.mapInArrow(run, df.select("id", F.lit(0).cast("long").alias("n_shingles"), F.lit(None).cast("long").alias("class"), F.array(F.lit(0).cast("long")).alias("pieces")).schema)
+    return small_batches(df).mapInArrow(run, df.select("id", F.lit(0).cast("long").alias("n_shingles"), F.lit(None).cast("long").alias("class"), F.array(F.lit(0).cast("long")).alias("pieces")).schema)
 
 
 def class_sets(df: DataFrame, size: int) -> DataFrame:
@@ -118,7 +128,7 @@ def class_sets(df: DataFrame, size: int) -> DataFrame:
             sets = [signed(s) for s in shingle_sets(part.column(1), size)]
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.list_(pa.int64()))], ["class", "shingles"])
 
-    return df.select("class", "text").mapInArrow(run, "class long, shingles array<long>")
+    return small_batches(df.select("class", "text")).mapInArrow(run, "class long, shingles array<long>")
 
 
 def links_in_blocks(members: DataFrame, percent: int, *block: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.tables import small_batches
 from ledgerloom.llm.textscan import slices
 from ledgerloom.llm.token_ids import cached_encoding, token_ids
 from ledgerloom.sources.tables import read_table
@@ -168,7 +169,7 @@ def pack_documents(
             yield _record_batch(packer.done, next_id, with_ids)
 
     narrow = df.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return narrow.mapInArrow(run, WITH_IDS if with_ids else PIECE_SCHEMA)
+    return small_batches(narrow).mapInArrow(run, WITH_IDS if with_ids else PIECE_SCHEMA)
 
 
 def packed_documents(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.bloom import meetings, split_by_filter
-from ledgerloom.llm.tables import stored
+from ledgerloom.llm.tables import small_batches, stored
 from ledgerloom.llm.textscan import Words, mix, scan, signed, slices, span_hashes, text_bytes, window_starts, word_hashes
 from ledgerloom.sources.tables import read_table
 
@@ -108,7 +108,7 @@ def described(df: DataFrame) -> DataFrame:
                 ["id", "n_words", "digest", "class", "marks", "places"],
             )
 
-    return df.mapInArrow(run, "id long, n_words long, digest string, class long, marks array<long>, places array<int>")
+    return small_batches(df).mapInArrow(run, "id long, n_words long, digest string, class long, marks array<long>, places array<int>")
 
 
 def windows_near(texts: DataFrame) -> DataFrame:
@@ -132,7 +132,7 @@ def windows_near(texts: DataFrame) -> DataFrame:
                 ["hash", "more", "class", "id", "place"],
             )
 
-    return texts.select("class", "id", "text", "places").mapInArrow(run, "hash long, more int, class long, id long, place int")
+    return small_batches(texts.select("class", "id", "text", "places")).mapInArrow(run, "hash long, more int, class long, id long, place int")
 
 
 def without_windows(texts: DataFrame) -> DataFrame:
@@ -150,7 +150,7 @@ def without_windows(texts: DataFrame) -> DataFrame:
                 kept.append(b" ".join([w for w, g in zip(words, gone.tolist(), strict=True) if not g]).decode())
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], ["class", "n_removed", "kept_text"])
 
-    return texts.select("class", "text", "starts").mapInArrow(run, "class long, n_removed long, kept_text string")
+    return small_batches(texts.select("class", "text", "starts")).mapInArrow(run, "class long, n_removed long, kept_text string")
 
 
 def cut_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

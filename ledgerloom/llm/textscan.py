@@ -69,6 +69,12 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, size: int = SLICE_BYTES
             at = end
 
 
+def text_slices(texts: list[str]) -> Iterator[pa.Array]:
+    """A list of texts as string columns of about ``SLICE_BYTES`` each."""
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
+    return (part.column(0) for part in slices(iter([batch]), "text"))
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column and the offsets of its rows in them; a null is an empty text."""
     if column.null_count:

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.samples import drawn, id_remainder, texts_of
-from ledgerloom.llm.textscan import IS_PUNCTUATION, scan, slices, word_hashes
+from ledgerloom.llm.tables import small_batches
+from ledgerloom.llm.textscan import IS_PUNCTUATION, scan, slices, text_slices, word_hashes
 from ledgerloom.sources.tables import read_table
 
 #: Hash values of words; large, so that few words share one.
@@ -29,7 +30,7 @@ BUCKETS = 1 << 20
 SIZE, FILTERS, WIDTHS = 12, 8, (1, 2, 3)
 PAD = max(WIDTHS)
 #: Labelled rows that the model is fitted on at most; every fifth of them sets the thresholds.
-TRAINING_ROWS = 10_000
+TRAINING_ROWS = 8_000
 #: Words in fewer sample texts than this, or than one in a thousand, share one embedding: chance words can't be learned by heart.
 LEAST_TEXTS = 4
 EPOCHS, BATCH, RATE = 6, 64, 0.01
@@ -55,7 +56,7 @@ def hashed(column: pa.Array) -> Texts:
     Each text ends with ``PAD`` zeros, so windows never reach into the next one.
     """
     words = scan(column, IS_PUNCTUATION)
-    buckets = (word_hashes(words, lower=True) % np.uint64(BUCKETS - 1)).astype(np.int64) + 1
+    buckets = (word_hashes(words, lower=True) % np.uint64(BUCKETS - 1)).astype(np.int32) + 1
     return Texts(np.insert(buckets, np.repeat(words.first[1:], PAD), 0), words.first + PAD * np.arange(len(words.first)))
 
 
@@ -167,10 +168,13 @@ def fit(texts: list[str], labels: list[int], langs: list[str | None]) -> Toxicit
     """Train on labelled texts; None when there are none."""
     if not texts:
         return None
-    data, y = hashed(pa.array(texts, pa.string())), np.asarray(labels, dtype=np.float32)
+    parts, y = [hashed(column) for column in text_slices(texts)], np.asarray(labels, dtype=np.float32)
+    data = Texts(np.concatenate([p.words for p in parts]), np.cumsum(np.concatenate([[0], *(np.diff(p.first) for p in parts)])))
     lang = np.unique([x or "" for x in langs], return_inverse=True)[1]
-    seen = np.unique(np.repeat(np.arange(len(y)), np.diff(data.first)) * BUCKETS + data.words) % BUCKETS
-    usual_words = np.flatnonzero(np.bincount(seen, minlength=BUCKETS)[1:] >= max(LEAST_TEXTS, len(y) // 1000)) + 1
+    in_texts = np.zeros(BUCKETS, dtype=np.int32)
+    for i in range(len(y)):
+        in_texts[np.unique(data.words[data.first[i] : data.first[i + 1]])] += 1
+    usual_words = np.flatnonzero(in_texts[1:] >= max(LEAST_TEXTS, len(y) // 1000)) + 1
     numbers = np.zeros(BUCKETS, dtype=np.int32)  # 0: the end of a text, 1: any rare word
     numbers[1:] = 1
     numbers[usual_words] = np.arange(len(usual_words)) + 2
@@ -223,7 +227,7 @@ def score_toxicity(df: DataFrame, model: ToxicityModel | None, id_col: str = "do
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))], ["id", "score", "predicted"])
 
     rows = df.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    scored = rows.mapInArrow(run, rows.select("id", F.lit(0.0).alias("score"), F.lit(0).alias("predicted")).schema)
+    scored = small_batches(rows).mapInArrow(run, rows.select("id", F.lit(0.0).alias("score"), F.lit(0).alias("predicted")).schema)
     return scored.withColumnRenamed("id", id_col)
 
 
@@ -236,16 +240,14 @@ def drop_toxic(df: DataFrame, model: ToxicityModel | None, text_col: str = "text
         return df
     shared = df.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("boolean")
-    def clean(texts):
-        import pandas as pd
-
-        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
+    @F.arrow_udf("boolean")
+    def clean(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
         scores = [shared.value.scores(part.column(0)) for part in slices(iter([batch]), "text")]
-        return pd.Series(np.concatenate([np.zeros(0), *scores]) < 0.5)
+        return pa.array(np.concatenate([np.zeros(0), *scores]) < 0.5)
 
     text = F.col(text_col)
-    return df.where((F.coalesce(F.length(text), F.lit(0)) == 0) | clean(text))
+    return small_batches(df).where((F.coalesce(F.length(text), F.lit(0)) == 0) | clean(text))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
