@@ -225,12 +225,13 @@ def test_paged_feed_follows_both_link_styles_with_cap_and_cycle(spark, scratch):
     web.store_response(folder, f"{base}?p=2", json.dumps({"items": [{"n": 3}], "next": f"{base}?p=3"}))
     web.store_response(folder, f"{base}?p=3", json.dumps({"items": [{"n": 4}], "next": base}))
     web.store_response(folder, "feed://b", json.dumps([]))
-    got = web.read_paged(spark, [base, "feed://b", "feed://missing"], transport=f"file:{folder}", max_pages=10)
-    assert sorted(json.loads(r.record)["n"] for r in got.collect()) == [1, 2, 3, 4]
+    got = web.read_paged(spark, [base, "feed://b", "feed://missing"], transport=f"file:{folder}").collect()
+    assert sorted(json.loads(r.record)["n"] for r in got if r.record) == [1, 2, 3, 4]
+    assert [r.endpoint for r in got if r.error] == ["feed://missing"]
     capped = web.read_paged(spark, [base], transport=f"file:{folder}", max_pages=2)
-    assert capped.count() == 3
+    assert sorted(((r.record is None, r.error) for r in capped.collect()), key=str) == [(False, None)] * 3 + [(True, "more than 2 pages")]
     table = spark.createDataFrame([(base,), ("feed://b",)], "url string")
-    from_table = web.read_paged_table(table, "url", transport=f"file:{folder}", max_pages=10)
+    from_table = web.read_paged_table(table, "url", transport=f"file:{folder}")
     assert sorted(json.loads(r.record)["n"] for r in from_table.collect()) == [1, 2, 3, 4]
 
 
