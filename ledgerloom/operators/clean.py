@@ -69,10 +69,15 @@ def duplicate_row_count(df: DataFrame) -> int:
     return int(total - distinct)
 
 
+def int_quotient(total: Column, count: Column) -> Column:
+    """``total / count`` truncated toward zero by integer division; NULL for a zero count."""
+    return F.call_function("div", total.cast("decimal(38,0)"), F.nullif(count, F.lit(0)).cast("decimal(38,0)"))
+
+
 def int_mean(c: Column | str) -> Column:
     """Mean of an integral column truncated toward zero, computed exactly."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.try_divide(F.sum(col).cast("decimal(38,0)"), F.count(col)).cast("long")
+    return int_quotient(F.sum(col), F.count(col))
 
 
 def map_values(c: Column | str, mapping: Mapping[str, object], value_type: str) -> Column:

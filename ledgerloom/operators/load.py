@@ -193,14 +193,6 @@ def scd2_merge(history: DataFrame | None, snapshot: DataFrame, load_ts: Column |
 # ---------------------------------------------------------------- schema evolution and contracts
 
 
-def _spark_type_rank(dt: T.DataType) -> int:
-    order = [T.BooleanType, T.LongType, T.DoubleType]
-    for i, cls in enumerate(order):
-        if isinstance(dt, cls):
-            return i
-    return len(order)
-
-
 def evolve_schema(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Union a batch into a target, adding new columns; old rows get NULL there."""
     return target.unionByName(batch, allowMissingColumns=True)

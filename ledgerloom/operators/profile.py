@@ -9,7 +9,6 @@ per-partition offsets (see ``exact_quantiles``).
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -287,8 +286,3 @@ def iqr_outliers(df: DataFrame, columns: Sequence[str], id_cols: Sequence[str])
     return (long_form.join(fences.select("column_name", "lo_fence", "hi_fence"), "column_name")
             .where((F.col("value") < F.col("lo_fence")) | (F.col("value") > F.col("hi_fence")))
             .select(*id_cols, "column_name", "value"))
-
-
-def approx_quantile_rank_error(n: int, accuracy: int) -> float:
-    """Largest rank error of ``percentile_approx`` with a given accuracy over n values."""
-    return math.ceil(n / accuracy)

@@ -27,6 +27,11 @@ def top_n_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], n
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
 
 
+def exact_mean(column: str) -> Column:
+    """Mean in decimals: equal for equal values in any order of summing, so means can be compared for ties."""
+    return F.avg(F.col(column).cast("decimal(20,6)"))
+
+
 def top_per_group_with_ties(df: DataFrame, by: Sequence[str], metric: str, highest: bool = True) -> DataFrame:
     """Every row whose ``metric`` equals its group's best (``rank() = 1``); ties stay."""
     order = F.desc(metric) if highest else F.asc(metric)

@@ -63,7 +63,7 @@ def articles_enrich_load(spark: SparkSession, folder: str, summarizer: Callable[
     """
     raw = read_table(spark, folder, "articles")
     validate_articles(raw)
-    ingestion_time = ingestion_time or datetime.now(timezone.utc).replace(tzinfo=None)
+    ingestion_time = ingestion_time or datetime.now(timezone.utc)
     cleaned = clean_articles(raw, ingestion_time)
     target = target or run_folder(spark, "articles")
     answers = answers or target + "_answers"

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.text import title_case
 from ledgerloom.operators import load as L
 from ledgerloom.operators import validate as V
-from ledgerloom.session import run_folder
+from ledgerloom.session import path_exists, run_folder
 from ledgerloom.sources.tables import read_table
 
 MEMBER_COLUMNS = ["id", "name", "username", "email", "designation", "date_started", "address"]
@@ -77,29 +77,30 @@ def history_from_snapshots(snaps: DataFrame, time_col: str = "snapshot_at") -> D
 def merge_snapshots(snaps: DataFrame, history_root: str, time_col: str = "snapshot_at") -> DataFrame:
     """Merge each snapshot, in time order, into a stored history table.
 
-    The history is kept in two parts: closed versions, which never change
-    again and are only appended to (``closed``), and the open versions
-    (``open/v<n>``), which each load replaces.  So a load reads and rewrites
-    only the open versions and the snapshot -- its work follows the size of
-    the directory, not of the whole history.  Each open state goes to a new
-    folder, never over the one being read, which also cuts the lineage
-    between loads.  Returns closed plus open versions, without the hash.
+    Each load writes one folder (``load=<microseconds>``) with the versions
+    that it closed and those then open.  It reads only the open versions of
+    the load before it, so its work follows the size of the directory, not of
+    the whole history.  A load whose folder is complete is skipped and one that
+    broke off is written again, so a repeated run changes nothing.  Returns the
+    closed versions of all loads plus the open ones of the last.
     """
     spark = snaps.sparkSession
     data_cols = [c for c in snaps.columns if c != time_col]
     load_times = [r[0] for r in snaps.select(time_col).distinct().orderBy(time_col).collect()]
-    closed_path = os.path.join(history_root, "closed")
-    open_state = None
-    for i, ts in enumerate(load_times):
+    open_state, paths = None, []
+    for ts in load_times:
+        paths.append(os.path.join(history_root, f"load={int(ts.timestamp() * 1_000_000)}"))
+        if path_exists(spark, os.path.join(paths[-1], "_SUCCESS")):
+            open_state = spark.read.parquet(paths[-1]).where(F.col("valid_to").isNull())
+            continue
         snap = snaps.where(F.col(time_col) == F.lit(ts)).select(*data_cols)
         merged = L.write_table(L.scd2_merge(open_state, snap, F.lit(ts).cast("timestamp")),
-                               os.path.join(history_root, "open", f"v{i:05d}"))
-        merged.where(F.col("valid_to").isNotNull()).write.mode("append").parquet(closed_path)
+                               paths[-1])
         open_state = merged.where(F.col("valid_to").isNull())
     if open_state is None:
         return spark.createDataFrame([], snaps.drop(time_col).schema).withColumn(
             "valid_from", F.lit(None).cast("timestamp")).withColumn("valid_to", F.lit(None).cast("timestamp"))
-    closed = spark.read.schema(open_state.schema).parquet(closed_path)
+    closed = spark.read.schema(open_state.schema).parquet(*paths).where(F.col("valid_to").isNotNull())
     return closed.unionByName(open_state).drop("row_hash")
 
 

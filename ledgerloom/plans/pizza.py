@@ -59,8 +59,12 @@ def pizza_sales(spark: SparkSession, folder: str) -> DataFrame:
     return clean_lines(read_table(spark, folder, "pizza_order_lines"))
 
 
-SUMMARY_PROMPT = ("Analyze this sales data and provide: 1. Key insights 2. Data quality notes "
-                  "3. Suggested KPIs 4. Potential anomalies.")
+SUMMARY_PROMPT = (
+    "Below are the count, mean, spread and quartiles of quantity, unit price and revenue in a table of pizza order lines, "
+    "and its first lines. Missing quantities and prices were filled in before these figures were taken. "
+    "In a short paragraph for the shop's manager, say how much a typical line brings in, how far prices and quantities "
+    "vary, and which of these figures the filled-in values could have moved."
+)
 
 
 def table_summary_prompt(cleaned: DataFrame, sample_order: str = "order_details_id", sample_rows: int = 5) -> str:
@@ -88,7 +92,8 @@ def pizza_sales_etl(spark: SparkSession, folder: str, target: str | None = None,
     stored = L.load_replace(cleaned.sortWithinPartitions("order_date"), target + "/pizza_sales")
     if summarizer is not None:
         prompt = table_summary_prompt(stored)
-        log.info("model summary of the pizza table: %s", summarizer()([prompt])[0])
+        answer = spark.createDataFrame([(prompt, str(summarizer()([prompt])[0]))], "prompt string, summary string")
+        L.load_replace(answer, target + "/pizza_sales_summary")
     L.load_append(stored, target + "/pizza_sales_history")
     return stored
 

@@ -19,7 +19,7 @@ from ledgerloom.functions.dates import time_part
 from ledgerloom.operators import load as L
 from ledgerloom.operators.clean import int_mean
 from ledgerloom.operators import validate as V
-from ledgerloom.operators.relational import top_per_group_with_ties
+from ledgerloom.operators.relational import exact_mean, top_per_group_with_ties
 from ledgerloom.session import run_folder
 from ledgerloom.sources.tables import read_table
 
@@ -164,8 +164,8 @@ def best_month_per_year(spark: SparkSession, folder: str) -> DataFrame:
     """The month(s) with the highest mean sale in each year; ties all kept."""
     s = retail_sales(spark, folder)
     monthly = (s.groupBy(F.year("sale_date").alias("year"), F.month("sale_date").alias("month"))
-               .agg(F.avg("total_sale").alias("avg_sale")))
-    return top_per_group_with_ties(monthly, ["year"], "avg_sale")
+               .agg(exact_mean("total_sale").alias("avg_sale")))
+    return top_per_group_with_ties(monthly, ["year"], "avg_sale").withColumn("avg_sale", F.col("avg_sale").cast("double"))
 
 
 def top_customers(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:

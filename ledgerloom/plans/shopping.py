@@ -113,7 +113,7 @@ def top_discount_rate(spark: SparkSession, folder: str, k: int = 5) -> DataFrame
     """The k items with the highest share (integer percent) of discounted purchases."""
     per = (shopping(spark, folder).groupBy("item_purchased")
            .agg((F.count_if(flag_is("discount_applied", "Yes")) * 100).alias("_disc"), F.count(F.lit(1)).alias("_n")))
-    rate = F.try_divide(F.col("_disc").cast("decimal(38,0)"), F.col("_n")).cast("long")
+    rate = C.int_quotient(F.col("_disc"), F.col("_n"))
     return (per.select("item_purchased", rate.alias("discount_rate"))
             .orderBy(F.desc("discount_rate"), F.asc("item_purchased")).limit(k))
 

@@ -20,7 +20,7 @@ from ledgerloom.functions.dates import dmy2_date, time_part, weekday_name
 from ledgerloom.functions.text import parse_amount
 from ledgerloom.operators import clean as C
 from ledgerloom.operators import load as L
-from ledgerloom.operators.relational import top_per_group_with_ties
+from ledgerloom.operators.relational import exact_mean, top_per_group_with_ties
 from ledgerloom.plans.retail_sales import shift_of_hour
 from ledgerloom.session import run_folder
 from ledgerloom.sources.tables import read_table
@@ -78,8 +78,8 @@ def payment_method_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def best_category_per_branch(spark: SparkSession, folder: str) -> DataFrame:
     """The category (or tied categories) with the highest mean rating in each branch."""
-    per = store_sales(spark, folder).groupBy("branch", "category").agg(F.avg("rating").alias("avg_rating"))
-    return top_per_group_with_ties(per, ["branch"], "avg_rating")
+    per = store_sales(spark, folder).groupBy("branch", "category").agg(exact_mean("rating").alias("avg_rating"))
+    return top_per_group_with_ties(per, ["branch"], "avg_rating").withColumn("avg_rating", F.col("avg_rating").cast("double"))
 
 
 def busiest_day_per_branch(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,7 +179,7 @@ SELECT payment_method, count(*) AS no_payments, sum(quantity) AS no_qty_sold FRO
 BEST_CATEGORY_PER_BRANCH_SQL = STORE_SALES_SQL + """
 SELECT branch, category, avg_rating FROM (
   SELECT branch, category, avg_rating, rank() OVER (PARTITION BY branch ORDER BY avg_rating DESC) AS rk
-  FROM (SELECT branch, category, avg(rating) AS avg_rating FROM store GROUP BY 1, 2)
+  FROM (SELECT branch, category, avg(rating::DECIMAL(20, 6)) AS avg_rating FROM store GROUP BY 1, 2)
 ) WHERE rk = 1
 """
 

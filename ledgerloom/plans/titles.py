@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import month_name_date
+from ledgerloom.operators.clean import int_mean
 from ledgerloom.operators import load as L
 from ledgerloom.operators import profile as P
 from ledgerloom.operators.relational import top_n_per_group
@@ -147,7 +148,7 @@ def mean_duration_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     m = movies(spark, folder).select("show_id", minutes.alias("minutes"))
     g = _bridge(spark, folder, "genre", "genre")
     per = m.join(g, "show_id").groupBy("genre").agg(
-        F.try_divide(F.sum("minutes").cast("decimal(38,0)"), F.count("minutes")).cast("long").alias("avg_duration"))
+        int_mean("minutes").alias("avg_duration"))
     return per
 
 

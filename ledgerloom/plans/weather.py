@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from ledgerloom.functions.dates import epoch_to_local
 from ledgerloom.session import run_folder
+from ledgerloom.sources.files import EXACT_READ, EXACT_WRITE
 from ledgerloom.sources.tables import table_path
 
 # The nested schema of a raw weather record.
@@ -95,8 +96,8 @@ def weather_snapshot_load(spark: SparkSession, folder: str, target: str | None =
     run_ts = run_ts or datetime.now(timezone.utc)
     target = target or run_folder(spark, "weather")
     path = f"{target}/{run_label(run_ts)}"
-    flatten_weather(read_weather(spark, folder)).write.mode("overwrite").option("header", True).csv(path)
-    return spark.read.schema(FLAT_SCHEMA).option("header", True).csv(path)
+    flatten_weather(read_weather(spark, folder)).write.mode("overwrite").options(**EXACT_WRITE).csv(path)
+    return spark.read.schema(FLAT_SCHEMA).options(**EXACT_READ).csv(path)
 
 
 # ---------------------------------------------------------------- expected results, as DuckDB SQL

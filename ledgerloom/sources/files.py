@@ -15,9 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: CSV options under which every text comes back as it was: spaces, quotes, line breaks and empty texts.
+EXACT_WRITE = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "emptyValue": '""'}
+#: The same for reading; only an unquoted empty field is NULL.
+EXACT_READ = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+              "multiLine": True, "nullValue": "\u0000", "emptyValue": ""}
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """Header CSV with quoted fields; CR, LF and CRLF line ends all work."""
-    reader = spark.read.option("header", True).option("multiLine", False)
+    """Header CSV with quoted fields, which may hold line breaks; CR, LF and CRLF line ends all work."""
+    reader = spark.read.options(**EXACT_READ)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 
@@ -47,7 +54,7 @@ def read_json_records(spark: SparkSession, path: str, schema: T.StructType | str
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Header CSV, no index column."""
-    df.write.mode(mode).option("header", True).csv(path)
+    df.write.mode(mode).options(**EXACT_WRITE).csv(path)
 
 
 def write_snapshot(df: DataFrame, prefix: str, run_ts: datetime) -> str:

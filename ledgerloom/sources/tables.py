@@ -20,8 +20,3 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The raw table ``name`` stored in ``folder``."""
     return spark.read.parquet(table_path(folder, name))
-
-
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    """Several raw tables of one folder."""
-    return [read_table(spark, folder, n) for n in names]

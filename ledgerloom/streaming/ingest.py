@@ -55,44 +55,46 @@ def stream_ingest(stream: DataFrame, transform: Callable[[DataFrame], DataFrame]
     query.awaitTermination()
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
+def _states(spark: SparkSession, root: str) -> list[str]:
+    """Folders of the committed states of a merged table, oldest first."""
     if not path_exists(spark, root):
         return []
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(root)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for st in fs.listStatus(hpath):
-        name = st.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+    names = [st.getPath().getName() for st in fs.listStatus(hpath)]
+    return sorted(n for n in names if n.startswith("state=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/{n}/_SUCCESS")))
 
 
 def current_state(spark: SparkSession, root: str) -> DataFrame | None:
     """The latest committed state of a table merged by ``stream_merge`` (None before the first batch)."""
-    versions = _versions(spark, root)
-    if not versions:
-        return None
-    return spark.read.parquet(os.path.join(root, f"batch={versions[-1]}"))
+    states = _states(spark, root)
+    return spark.read.parquet(os.path.join(root, states[-1])) if states else None
 
 
 def stream_merge(stream: DataFrame, target_root: str, keys: Sequence[str], order_col: str, checkpoint: str) -> None:
     """Upsert each micro-batch into a keyed table: per key the row with the
     largest ``order_col`` wins (over the batch and the current state) and
-    replaces the whole row."""
+    replaces the whole row.
+
+    States are numbered on their own and named after the query and batch that
+    made them.  A replayed batch finds its state and does nothing; a query with
+    a new checkpoint goes on from the table as it is.
+    """
     spark = stream.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        earlier = [v for v in _versions(spark, target_root) if v < batch_id]
-        state = (spark.read.parquet(os.path.join(target_root, f"batch={earlier[-1]}")) if earlier else None)
+        states = _states(spark, target_root)
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        maker = f"{query_id}-{batch_id}"
+        if any(s.endswith(maker) for s in states):
+            return
         incoming = L.latest_per_key(batch, list(keys), order_col)
-        if state is None:
-            nxt = incoming
-        else:
-            combined = state.unionByName(incoming)
-            nxt = L.latest_per_key(combined, list(keys), order_col)
-        nxt.write.mode("overwrite").parquet(os.path.join(target_root, f"batch={batch_id}"))
+        if states:
+            state = spark.read.parquet(os.path.join(target_root, states[-1]))
+            incoming = L.latest_per_key(state.unionByName(incoming), list(keys), order_col)
+        number = int(states[-1].split("=")[1].split("-")[0]) + 1 if states else 0
+        incoming.write.mode("overwrite").parquet(os.path.join(target_root, f"state={number:09d}-{maker}"))
 
     query = (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
