@@ -144,10 +144,18 @@ def links_in_blocks(members: DataFrame, percent: int, *block: str) -> DataFrame:
     return members.select(*block, "class", "shingles").groupBy(*block).applyInArrow(run, "a long, b long")
 
 
+def without_contained(met: DataFrame) -> DataFrame:
+    """The rows of ``met`` (``block``, ``class``) without blocks whose members are all together in a smaller block."""
+    top = met.groupBy("class").agg(F.min("block").alias("top"))
+    tops = met.join(top, "class").groupBy("block").agg(F.min("top").alias("low"), F.max("top").alias("high"))
+    return met.join(tops.where("low < high or low = block").select("block"), "block", "left_semi")
+
+
 def class_links(docs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame | None:
     """Links between the classes of ``rows`` (from ``shingled``) that give the same components as all similar pairs."""
     pieces = rows.select(F.explode("pieces").alias("piece"), "class")
     met = meetings(pieces, "piece", "class").select("class", F.col("low").alias("block")).distinct()
+    met = without_contained(stored(met, "all-meetings"))
     met = met.join(rows.groupBy("class").agg(F.first("n_shingles").alias("n")), "class")
     met = stored(met, "meetings")
     chosen = met.select("class").distinct()
