@@ -21,7 +21,8 @@ from ledgerloom.functions.dates import iso_to_epoch, iso_to_timestamp, utc_date
 from ledgerloom.operators import load as L
 from ledgerloom.operators import nested as N
 from ledgerloom.session import path_exists, run_folder
-from ledgerloom.sources.tables import table_path
+from ledgerloom.sources.catalog import run_sql
+from ledgerloom.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -126,6 +127,25 @@ def feed_events_pipeline(spark: SparkSession, folder: str, target: str | None =
     return L.load_replace(upserted, target + "/events_v2").drop("fetched_at")
 
 
+REPO_ACTIVITY_QUERY = """
+SELECT repo_id, count(*) AS events, count(DISTINCT actor____id) AS actors
+FROM loaded_feed_events
+WHERE type = :event_type AND created_at >= unix_date(:first_day) * 86400D
+  AND created_at < (unix_date(:last_day) + 1) * 86400D
+GROUP BY repo_id
+"""
+
+
+def repo_activity_between(spark: SparkSession, folder: str, event_type: str = "PullRequestEvent",
+                          first_day: date = date(2025, 4, 1), last_day: date = date(2025, 4, 30)) -> DataFrame:
+    """Events and distinct actors per repository for one event type between two UTC days, both included.
+
+    The parameters are bound to the statement as values, never written into its text.
+    """
+    return run_sql(spark, REPO_ACTIVITY_QUERY, {"loaded_feed_events": feed_events_load(spark, folder)},
+                   {"event_type": event_type, "first_day": first_day, "last_day": last_day})
+
+
 # ---------------------------------------------------------------- incremental load
 
 
@@ -284,7 +304,7 @@ def feed_schema_contract(spark: SparkSession, folder: str, settings: dict[str, s
     raised; otherwise the checks are returned.
     """
     settings = settings or {"tables": "evolve", "columns": "evolve", "data_type": "evolve"}
-    batch = read_feed(spark, folder)
+    batch = read_table(spark, folder, "feed_events")  # with the schema that the files have
     _, checks = L.enforce_contract(known_feed_schema(spark, folder), batch, settings)
     return checks
 
@@ -292,7 +312,7 @@ def feed_schema_contract(spark: SparkSession, folder: str, settings: dict[str, s
 def feed_schema_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Fields added, missing or retyped in the feed against the known schema."""
     known = known_feed_schema(spark, folder, T.TimestampType())
-    return L.schema_changes(known, read_feed(spark, folder))
+    return L.schema_changes(known, read_table(spark, folder, "feed_events"))
 
 
 # ---------------------------------------------------------------- expected results, as DuckDB SQL
@@ -328,3 +348,9 @@ SELECT id, type, public, epoch_us(CAST(created_at AS TIMESTAMPTZ)) / 1e6 AS crea
        actor.id AS actor____id, actor.login AS actor____login, repo.id AS repo_id, extra_data, fetched_at
 FROM feed_events
 """
+
+REPO_ACTIVITY_BETWEEN_SQL = f"""
+SELECT repo_id, count(*) AS events, count(DISTINCT actor____id) AS actors FROM ({FEED_EVENTS_LATEST_SQL})
+WHERE type = 'PullRequestEvent' AND created_at >= epoch(DATE '2025-04-01') AND created_at < epoch(DATE '2025-05-01')
+GROUP BY repo_id
+"""

@@ -104,6 +104,29 @@ def merge_snapshots(snaps: DataFrame, history_root: str, time_col: str = "snapsh
     return closed.unionByName(open_state).drop("row_hash")
 
 
+def members_history_rebuild(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The whole member history rebuilt from all snapshots in one pass; it replaces what the table held."""
+    return L.load_replace(history_from_snapshots(snapshots(spark, folder)), target or run_folder(spark, "members_history"))
+
+
+def member_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many members who joined at one snapshot are in the directory at each snapshot from then on.
+
+    Each member is reduced to the set of snapshots that hold them, so nothing
+    larger than one value per snapshot is kept for a member.
+    """
+    snaps = snapshots(spark, folder)
+    times = snaps.agg(F.array_sort(F.collect_set("snapshot_at"))).scalar()
+    seen = snaps.groupBy("id").agg(F.min("snapshot_at").alias("joined_at"), F.collect_set("snapshot_at").alias("_seen"))
+    cohorts = seen.groupBy("joined_at").agg(F.count(F.lit(1)).alias("members")).withColumn("_times", times)
+    grid = cohorts.select("joined_at", "members", F.explode("_times").alias("snapshot_at")).where("snapshot_at >= joined_at")
+    held = seen.select("joined_at", F.explode("_seen").alias("snapshot_at")).groupBy("joined_at", "snapshot_at").agg(
+        F.count(F.lit(1)).alias("present"))
+    present = F.coalesce(F.col("present"), F.lit(0))
+    return grid.join(held, ["joined_at", "snapshot_at"], "left").select(
+        "joined_at", "snapshot_at", "members", present.alias("present"), (present / F.col("members")).alias("share"))
+
+
 def members_scd2_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Versioned member history built by merging every snapshot into the history table."""
     target = target or run_folder(spark, "members_history")
@@ -207,3 +230,13 @@ c AS (
 )
 SELECT "check", CAST(violations AS BIGINT) AS violations, violations = 0 AS passed FROM c
 """
+
+MEMBER_COHORT_RETENTION_SQL = """
+WITH seen AS (SELECT DISTINCT id, snapshot_at FROM member_snapshots),
+joined AS (SELECT id, min(snapshot_at) AS joined_at FROM seen GROUP BY id),
+cohorts AS (SELECT joined_at, count(*) AS members FROM joined GROUP BY 1),
+held AS (SELECT joined_at, snapshot_at, count(*) AS present FROM seen JOIN joined USING (id) GROUP BY 1, 2)
+SELECT c.joined_at, t.snapshot_at, members, coalesce(present, 0) AS present, coalesce(present, 0) / members AS share
+FROM cohorts c JOIN (SELECT DISTINCT snapshot_at FROM seen) t ON t.snapshot_at >= c.joined_at
+LEFT JOIN held h ON h.joined_at = c.joined_at AND h.snapshot_at = t.snapshot_at
+"""

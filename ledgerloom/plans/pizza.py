@@ -59,6 +59,24 @@ def pizza_sales(spark: SparkSession, folder: str) -> DataFrame:
     return clean_lines(read_table(spark, folder, "pizza_order_lines"))
 
 
+def pizzas_ordered_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of pizzas that orders hold together, with how much more often than chance (``lift``).
+
+    An order is reduced to its set of pizzas and equal sets are counted once,
+    so pairs are made per distinct set, never per row.
+    """
+    lines = read_table(spark, folder, "pizza_order_lines").select("order_id", "pizza_name")
+    orders = lines.groupBy("order_id").agg(F.array_sort(F.collect_set("pizza_name")).alias("pizzas"))
+    sets = orders.groupBy("pizzas").agg(F.count(F.lit(1)).alias("n"))
+    held = sets.select("n", F.explode("pizzas").alias("pizza")).groupBy("pizza").agg(F.sum("n").alias("held"))
+    first = sets.select("n", "pizzas", F.posexplode("pizzas").alias("at", "pizza_a"))
+    pairs = first.select("n", "pizza_a", F.explode(F.slice("pizzas", F.col("at") + 2, F.size("pizzas"))).alias("pizza_b"))
+    together = pairs.groupBy("pizza_a", "pizza_b").agg(F.sum("n").alias("orders"))
+    both = (together.join(held.toDF("pizza_a", "held_a"), "pizza_a").join(held.toDF("pizza_b", "held_b"), "pizza_b"))
+    chance = F.col("held_a").cast("double") * F.col("held_b")
+    return both.select("pizza_a", "pizza_b", "orders", (F.col("orders") * sets.agg(F.sum("n")).scalar() / chance).alias("lift"))
+
+
 SUMMARY_PROMPT = (
     "Below are the count, mean, spread and quartiles of quantity, unit price and revenue in a table of pizza order lines, "
     "and its first lines. Missing quantities and prices were filled in before these figures were taken. "
@@ -118,3 +136,12 @@ SELECT *, quantity * unit_price AS revenue,
        dayname(order_date) AS day_name
 FROM f
 """
+
+PIZZAS_ORDERED_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT order_id, pizza_name FROM pizza_order_lines),
+h AS (SELECT pizza_name, count(*) AS n FROM b GROUP BY 1),
+p AS (SELECT x.pizza_name AS pizza_a, y.pizza_name AS pizza_b, count(*) AS orders
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.pizza_name < y.pizza_name GROUP BY 1, 2)
+SELECT pizza_a, pizza_b, orders, orders * (SELECT count(DISTINCT order_id) FROM b) / (ha.n * hb.n) AS lift
+FROM p JOIN h ha ON ha.pizza_name = pizza_a JOIN h hb ON hb.pizza_name = pizza_b
+"""

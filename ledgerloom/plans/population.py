@@ -27,6 +27,11 @@ def population_top_bottom(spark: SparkSession, folder: str, k: int = 5) -> DataF
     return top.unionByName(bottom).select("side", "country", "population_2022")
 
 
+def countries_matching_continent(spark: SparkSession, folder: str, pattern: str = "Oceania") -> DataFrame:
+    """Countries in whose continent the regular expression matches anywhere; case matters and NULL never matches."""
+    return read_table(spark, folder, "country_population").where(F.col("continent").rlike(pattern))
+
+
 def by_year(df: DataFrame) -> DataFrame:
     """``(continent, country, year, population)`` rows from the wide sheet."""
     return df.select("continent", "country_territory", F.explode(F.array(*[
@@ -110,3 +115,5 @@ POPULATION_BOX_STATS_SQL = " UNION ALL ".join(
              FROM country_population)"""
     for c in _BOX_COLUMNS
 )
+
+COUNTRIES_MATCHING_CONTINENT_SQL = "SELECT * FROM country_population WHERE regexp_matches(continent, 'Oceania')"

@@ -56,29 +56,28 @@ def complete_transactions(typed: DataFrame) -> DataFrame:
     return typed.dropna(how="any")
 
 
-def staged_transactions(spark: SparkSession, folder: str, raw_filter=None) -> DataFrame:
-    """The staging table as text, one row per transaction id.
-
-    Rows sharing a transaction id are exact copies, so ``distinct`` over the
-    raw text (a hash aggregate, combined map-side) keeps one per id.  Doing it
-    before typing means the parsing runs after the shuffle, spread over all
-    shuffle partitions, and only once per transaction.
-    """
-    raw = read_table(spark, folder, "pos_transactions")
-    if raw_filter is not None:
-        raw = raw.where(raw_filter)
-    return stage_as_text(raw).distinct()
+def staged_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The staging table as text, one row per transaction id (rows that share an id are exact copies)."""
+    return stage_as_text(read_table(spark, folder, "pos_transactions")).distinct()
 
 
-def retail_sales(spark: SparkSession, folder: str, raw_filter=None) -> DataFrame:
+def retail_sales(spark: SparkSession, folder: str, raw_filter=None, columns: list[str] | None = None) -> DataFrame:
     """The typed retail sales table as a lazy plan over the staging table.
 
+    Incomplete rows go first.  Rows that share a transaction id are exact
+    copies, so the id and the wanted ``columns`` (all by default) are enough to
+    keep one of each, and only these are shuffled.
+
     ``raw_filter`` is an optional condition on the raw text columns that every
     wanted row satisfies (such as "contains the category name"); it reaches
     the Parquet scan as a pushed filter, so rows are dropped before they are
     shuffled and parsed.  The exact condition is applied after typing.
     """
-    return complete_transactions(type_transactions(staged_transactions(spark, folder, raw_filter)))
+    raw = read_table(spark, folder, "pos_transactions")
+    if raw_filter is not None:
+        raw = raw.where(raw_filter)
+    complete = complete_transactions(type_transactions(stage_as_text(raw)))
+    return (complete.select("transactions_id", *columns) if columns else complete).distinct()
 
 
 def retail_sales_stage_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -94,16 +93,16 @@ def transactions_split_valid(spark: SparkSession, folder: str, accepted_path: st
                              rejected_path: str | None = None) -> DataFrame:
     """Split staged transactions into accepted (typed) and rejected rows with reasons.
 
-    Writes both tables when paths are given and returns one row per input row:
+    Writes the accepted rows to one table and the rejected ones to another (in
+    a new folder unless paths are given), and returns one row per input row:
     ``transactions_id`` (trimmed text), ``accepted`` and ``reasons``.
     """
+    accepted_path = accepted_path or run_folder(spark, "transactions_accepted")
+    rejected_path = rejected_path or run_folder(spark, "transactions_rejected")
     staged = stage_as_text(read_table(spark, folder, "pos_transactions"))
     checked = V.split_valid(staged, SALES_KINDS, positive=["transactions_id"], keep=["transactions_id"])
-    if accepted_path:
-        checked.where("accepted").select(*[F.col(f"typed_{c}").alias(c) for c in SALES_KINDS]).write.mode(
-            "overwrite").parquet(accepted_path)
-    if rejected_path:
-        checked.where(~F.col("accepted")).select("transactions_id", "reasons").write.mode("overwrite").parquet(rejected_path)
+    L.load_replace(checked.where("accepted").select(*[F.col(f"typed_{c}").alias(c) for c in SALES_KINDS]), accepted_path)
+    L.load_replace(checked.where(~F.col("accepted")).select("transactions_id", "reasons"), rejected_path)
     return checked.select("transactions_id", "accepted", "reasons")
 
 
@@ -112,7 +111,7 @@ def transactions_split_valid(spark: SparkSession, folder: str, accepted_path: st
 
 def retail_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Row count, distinct customers and distinct categories."""
-    s = retail_sales(spark, folder)
+    s = retail_sales(spark, folder, columns=["customer_id", "category"])
     return s.agg(F.count(F.lit(1)).alias("total_sales"),
                  F.count_distinct("customer_id").alias("total_customers"),
                  F.count_distinct("category").alias("total_categories"))
@@ -140,13 +139,13 @@ def bulk_sales_in_month(spark: SparkSession, folder: str, category: str = "Cloth
 
 def sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Net sales and order count per category."""
-    return (retail_sales(spark, folder).groupBy("category")
+    return (retail_sales(spark, folder, columns=["category", "total_sale"]).groupBy("category")
             .agg(F.sum("total_sale").alias("net_sale"), F.count(F.lit(1)).alias("total_orders")))
 
 
 def mean_age_for_category(spark: SparkSession, folder: str, category: str = "Beauty") -> DataFrame:
     """Mean age over one category's transactions, truncated like an integer average."""
-    s = retail_sales(spark, folder, F.col("category").contains(category)).where(F.col("category") == category)
+    s = retail_sales(spark, folder, F.col("category").contains(category), ["category", "age"]).where(F.col("category") == category)
     return s.agg(int_mean("age").alias("avg_age"))
 
 
@@ -157,12 +156,13 @@ def high_value_sales(spark: SparkSession, folder: str, threshold: float = 1000)
 
 def transactions_by_category_gender(spark: SparkSession, folder: str) -> DataFrame:
     """Transaction count per category and gender."""
-    return retail_sales(spark, folder).groupBy("category", "gender").agg(F.count(F.lit(1)).alias("total_trans"))
+    s = retail_sales(spark, folder, columns=["category", "gender"])
+    return s.groupBy("category", "gender").agg(F.count(F.lit(1)).alias("total_trans"))
 
 
 def best_month_per_year(spark: SparkSession, folder: str) -> DataFrame:
     """The month(s) with the highest mean sale in each year; ties all kept."""
-    s = retail_sales(spark, folder)
+    s = retail_sales(spark, folder, columns=["sale_date", "total_sale"])
     monthly = (s.groupBy(F.year("sale_date").alias("year"), F.month("sale_date").alias("month"))
                .agg(exact_mean("total_sale").alias("avg_sale")))
     return top_per_group_with_ties(monthly, ["year"], "avg_sale").withColumn("avg_sale", F.col("avg_sale").cast("double"))
@@ -170,13 +170,15 @@ def best_month_per_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_customers(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """The k customers with the highest total sales; ties by customer id."""
-    per = retail_sales(spark, folder).groupBy("customer_id").agg(F.sum("total_sale").alias("total_sales"))
+    s = retail_sales(spark, folder, columns=["customer_id", "total_sale"])
+    per = s.groupBy("customer_id").agg(F.sum("total_sale").alias("total_sales"))
     return per.orderBy(F.desc("total_sales"), F.asc("customer_id")).limit(k)
 
 
 def unique_customers_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct customers per category."""
-    return retail_sales(spark, folder).groupBy("category").agg(F.count_distinct("customer_id").alias("cnt_unique_cs"))
+    s = retail_sales(spark, folder, columns=["category", "customer_id"])
+    return s.groupBy("category").agg(F.count_distinct("customer_id").alias("cnt_unique_cs"))
 
 
 def shift_of_hour(hour, noon_is_morning: bool):
@@ -189,7 +191,7 @@ def shift_of_hour(hour, noon_is_morning: bool):
 
 def orders_by_shift(spark: SparkSession, folder: str) -> DataFrame:
     """Orders per shift of the day, hour 12 counting as morning."""
-    s = retail_sales(spark, folder)
+    s = retail_sales(spark, folder, columns=["sale_time"])
     return (s.groupBy(shift_of_hour(time_part("sale_time", "hour"), noon_is_morning=True).alias("shift"))
             .agg(F.count(F.lit(1)).alias("total_orders")))
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import dmy2_date, time_part, weekday_name
@@ -31,17 +31,20 @@ STORE_COLUMNS = ["invoice_id", "branch", "city", "category", "unit_price", "quan
                  "payment_method", "rating", "profit_margin", "total"]
 
 
-def clean_receipts(raw: DataFrame) -> DataFrame:
-    """Dedupe exact rows, drop incomplete ones, parse the price, add the total, lower-case names."""
-    cleaned = (raw.dropDuplicates()
-               .transform(C.drop_incomplete)
+def clean_receipts(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Drop incomplete rows, parse the price, add the total, lower-case names and keep repeated receipts once.
+
+    Rows that share an invoice id are exact copies, so the id and the wanted
+    ``columns`` (all by default) are enough to find them, and only these are shuffled.
+    """
+    cleaned = (raw.transform(C.drop_incomplete)
                .withColumn("unit_price", parse_amount("unit_price", "$", "double"))
                .withColumn("total", F.col("unit_price") * F.col("quantity"))
                .transform(C.normalize_names))
-    return cleaned.select(*STORE_COLUMNS)
+    return cleaned.select(*(["invoice_id", *columns] if columns else STORE_COLUMNS)).distinct()
 
 
-def store_sales(spark: SparkSession, folder: str, raw_filter=None) -> DataFrame:
+def store_sales(spark: SparkSession, folder: str, raw_filter=None, columns: list[str] | None = None) -> DataFrame:
     """The cleaned store sales table as a lazy plan.
 
     ``raw_filter`` is an optional condition on the raw columns that every
@@ -51,7 +54,7 @@ def store_sales(spark: SparkSession, folder: str, raw_filter=None) -> DataFrame:
     raw = read_table(spark, folder, "store_receipts")
     if raw_filter is not None:
         raw = raw.where(raw_filter)
-    return clean_receipts(raw)
+    return clean_receipts(raw, columns)
 
 
 def store_sales_clean_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -72,13 +75,14 @@ def store_sales_clean_load(spark: SparkSession, folder: str, target: str | None
 
 def payment_method_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Payments and units sold per payment method."""
-    return (store_sales(spark, folder).groupBy("payment_method")
+    return (store_sales(spark, folder, columns=["payment_method", "quantity"]).groupBy("payment_method")
             .agg(F.count(F.lit(1)).alias("no_payments"), F.sum("quantity").alias("no_qty_sold")))
 
 
 def best_category_per_branch(spark: SparkSession, folder: str) -> DataFrame:
     """The category (or tied categories) with the highest mean rating in each branch."""
-    per = store_sales(spark, folder).groupBy("branch", "category").agg(exact_mean("rating").alias("avg_rating"))
+    s = store_sales(spark, folder, columns=["branch", "category", "rating"])
+    per = s.groupBy("branch", "category").agg(exact_mean("rating").alias("avg_rating"))
     return top_per_group_with_ties(per, ["branch"], "avg_rating").withColumn("avg_rating", F.col("avg_rating").cast("double"))
 
 
@@ -87,39 +91,41 @@ def busiest_day_per_branch(spark: SparkSession, folder: str) -> DataFrame:
 
     An invalid date gives a NULL day, which forms its own group.
     """
-    s = store_sales(spark, folder).withColumn("day_name", weekday_name(dmy2_date("date")))
+    s = store_sales(spark, folder, columns=["branch", "date"]).withColumn("day_name", weekday_name(dmy2_date("date")))
     per = s.groupBy("branch", "day_name").agg(F.count(F.lit(1)).alias("no_transactions"))
     return top_per_group_with_ties(per, ["branch"], "no_transactions")
 
 
 def quantity_by_payment(spark: SparkSession, folder: str) -> DataFrame:
     """Count of non-NULL quantities per payment method (a count, not a sum)."""
-    return store_sales(spark, folder).groupBy("payment_method").agg(F.count("quantity").alias("no_qty_sold"))
+    s = store_sales(spark, folder, columns=["payment_method", "quantity"])
+    return s.groupBy("payment_method").agg(F.count("quantity").alias("no_qty_sold"))
 
 
 def rating_by_city_category(spark: SparkSession, folder: str) -> DataFrame:
     """Minimum, maximum and mean rating per city and category."""
-    return (store_sales(spark, folder).groupBy("city", "category")
+    return (store_sales(spark, folder, columns=["city", "category", "rating"]).groupBy("city", "category")
             .agg(F.min("rating").alias("min_rating"), F.max("rating").alias("max_rating"),
                  F.avg("rating").alias("avg_rating")))
 
 
 def profit_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and profit (total times margin) per category."""
-    return (store_sales(spark, folder).groupBy("category")
+    return (store_sales(spark, folder, columns=["category", "total", "profit_margin"]).groupBy("category")
             .agg(F.sum("total").alias("total_revenue"),
                  F.sum(F.col("total") * F.col("profit_margin")).alias("profit")))
 
 
 def preferred_payment_per_branch(spark: SparkSession, folder: str) -> DataFrame:
     """The most common payment method(s) in each branch; ties kept."""
-    per = store_sales(spark, folder).groupBy("branch", "payment_method").agg(F.count(F.lit(1)).alias("total_trans"))
+    s = store_sales(spark, folder, columns=["branch", "payment_method"])
+    per = s.groupBy("branch", "payment_method").agg(F.count(F.lit(1)).alias("total_trans"))
     return top_per_group_with_ties(per, ["branch"], "total_trans")
 
 
 def invoices_by_branch_shift(spark: SparkSession, folder: str) -> DataFrame:
     """Invoices per branch and shift, hour 12 counting as afternoon."""
-    s = store_sales(spark, folder)
+    s = store_sales(spark, folder, columns=["branch", "time"])
     shift = shift_of_hour(time_part("time", "hour"), noon_is_morning=False)
     return s.groupBy("branch", shift.alias("shift")).agg(F.count(F.lit(1)).alias("num_invoices"))
 
@@ -133,7 +139,7 @@ def largest_revenue_declines(spark: SparkSession, folder: str, y0: int = 2022, y
     """
     # A dd/MM/yy date of year y0 or y1 ends with its two-digit year: a pushable text test.
     in_years = F.col("date").endswith(f"/{y0 % 100:02d}") | F.col("date").endswith(f"/{y1 % 100:02d}")
-    s = store_sales(spark, folder, in_years).withColumn("year", F.year(dmy2_date("date")))
+    s = store_sales(spark, folder, in_years, ["branch", "date", "total"]).withColumn("year", F.year(dmy2_date("date")))
     per = (s.where(F.col("year").isin(y0, y1)).groupBy("branch")
            .agg(F.sum(F.when(F.col("year") == y0, F.col("total"))).alias("last_year_revenue"),
                 F.sum(F.when(F.col("year") == y1, F.col("total"))).alias("current_year_revenue")))
@@ -144,6 +150,22 @@ def largest_revenue_declines(spark: SparkSession, folder: str, y0: int = 2022, y
             .orderBy(F.desc("revenue_decrease_ratio"), F.asc("branch")).limit(k))
 
 
+def branch_revenue_anomalies(spark: SparkSession, folder: str, deviations: float = 3.0) -> DataFrame:
+    """Days on which a branch sold more than ``deviations`` standard deviations above or below its daily mean.
+
+    Sums are taken in decimals, so a branch with the same revenue every day has
+    a deviation of exactly zero and no row.  The window holds one row per day.
+    """
+    s = store_sales(spark, folder, columns=["branch", "date", "total"]).withColumn("day", dmy2_date("date"))
+    revenue = F.sum(F.col("total").cast("decimal(20,6)")).cast("double")
+    daily = s.where(F.col("day").isNotNull()).groupBy("branch", "day").agg(revenue.alias("revenue"))
+    all_days = Window.partitionBy("branch")
+    compared = daily.withColumns({"usual_revenue": F.avg("revenue").over(all_days), "_s": F.stddev_samp("revenue").over(all_days)})
+    return (compared.where(F.col("_s") > 0)
+            .withColumn("deviations", (F.col("revenue") - F.col("usual_revenue")) / F.col("_s")).drop("_s")
+            .where(F.abs("deviations") > deviations))
+
+
 # ---------------------------------------------------------------- expected results, as DuckDB SQL
 
 # The cleaned store sales table over store_receipts.
@@ -231,3 +253,12 @@ WHERE last_year_revenue IS NOT NULL AND current_year_revenue IS NOT NULL
   AND current_year_revenue < last_year_revenue
 ORDER BY revenue_decrease_ratio DESC, branch LIMIT 5
 """
+
+BRANCH_REVENUE_ANOMALIES_SQL = STORE_SALES_SQL + """
+SELECT branch, day, revenue, usual_revenue, (revenue - usual_revenue) / s AS deviations
+FROM (SELECT *, avg(revenue) OVER (PARTITION BY branch) AS usual_revenue,
+             stddev_samp(revenue) OVER (PARTITION BY branch) AS s
+      FROM (SELECT branch, d AS day, CAST(sum(CAST(total AS DECIMAL(20, 6))) AS DOUBLE) AS revenue
+            FROM dated WHERE d IS NOT NULL GROUP BY 1, 2))
+WHERE s > 0 AND abs(revenue - usual_revenue) / s > 3
+"""
