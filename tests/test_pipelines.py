@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import enrich as E
 from ledgerloom.operators import nested as N
+from ledgerloom.operators.load import ContractViolation
 from ledgerloom.plans import articles, documents, feed, members, retail_sales
 from ledgerloom.sources import database, web, workbooks
 from ledgerloom.streaming import ingest
@@ -272,6 +273,19 @@ def test_workbook_folder_round_trip(spark, scratch):
     assert sorted((r.k, r.name) for r in got.collect()) == [(1, "a"), (2, None), (3, "c")]
 
 
+def test_schema_checks_see_what_the_files_hold(spark, odd, scratch):
+    changed = spark.read.parquet(odd + "/feed_events.parquet").withColumn("score", F.lit(1)).withColumn("public", F.lit("yes"))
+    changed.write.parquet(scratch + "/feed_events.parquet")
+    found = {(r.field, r.change) for r in feed.feed_schema_changes(spark, scratch).collect()}
+    assert {("score", "added"), ("public", "retyped")} <= found
+    with pytest.raises(ContractViolation):
+        feed.feed_schema_contract(spark, scratch, {"columns": "freeze"})
+
+
+def test_repo_activity_compares_parameters_as_values(spark, odd):
+    assert feed.repo_activity_between(spark, odd, "x' OR '1' = '1").count() == 0
+
+
 def test_split_valid_writes_both_tables(spark, odd, scratch):
     out = retail_sales.transactions_split_valid(spark, odd, scratch + "/ok", scratch + "/bad")
     total = pd.read_parquet(os.path.join(odd, "pos_transactions.parquet")).shape[0]
