@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.llm import exact_copies, mixing, near_copies, packing, toxicity
-from ledgerloom.llm.tables import stored
+from ledgerloom.llm.tables import in_written_order, stored
 from ledgerloom.sources.tables import read_table
 
 
@@ -37,8 +37,8 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Training sequences as pieces of documents with their token ids."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Training sequences as pieces of documents with their token ids, numbered in the order of training."""
+    return packing.pack_documents(in_written_order(docs), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 STAGES = [

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.session import run_folder
 
@@ -21,6 +22,15 @@ def stored(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_written_order(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, read from Parquet files that Spark wrote, sorted as they were written.
+
+    Spark reads large files first and small ones together, whatever their names.
+    """
+    file = F.col("_metadata.file_name")
+    return df.orderBy(F.regexp_extract(file, r"^part-(\d+)", 1).try_cast("long"), file, F.col("_metadata.row_index"))
+
+
 def unused_name(df: DataFrame, base: str) -> str:
     """A column name that no column of ``df`` has, whatever its letter case."""
     taken = {c.lower() for c in df.columns}

@@ -6,8 +6,10 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ledgerloom.llm import packing
 from ledgerloom.llm.token_ids import load_encoding, token_ids
 from tests.llm.rows import SCHEMA, documents, odd_documents
@@ -64,6 +66,18 @@ def test_odd_rows(spark, vocabulary):
     assert packing.pack_documents(spark.createDataFrame([], SCHEMA), vocabulary).count() == 0
 
 
+def test_sequences_follow_the_written_order(spark, scratch):
+    """Files of unequal size, the smallest first; every document fills one sequence."""
+    text = F.concat(F.repeat(F.lit(" a"), packing.WINDOW - 2), F.lit(" b"))
+    for number, (first, end) in enumerate([(0, 2), (2, 12), (12, 15), (15, 75), (75, 76)]):
+        spark.range(first, end, 1, 1).select(F.col("id").alias("doc_id"), text.alias("text")).write.parquet(f"{scratch}/{number}")
+        (part,) = (name for name in os.listdir(f"{scratch}/{number}") if name.startswith("part-"))
+        os.makedirs(f"{scratch}/all", exist_ok=True)
+        os.link(f"{scratch}/{number}/{part}", f"{scratch}/all/part-{number:05d}-{part[11:]}")
+    rows = corpus_pipeline.packed(spark, spark.read.parquet(f"{scratch}/all"), scratch).collect()
+    assert [r.doc_id for r in sorted(rows, key=lambda r: r.sequence_id)] == list(range(76))
+
+
 def test_level_choice_is_the_one_with_the_smallest_sum_of_squares():
     draw = random.Random(2)
     packer = packing.Packer(window=16)
