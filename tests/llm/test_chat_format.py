@@ -30,6 +30,18 @@ def test_parts_of_a_long_dialogue_join_to_the_whole(spark, monkeypatch):
     assert whole[64] == whole[5000]
 
 
+def test_crowded_turn_numbers_are_rendered_in_pieces(spark):
+    # made up: one dialogue without an id, where 3000 turns have one number, 3000 have none and 1500 share 100 numbers
+    number = F.when(F.col("id") < 3000, 0).when(F.col("id") < 4500, F.col("id") % 100 + 1)
+    turns = spark.range(7500).select(F.lit(None).cast("long").alias("conv_id"), number.alias("turn"), F.lit("x").alias("role"), F.format_string("%d;", "id").alias("text"))
+    rows = sorted(rotate_viewpoints(turns.union(turns)).collect(), key=lambda r: (r.part < 0, r.part, r.piece))
+    assert max(r.turns for r in rows) <= 2 * chat_format.PART_TURNS and len({(r.part, r.piece) for r in rows}) == len(rows)
+    said = [int(text.split(";")[0]) for r in rows for text in r.text.split("assistant\n")[1:]]
+    assert sorted(said) == list(range(7500))
+    numbers = [0 if i < 3000 else i % 100 + 1 if i < 4500 else 101 for i in said]
+    assert numbers == sorted(numbers)
+
+
 def test_odd_rows(spark):
     # made up: nulls in every column, a repeated row, two turns with one number, a dialogue of system turns only
     turns = [(1, 0, None, "a"), (1, 1, "user", None), (1, 1, "user", None), (1, None, "user", "late"), (None, 0, "user", "b"), (2, 0, "system", "c"), (3, 0, "b", "2"), (3, 0, "a", "1")]
