@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.bloom import meetings, split_by_filter
 from ledgerloom.llm.components import connected_components
 from ledgerloom.llm.signature_tree import SignatureTree
-from ledgerloom.llm.tables import small_batches, stored
+from ledgerloom.llm.tables import small_batches, stored, with_key
 from ledgerloom.llm.textscan import mix, scan, signed, slices, span_hashes, window_starts, word_hashes
 from ledgerloom.sources.tables import read_table
 
@@ -101,7 +101,7 @@ def piece_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 
 def shingled(df: DataFrame, size: int, percent: int) -> DataFrame:
-    """For each row of ``id`` and ``text``: the number of shingles, a key of the set, and its piece keys."""
+    """For each row of ``id``, ``text`` and ``key``: the number of shingles, a key of the set, and its piece keys."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
         for part in slices(batches, "text"):
@@ -114,11 +114,11 @@ def shingled(df: DataFrame, size: int, percent: int) -> DataFrame:
             if len(done) > REMEMBERED:
                 done.clear()
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(classes, pa.int64()), pa.array(pieces, pa.list_(pa.int64()))],
-                ["id", "n_shingles", "class", "pieces"],
+                [part.column(0), part.column(2), pa.array([len(s) for s in sets], pa.int64()), pa.array(classes, pa.int64()), pa.array(pieces, pa.list_(pa.int64()))],
+                ["id", "key", "n_shingles", "class", "pieces"],
             )
 
-    return small_batches(df).mapInArrow(run, df.select("id", F.lit(0).cast("long").alias("n_shingles"), F.lit(None).cast("long").alias("class"), F.array(F.lit(0).cast("long")).alias("pieces")).schema)
+    return small_batches(df).mapInArrow(run, df.select("id", "key", F.lit(0).cast("long").alias("n_shingles"), F.lit(None).cast("long").alias("class"), F.array(F.lit(0).cast("long")).alias("pieces")).schema)
 
 
 def class_sets(df: DataFrame, size: int) -> DataFrame:
@@ -159,9 +159,9 @@ def class_links(docs: DataFrame, rows: DataFrame, size: int, percent: int) -> Da
     met = met.join(rows.groupBy("class").agg(F.first("n_shingles").alias("n")), "class")
     met = stored(met, "meetings")
     chosen = met.select("class").distinct()
-    first = split_by_filter(rows.select("id", "class"), "class", chosen, "class")[0].join(chosen, "class").groupBy("class").agg(F.min("id").alias("id"))
+    first = split_by_filter(rows.select("key", "class"), "class", chosen, "class")[0].join(chosen, "class").groupBy("class").agg(F.min("key").alias("key"))
     first = stored(first, "class-texts")
-    texts = split_by_filter(docs, "id", first, "id")[0].join(first, "id").dropDuplicates(["class"])
+    texts = split_by_filter(docs.select("key", "text"), "key", first, "key")[0].join(first, "key").dropDuplicates(["class"])
     sets = stored(class_sets(texts, size), "class-sets")
 
     parts = met.groupBy("block").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("parts"))
@@ -193,7 +193,7 @@ def group_near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
     when there are several.  A null id is never the smallest of a group with
     other ids.  Repeated rows are in one group; an empty table gives no rows.
     """
-    docs = df.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    docs = with_key(df.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")))
     rows = stored(shingled(docs, words, percent), "shingled")
     groups = connected_components(class_links(docs, rows, words, percent))
     known, single = split_by_filter(rows.select("id", "n_shingles", "class"), "class", groups, "vertex")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.bloom import meetings, split_by_filter
-from ledgerloom.llm.tables import small_batches, stored
+from ledgerloom.llm.tables import small_batches, stored, with_key
 from ledgerloom.llm.textscan import Words, mix, scan, signed, slices, span_hashes, text_bytes, window_starts, word_hashes
 from ledgerloom.sources.tables import read_table
 
@@ -82,7 +82,7 @@ def landmarks(words: Words, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def described(df: DataFrame) -> DataFrame:
-    """For each ``id`` and ``text``: ``n_words``, the digest of its words, a 64-bit ``class`` from that, and its landmarks."""
+    """For each ``id``, ``text`` and ``key``: ``n_words``, the digest of its words, a 64-bit ``class`` from that, and its landmarks."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
         for part in slices(batches, "text"):
@@ -104,11 +104,11 @@ def described(df: DataFrame) -> DataFrame:
                 done.clear()
             columns = [pa.array(words.counts, pa.int64()), pa.array([d.hex() for d in digests]), pa.array(classes, pa.int64())]
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), *columns, pa.array(known, pa.list_(pa.int64())), pa.array(spots, pa.list_(pa.int32()))],
-                ["id", "n_words", "digest", "class", "marks", "places"],
+                [part.column(0), part.column(2), *columns, pa.array(known, pa.list_(pa.int64())), pa.array(spots, pa.list_(pa.int32()))],
+                ["id", "key", "n_words", "digest", "class", "marks", "places"],
             )
 
-    return small_batches(df).mapInArrow(run, "id long, n_words long, digest string, class long, marks array<long>, places array<int>")
+    return small_batches(df).mapInArrow(run, "id long, key long, n_words long, digest string, class long, marks array<long>, places array<int>")
 
 
 def windows_near(texts: DataFrame) -> DataFrame:
@@ -167,14 +167,14 @@ def cut_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
     numbers.  An empty table gives no rows.
     """
     last = F.lit((1 << 63) - 1)
-    docs = df.select(F.coalesce(F.col(id_col).cast("long"), last).alias("id"), F.col(text_col).cast("string").alias("text"))
+    docs = with_key(df.select(F.coalesce(F.col(id_col).cast("long"), last).alias("id"), F.col(text_col).cast("string").alias("text")))
     rows = stored(described(docs), "described")
-    earliest = rows.groupBy("digest", "class").agg(F.min("id").alias("earliest"))
+    earliest = rows.groupBy("digest", "class").agg(F.min("id").alias("earliest"), F.min("key").alias("key"))
 
     marks = rows.select("class", F.explode(F.arrays_zip("marks", "places")).alias("m")).select("class", "m.marks", "m.places")
     near = meetings(marks, "marks", "class").groupBy("class").agg(F.collect_set("places").alias("places"))
-    near = stored(near.join(earliest, "class").select("class", F.col("earliest").alias("id"), "places"), "near-landmarks")
-    texts = split_by_filter(docs, "id", near, "id")[0].join(near, "id")
+    near = stored(near.join(earliest, "class").select("class", F.col("earliest").alias("id"), "key", "places"), "near-landmarks")
+    texts = split_by_filter(docs.select("key", "text"), "key", near, "key")[0].join(near, "key")
     texts = stored(texts.where(F.length("text") > 0).dropDuplicates(["class"]), "landmark-texts")
 
     windows = stored(windows_near(texts), "windows")
@@ -182,7 +182,7 @@ def cut_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
     late = windows.join(lowest.drop("highest"), ["hash", "more"]).where("id > lowest").groupBy("class").agg(F.collect_set("place").alias("starts"))
     cut = stored(without_windows(texts.join(late, "class")), "cut-texts")
 
-    placed = rows.drop("marks", "places").join(earliest, ["digest", "class"]).join(cut, "class", "left")
+    placed = rows.drop("key", "marks", "places").join(earliest.drop("key"), ["digest", "class"]).join(cut, "class", "left")
     copy = (F.col("id") > F.col("earliest")) & (F.col("n_words") >= WINDOW)
     return placed.select(
         F.nullif("id", last).alias(id_col), "n_words",

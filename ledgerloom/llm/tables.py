@@ -31,6 +31,11 @@ def in_written_order(df: DataFrame) -> DataFrame:
     return df.orderBy(F.regexp_extract(file, r"^part-(\d+)", 1).try_cast("long"), file, F.col("_metadata.row_index"))
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``key`` of its ``id`` and ``text``, by which a text is found again also where ids are null or repeated."""
+    return docs.withColumn("key", F.xxhash64("id", "text"))
+
+
 def unused_name(df: DataFrame, base: str) -> str:
     """A column name that no column of ``df`` has, whatever its letter case."""
     taken = {c.lower() for c in df.columns}

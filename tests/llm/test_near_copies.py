@@ -89,6 +89,14 @@ def test_components_of_a_long_chain(spark):
     assert got == {i: 0 for i in range(61)} | {i: 100 for i in (100, 101, 102)}
 
 
+def test_null_and_repeated_ids_keep_their_own_texts(spark):
+    """Near copies of three texts: two copies without an id, and one whose id another text has too."""
+    texts = [" ".join(f"t{k}-{i}" for i in range(100)) for k in range(4)]
+    rows = [*enumerate(texts[:3], 10), (None, texts[0] + " end"), (None, texts[1] + " end"), (5, texts[2] + " end"), (5, texts[3])]
+    got = near_copies.group_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id) for r in got) == [(0, 10), (0, 11), (5, 5), (5, 5), (10, 10), (11, 11), (12, 5)]
+
+
 def test_odd_rows(spark):
     got = sorted(((r.doc_id, r.n_shingles, r.component_id) for r in near_copies.group_near_copies(odd_documents(spark)).collect()), key=str)
     assert [r for r in got if r[0] in (1, 2, 3)] == [(1, 0, 1), (2, 0, 2), (3, 0, 3)]

@@ -46,6 +46,16 @@ def test_matches_comparing_all_windows(spark, vocabulary):
     assert sorted((r.doc_id, r.n_words, r.n_removed, r.kept_sha256) for r in got) == expected(list(enumerate(texts)))
 
 
+def test_null_and_repeated_ids_keep_their_own_texts(spark):
+    """Two texts without an id and two with one id, each with a passage of an earlier text at another place."""
+    first = [[f"p{k}-{i}" for i in range(80)] for k in range(4)]
+    later = [[*(f"own{k}-{i}" for i in range(70 * k)), *passage] for k, passage in enumerate(first)]
+    rows = [(k, " ".join(words)) for k, words in enumerate(first)] + [(i, " ".join(words)) for i, words in zip([None, None, 9, 9], later, strict=True)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.n_words, r.n_removed, r.kept_sha256) for r in repeated_passages.cut_repeats(df).where("doc_id is null or doc_id = 9").collect())
+    assert got == [(80 + 70 * k, 80, hashlib.sha256(" ".join(words[:-80]).encode()).hexdigest()) for k, words in enumerate(later)]
+
+
 def test_odd_rows(spark):
     df = odd_documents(spark)
     copy = documents(spark, [df.where("doc_id = 4").first().text], first_id=50)
