@@ -34,6 +34,8 @@ TRAINING_ROWS = 8_000
 #: Words in fewer sample texts than this, or than one in a thousand, share one embedding: chance words can't be learned by heart.
 LEAST_TEXTS = 4
 EPOCHS, BATCH, RATE = 6, 64, 0.01
+#: Updates that the model gets at least; few texts are gone through more often.
+LEAST_UPDATES = 250
 #: Toxic texts that a language needs among those kept out to get a threshold of its own.
 LEAST_TOXIC = 20
 
@@ -183,7 +185,7 @@ def fit(texts: list[str], labels: list[int], langs: list[str | None]) -> Toxicit
     random = np.random.default_rng(1)
     rows = random.permutation(len(y))
     kept_out, fitted = rows[: len(rows) // 5], rows[len(rows) // 5 :]
-    for _ in range(EPOCHS):
+    for _ in range(max(EPOCHS, -(-LEAST_UPDATES // -(-len(fitted) // BATCH)))):
         random.shuffle(fitted)
         for at in range(0, len(fitted), BATCH):
             part = fitted[at : at + BATCH]

@@ -29,6 +29,14 @@ def test_held_out_accuracy(labelled):
     assert ((scores >= 0.5) == np.array(labels[1200:])).mean() > 0.95
 
 
+def test_few_labels_are_learned_too(labelled):
+    texts, labels = labelled
+    model = toxicity.fit(texts[:300], labels[:300], ["xx"] * 300)
+    toxic = np.array(labels[300:]) == 1
+    found = model.scores(pa.array(texts[300:])) >= 0.5
+    assert found[toxic].mean() > 0.9 and found[~toxic].mean() < 0.05
+
+
 def test_windows_stay_inside_their_text(labelled):
     texts, labels = labelled
     model = toxicity.fit(texts[:300], labels[:300], ["xx"] * 300)
