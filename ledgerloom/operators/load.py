@@ -318,21 +318,3 @@ def audit_row(spark: SparkSession, load_id: str, schema_name: str, status: int,
         [(load_id, schema_name, status, at, schema_hash(schema), int(row_count))],
         "load_id string, schema_name string, status int, inserted_at timestamp, schema_version_hash string, row_count long",
     )
-
-
-def backfill(source: DataFrame, target_path: str, date_col: str, start: str, end: str) -> DataFrame:
-    """Reload ``[start, end)`` of ``date_col`` into a table partitioned by it.
-
-    Only the partitions of that range are rewritten (dynamic partition
-    overwrite); partitions outside it are untouched and repeating the call
-    changes nothing.  The range filter is pushed into the source scan.
-    """
-    spark = source.sparkSession
-    part = source.where((F.col(date_col) >= F.lit(start).cast("date")) & (F.col(date_col) < F.lit(end).cast("date")))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        part.hint("rebalance", date_col).write.mode("overwrite").partitionBy(date_col).parquet(target_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return spark.read.parquet(target_path)
