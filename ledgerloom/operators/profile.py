@@ -286,3 +286,70 @@ def iqr_outliers(df: DataFrame, columns: Sequence[str], id_cols: Sequence[str])
     return (long_form.join(fences.select("column_name", "lo_fence", "hi_fence"), "column_name")
             .where((F.col("value") < F.col("lo_fence")) | (F.col("value") > F.col("hi_fence")))
             .select(*id_cols, "column_name", "value"))
+
+
+def summarize_groups(df: DataFrame, group: str, order: str, samples: int = 5) -> DataFrame:
+    """Per column statistics and sample values of the whole table and of each group, in one pass.
+
+    One row per summary and column: ``summary_of`` (a value of ``group``, or
+    NULL for the whole table), ``column_name``, ``filled`` and
+    ``distinct_values`` (of those that aren't NULL), ``minimum``, ``maximum``
+    and ``mean`` of numbers, and ``samples``: the column's values, as text, in
+    the summary's first rows by ``order`` (unique).
+
+    Equal values of a column are counted first, so grouping sets run over value
+    counts.  Rows whose group is NULL count for the whole table only.
+    """
+    numbers = set(numeric_columns(df))
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(_q(c)).cast("string").alias("text"),
+                               (F.col(_q(c)) if c in numbers else F.lit(None)).cast("double").alias("number")) for c in df.columns])
+    values = df.select(F.col(_q(group)).alias("summary_of"), F.explode(cells).alias("cell")).select("summary_of", "cell.*")
+    counts = values.groupBy("summary_of", "column_name", "text", "number").agg(F.count("text").alias("n"))
+    total = F.sum(F.when(F.col("n") > 0, F.col("number") * F.col("n")))
+    stats = counts.groupingSets([["summary_of", "column_name"], ["column_name"]], "summary_of", "column_name").agg(
+        F.grouping("summary_of").alias("whole"), F.sum("n").alias("filled"), F.count_distinct("text").alias("distinct_values"),
+        F.min("number").alias("minimum"), F.max("number").alias("maximum"), (total / F.sum(F.when(F.col("number").isNotNull(), F.col("n")))).alias("mean"))
+    stats = stats.where("whole = 1 OR summary_of IS NOT NULL")
+
+    by_order = Window.partitionBy("summary_of").orderBy("at")
+    rows = df.select(F.col(_q(group)).alias("summary_of"), F.col(order).alias("at"), cells.alias("cells"))
+    first = rows.where("summary_of IS NOT NULL").withColumn("place", F.row_number().over(by_order)).where(F.col("place") <= samples).drop("place")
+    first = first.withColumn("whole", F.lit(0)).union(rows.orderBy("at").limit(samples).withColumns({"summary_of": F.lit(None).cast("string"), "whole": F.lit(1)}))
+    sampled = first.select("whole", "summary_of", "at", F.explode("cells").alias("cell")).groupBy("whole", "summary_of", "cell.column_name").agg(
+        F.sort_array(F.collect_list(F.struct("at", F.col("cell.text").alias("text")))).getField("text").alias("samples"))
+    same = (stats.whole == sampled.whole) & stats.summary_of.eqNullSafe(sampled.summary_of) & (stats.column_name == sampled.column_name)
+    return stats.join(sampled, same).select(stats.summary_of, stats.column_name, "filled", "distinct_values", "minimum", "maximum", "mean", "samples")
+
+
+#: Size of a sketch of distinct values as a power of 2; its estimates are off by 0.4 % (one standard error).
+SKETCH_SIZE = 16
+
+
+def profile_loads(rows: DataFrame, load: str, stored: DataFrame | None) -> DataFrame:
+    """Profiles of the table after each load in ``rows``, from these rows and the ``stored`` profiles of earlier loads.
+
+    One row per load and column: ``load_id`` (the value of ``load``, which orders
+    the loads), ``column_name``, ``column_type``, ``rows``, ``filled`` and
+    ``distinct_values`` of this load and all before it, and the ``sketch`` that
+    later profiles build on.  ``stored`` has the same columns; loads that it
+    holds are not profiled again.
+    """
+    if stored is not None:
+        done = stored.select(F.col("load_id").alias(load)).distinct()  # one row per load
+        rows = rows.join(F.broadcast(done), load, "left_anti")
+    columns = [c for c in rows.columns if c != load]
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.xxhash64(F.col(_q(c))).alias("value"), F.col(_q(c)).isNotNull().alias("there")) for c in columns])
+    own = rows.select(F.col(load).alias("load_id"), F.explode(cells).alias("cell")).groupBy("load_id", "cell.column_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("cell.there").alias("filled"),
+        F.hll_sketch_agg(F.when(F.col("cell.there"), F.col("cell.value")), SKETCH_SIZE).alias("sketch"))
+    if stored is not None:  # the newest profile stands for all loads before it
+        newest = stored.groupBy("column_name").agg(F.max_by(F.struct("load_id", "rows", "filled", "sketch"), "load_id").alias("p"))
+        own = own.withColumn("new", F.lit(True)).unionByName(newest.select("column_name", "p.*").withColumn("new", F.lit(False)))
+    else:
+        own = own.withColumn("new", F.lit(True))
+    so_far = Window.partitionBy("column_name").orderBy("load_id")  # one row per load
+    types = rows.sparkSession.createDataFrame([(c, rows.schema[c].dataType.simpleString()) for c in columns], "column_name string, column_type string")
+    totals = own.select("load_id", "column_name", "new", *[F.sum(c).over(so_far).alias(c) for c in ("rows", "filled")],
+                        F.hll_union_agg("sketch").over(so_far).alias("sketch"))
+    return totals.where("new").join(F.broadcast(types), "column_name").select(
+        "load_id", "column_name", "column_type", "rows", "filled", F.hll_sketch_estimate("sketch").alias("distinct_values"), "sketch")

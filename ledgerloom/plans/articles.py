@@ -21,6 +21,7 @@ from ledgerloom.operators import enrich as E
 from ledgerloom.operators import load as L
 from ledgerloom.operators import validate as V
 from ledgerloom.session import run_folder
+from ledgerloom.sources.files import import_deliveries
 from ledgerloom.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -48,6 +49,14 @@ def clean_articles(raw: DataFrame, ingestion_time: datetime) -> DataFrame:
     })
 
 
+ARTICLE_SCHEMA = "userId long, id long, title string, body string"
+
+
+def article_files_import(spark: SparkSession, deliveries: dict[str, str], target: str | None = None) -> DataFrame:
+    """Articles delivered as CSV and JSON files (format to folder), in one stored table, without a character changed."""
+    return L.load_replace(import_deliveries(spark, deliveries, ARTICLE_SCHEMA), target or run_folder(spark, "imported_articles"))
+
+
 def summary_prompt(body):
     """The summary instruction, a newline, then the body."""
     return F.concat(F.lit(SUMMARY_INSTRUCTION + "\n"), body)

@@ -45,10 +45,14 @@ def revenue_by_nation_having(spark: SparkSession, folder: str, share: float = 0.
 
 
 def customer_balance_rank(spark: SparkSession, folder: str) -> DataFrame:
-    """Every customer's rank by account balance; ties share a rank and leave gaps."""
+    """Every customer's rank by account balance; ties share a rank and leave gaps.
+
+    A rank is one more than the number of customers with more, so a customer
+    without a balance has rank 1: nobody is known to have more.
+    """
     c = read_table(spark, folder, "customer").select("c_custkey", "c_acctbal")
-    return global_rank(c, ["c_acctbal"], descending=True, out="balance_rank").select(
-        "c_custkey", "c_acctbal", "balance_rank")
+    rank = F.when(F.col("c_acctbal").isNull(), F.lit(1).cast("long")).otherwise(F.col("balance_rank")).alias("balance_rank")
+    return global_rank(c, ["c_acctbal"], descending=True, out="balance_rank").select("c_custkey", "c_acctbal", rank)
 
 
 def customer_name_like(spark: SparkSession, folder: str, pattern: str = "customer#%7") -> DataFrame:
@@ -109,7 +113,8 @@ SELECT n_name, revenue FROM per WHERE revenue >= 0.04 * (SELECT sum(revenue) FRO
 """
 
 CUSTOMER_BALANCE_RANK_SQL = """
-SELECT c_custkey, c_acctbal, CAST(rank() OVER (ORDER BY c_acctbal DESC) AS BIGINT) AS balance_rank FROM customer
+SELECT c_custkey, c_acctbal, CASE WHEN c_acctbal IS NULL THEN 1 ELSE rank() OVER (ORDER BY c_acctbal DESC NULLS LAST) END AS balance_rank
+FROM customer
 """
 
 CUSTOMER_NAME_LIKE_SQL = "SELECT c_custkey, c_name FROM customer WHERE c_name ILIKE 'customer#%7'"

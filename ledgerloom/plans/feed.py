@@ -20,6 +20,8 @@ from pyspark.sql import types as T
 from ledgerloom.functions.dates import iso_to_epoch, iso_to_timestamp, utc_date
 from ledgerloom.operators import load as L
 from ledgerloom.operators import nested as N
+from ledgerloom.operators import profile as P
+from ledgerloom.operators.evolve import replace_by_records
 from ledgerloom.session import path_exists, run_folder
 from ledgerloom.sources.catalog import run_sql
 from ledgerloom.sources.tables import read_table, table_path
@@ -315,6 +317,38 @@ def feed_schema_changes(spark: SparkSession, folder: str) -> DataFrame:
     return L.schema_changes(known, read_table(spark, folder, "feed_events"))
 
 
+def profile_feed_loads(rows: DataFrame, profiles: str) -> DataFrame:
+    """Profile the loads (days of fetching) in ``rows`` that have no profile yet, and store the profiles with the others in ``profiles``.
+
+    ``rows`` are flat events with the time of their fetch; earlier loads needn't be among them.
+    """
+    spark = rows.sparkSession
+    stored = spark.read.parquet(profiles) if path_exists(spark, profiles) else None
+    L.load_append(P.profile_loads(rows.withColumn("_day", utc_date("fetched_at")), "_day", stored), profiles)
+    return spark.read.parquet(profiles).withColumnRenamed("load_id", "load_day").drop("sketch")
+
+
+def feed_profile_by_load(spark: SparkSession, folder: str, profiles: str | None = None) -> DataFrame:
+    """The profile of the appended event table after each daily load."""
+    return profile_feed_loads(flatten_events(read_feed(spark, folder), with_fetched_at=True), profiles or run_folder(spark, "feed_profiles"))
+
+
+def feed_evolving_load(spark: SparkSession, folder: str, target: str | None = None, frozen: tuple[str, ...] = ()) -> DataFrame:
+    """Load later feed records, whose shape changed, into the event table and describe its columns.
+
+    The evolved table is written to ``target``.  One row per column: its name and
+    type, whether the records ``added`` it, and its ``filled`` and
+    ``distinct_values``.  With ``columns`` or ``data_type`` frozen, records that
+    need such a change are refused before anything is written.
+    """
+    events = feed_events_load(spark, folder)
+    evolved = replace_by_records(events, read_table(spark, folder, "feed_later_records"), "id", "record", frozen)
+    table = L.load_replace(evolved, target or run_folder(spark, "feed_evolved"))
+    columns = P.profile_overview(table).join(P.distinct_counts(table), "column_name")
+    return columns.select("column_name", F.col("data_type").alias("column_type"), (~F.col("column_name").isin(events.columns)).alias("added"),
+                          F.col("non_null").alias("filled"), "distinct_values")
+
+
 # ---------------------------------------------------------------- expected results, as DuckDB SQL
 
 FEED_SCHEMA_CHANGES_SQL = """
@@ -343,6 +377,9 @@ FROM (SELECT *, row_number() OVER (
 WHERE rn = 1
 """
 
+# The same rows with the time of the fetch that each comes from.
+FEED_EVENTS_FETCHED_SQL = FEED_EVENTS_LATEST_SQL.replace("repo_id, extra_data\nFROM (SELECT *", "repo_id, extra_data, fetched_at\nFROM (SELECT *")
+
 FEED_STREAM_INGEST_SQL = """
 SELECT id, type, public, epoch_us(CAST(created_at AS TIMESTAMPTZ)) / 1e6 AS created_at,
        actor.id AS actor____id, actor.login AS actor____login, repo.id AS repo_id, extra_data, fetched_at

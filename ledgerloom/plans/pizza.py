@@ -20,6 +20,7 @@ from ledgerloom.functions.dates import strict_iso_date, strict_time_text, time_p
 from ledgerloom.operators import load as L
 from ledgerloom.operators import profile as P
 from ledgerloom.operators import validate as V
+from ledgerloom.operators.enrich import enrich_text
 from ledgerloom.session import run_folder
 from ledgerloom.sources.tables import read_table
 
@@ -100,6 +101,29 @@ def table_summary_prompt(cleaned: DataFrame, sample_order: str = "order_details_
     return "\n".join(lines)
 
 
+GROUP_PROMPT = (
+    "Below are figures about pizza order lines, one JSON object per column: how many values it has and how many different "
+    "ones, the smallest, largest and mean of its numbers, and its values in the first lines of the table. Tell the shop's "
+    "manager in a short paragraph what sells here and at what prices."
+)
+
+
+def pizza_table_summary(spark: SparkSession, folder: str, summarizer: Callable[[], Any], target: str | None = None) -> DataFrame:
+    """Statistics and sample rows of the cleaned lines, for the whole table and each category, with a model's summary of each.
+
+    Returns the statistics.  ``<target>/summaries`` holds what the model said:
+    ``summary_of``, the ``prompt`` made from these figures, ``summary`` and ``error``.
+    """
+    target = target or run_folder(spark, "pizza_summary")
+    figures = L.load_replace(P.summarize_groups(pizza_sales(spark, folder), "pizza_category", "order_details_id"), target + "/figures")
+    column = F.to_json(F.struct(*[c for c in figures.columns if c != "summary_of"]), {"ignoreNullFields": "false"})
+    told = figures.groupBy("summary_of").agg(F.array_join(F.sort_array(F.collect_list(column)), "\n").alias("lines"))  # a line per column
+    about = F.coalesce(F.concat(F.lit("Category: "), "summary_of"), F.lit("All categories"))
+    prompts = told.select("summary_of", F.concat_ws("\n", F.lit(GROUP_PROMPT), about, "lines").alias("prompt"))
+    L.load_replace(enrich_text(prompts, F.col("prompt"), summarizer, "summary string", target + "/answers"), target + "/summaries")
+    return figures
+
+
 def pizza_sales_etl(spark: SparkSession, folder: str, target: str | None = None,
                     summarizer: Callable[[], Any] | None = None) -> DataFrame:
     """Gate, clean, summarize (when a model factory is given), replace and append to history."""

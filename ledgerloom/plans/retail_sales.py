@@ -106,15 +106,69 @@ def transactions_split_valid(spark: SparkSession, folder: str, accepted_path: st
     return checked.select("transactions_id", "accepted", "reasons")
 
 
-# ---------------------------------------------------------------- queries
+# ---------------------------------------------------------------- questions, answered from any typed sales table
+
+
+def overview_of(sales: DataFrame) -> DataFrame:
+    """Row count, distinct customers and distinct categories."""
+    return sales.agg(F.count(F.lit(1)).alias("total_sales"),
+                     F.count_distinct("customer_id").alias("total_customers"),
+                     F.count_distinct("category").alias("total_categories"))
+
+
+def totals_by_category(sales: DataFrame) -> DataFrame:
+    """Net sales and order count per category."""
+    return sales.groupBy("category").agg(F.sum("total_sale").alias("net_sale"), F.count(F.lit(1)).alias("total_orders"))
+
+
+def mean_age_of(sales: DataFrame) -> DataFrame:
+    """Mean buyer age, truncated like an integer average."""
+    return sales.agg(int_mean("age").alias("avg_age"))
+
+
+def count_by_category_gender(sales: DataFrame) -> DataFrame:
+    """Transaction count per category and gender."""
+    return sales.groupBy("category", "gender").agg(F.count(F.lit(1)).alias("total_trans"))
+
+
+def best_months_of(sales: DataFrame) -> DataFrame:
+    """The month(s) with the highest mean sale in each year; ties all kept."""
+    monthly = (sales.groupBy(F.year("sale_date").alias("year"), F.month("sale_date").alias("month"))
+               .agg(exact_mean("total_sale").alias("avg_sale")))
+    return top_per_group_with_ties(monthly, ["year"], "avg_sale").withColumn("avg_sale", F.col("avg_sale").cast("double"))
+
+
+def top_customers_of(sales: DataFrame, k: int = 5) -> DataFrame:
+    """The k customers with the highest total sales; ties by customer id."""
+    per = sales.groupBy("customer_id").agg(F.sum("total_sale").alias("total_sales"))
+    return per.orderBy(F.desc("total_sales"), F.asc("customer_id")).limit(k)
+
+
+def customers_by_category(sales: DataFrame) -> DataFrame:
+    """Distinct customers per category."""
+    return sales.groupBy("category").agg(F.count_distinct("customer_id").alias("cnt_unique_cs"))
+
+
+def shift_of_hour(hour, noon_is_morning: bool):
+    """Morning / Afternoon (through hour 17) / Evening; hour 12 is a parameter."""
+    morning = hour <= 12 if noon_is_morning else hour < 12
+    return (F.when(morning, F.lit("Morning"))
+            .when(hour <= 17, F.lit("Afternoon"))
+            .otherwise(F.lit("Evening")))
+
+
+def count_by_shift(sales: DataFrame) -> DataFrame:
+    """Orders per shift of the day, hour 12 counting as morning."""
+    return (sales.groupBy(shift_of_hour(time_part("sale_time", "hour"), noon_is_morning=True).alias("shift"))
+            .agg(F.count(F.lit(1)).alias("total_orders")))
+
+
+# ---------------------------------------------------------------- the same questions over the raw transactions
 
 
 def retail_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Row count, distinct customers and distinct categories."""
-    s = retail_sales(spark, folder, columns=["customer_id", "category"])
-    return s.agg(F.count(F.lit(1)).alias("total_sales"),
-                 F.count_distinct("customer_id").alias("total_customers"),
-                 F.count_distinct("category").alias("total_categories"))
+    return overview_of(retail_sales(spark, folder, columns=["customer_id", "category"]))
 
 
 def sales_on_date(spark: SparkSession, folder: str, day: str = "2022-11-05") -> DataFrame:
@@ -139,14 +193,12 @@ def bulk_sales_in_month(spark: SparkSession, folder: str, category: str = "Cloth
 
 def sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Net sales and order count per category."""
-    return (retail_sales(spark, folder, columns=["category", "total_sale"]).groupBy("category")
-            .agg(F.sum("total_sale").alias("net_sale"), F.count(F.lit(1)).alias("total_orders")))
+    return totals_by_category(retail_sales(spark, folder, columns=["category", "total_sale"]))
 
 
 def mean_age_for_category(spark: SparkSession, folder: str, category: str = "Beauty") -> DataFrame:
     """Mean age over one category's transactions, truncated like an integer average."""
-    s = retail_sales(spark, folder, F.col("category").contains(category), ["category", "age"]).where(F.col("category") == category)
-    return s.agg(int_mean("age").alias("avg_age"))
+    return mean_age_of(retail_sales(spark, folder, F.col("category").contains(category), ["category", "age"]).where(F.col("category") == category))
 
 
 def high_value_sales(spark: SparkSession, folder: str, threshold: float = 1000) -> DataFrame:
@@ -156,44 +208,27 @@ def high_value_sales(spark: SparkSession, folder: str, threshold: float = 1000)
 
 def transactions_by_category_gender(spark: SparkSession, folder: str) -> DataFrame:
     """Transaction count per category and gender."""
-    s = retail_sales(spark, folder, columns=["category", "gender"])
-    return s.groupBy("category", "gender").agg(F.count(F.lit(1)).alias("total_trans"))
+    return count_by_category_gender(retail_sales(spark, folder, columns=["category", "gender"]))
 
 
 def best_month_per_year(spark: SparkSession, folder: str) -> DataFrame:
     """The month(s) with the highest mean sale in each year; ties all kept."""
-    s = retail_sales(spark, folder, columns=["sale_date", "total_sale"])
-    monthly = (s.groupBy(F.year("sale_date").alias("year"), F.month("sale_date").alias("month"))
-               .agg(exact_mean("total_sale").alias("avg_sale")))
-    return top_per_group_with_ties(monthly, ["year"], "avg_sale").withColumn("avg_sale", F.col("avg_sale").cast("double"))
+    return best_months_of(retail_sales(spark, folder, columns=["sale_date", "total_sale"]))
 
 
 def top_customers(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """The k customers with the highest total sales; ties by customer id."""
-    s = retail_sales(spark, folder, columns=["customer_id", "total_sale"])
-    per = s.groupBy("customer_id").agg(F.sum("total_sale").alias("total_sales"))
-    return per.orderBy(F.desc("total_sales"), F.asc("customer_id")).limit(k)
+    return top_customers_of(retail_sales(spark, folder, columns=["customer_id", "total_sale"]), k)
 
 
 def unique_customers_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct customers per category."""
-    s = retail_sales(spark, folder, columns=["category", "customer_id"])
-    return s.groupBy("category").agg(F.count_distinct("customer_id").alias("cnt_unique_cs"))
-
-
-def shift_of_hour(hour, noon_is_morning: bool):
-    """Morning / Afternoon (through hour 17) / Evening; hour 12 is a parameter."""
-    morning = hour <= 12 if noon_is_morning else hour < 12
-    return (F.when(morning, F.lit("Morning"))
-            .when(hour <= 17, F.lit("Afternoon"))
-            .otherwise(F.lit("Evening")))
+    return customers_by_category(retail_sales(spark, folder, columns=["category", "customer_id"]))
 
 
 def orders_by_shift(spark: SparkSession, folder: str) -> DataFrame:
     """Orders per shift of the day, hour 12 counting as morning."""
-    s = retail_sales(spark, folder, columns=["sale_time"])
-    return (s.groupBy(shift_of_hour(time_part("sale_time", "hour"), noon_is_morning=True).alias("shift"))
-            .agg(F.count(F.lit(1)).alias("total_orders")))
+    return count_by_shift(retail_sales(spark, folder, columns=["sale_time"]))
 
 
 # ---------------------------------------------------------------- expected results, as DuckDB SQL

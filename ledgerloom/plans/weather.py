@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.functions.dates import epoch_to_local
+from ledgerloom.operators.enrich import apply_in_order
 from ledgerloom.session import run_folder
 from ledgerloom.sources.files import EXACT_READ, EXACT_WRITE
 from ledgerloom.sources.tables import table_path
@@ -77,6 +79,52 @@ def flatten_weather(raw: DataFrame) -> DataFrame:
     )
 
 
+def local_day() -> Column:
+    """The calendar day of a reading where it was taken."""
+    return epoch_to_local(F.col("dt"), F.col("timezone")).cast("date")
+
+
+def daily_temperatures(readings: DataFrame) -> DataFrame:
+    """Readings and temperatures of each city and local day; readings without a temperature only count.
+
+    The mean is taken in decimals, so it is the same in whatever order readings are added up.
+    """
+    temperature = kelvin_to_fahrenheit(F.col("main.temp"))
+    return readings.groupBy(F.col("id").alias("city_id"), F.col("name").alias("city"), local_day().alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"), F.min(temperature).alias("min_temperature_f"), F.max(temperature).alias("max_temperature_f"),
+        F.avg(temperature.try_cast("decimal(28,18)")).cast("double").alias("mean_temperature_f"))
+
+
+#: Hours after which a reading counts half in a trend.
+HALF_LIFE = 24.0
+
+
+def smoothed(last: tuple[float, float] | None, rows: pd.DataFrame) -> tuple[tuple[float, float] | None, pd.DataFrame]:
+    """The next readings of a city with their trend, and the time and trend of the last one."""
+    at, trend, trends = *(last or (None, None)), []
+    for now, value in zip(rows["dt"], rows["temperature_f"], strict=True):
+        weight = 0.0 if at is None else 2 ** (-(now - at) / 3600 / HALF_LIFE)
+        trend = value if at is None else weight * trend + (1 - weight) * value
+        at = now
+        trends.append(trend)
+    return (at, trend), rows.assign(trend_f=trends)
+
+
+def city_temperature_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each city's temperatures with a trend in which a reading counts half as much after every 24 hours.
+
+    One row per city and time of reading; different temperatures at one time
+    are averaged, and readings without one are left out.  A city's readings are
+    followed in order, a batch at a time, however many there are.
+    """
+    kelvin = F.col("main.temp")
+    readings = read_weather(spark, folder).where(kelvin.isNotNull() & ~F.isnan(kelvin)).select(F.col("id").alias("city_id"), "dt", kelvin.alias("k")).distinct()
+    mean = F.avg(kelvin_to_fahrenheit(F.col("k")).cast("decimal(28,18)")).cast("double")
+    at_time = readings.groupBy("city_id", "dt").agg(mean.alias("temperature_f"))
+    found = apply_in_order(at_time, "city_id", ["dt"], tuple, smoothed, "city_id long, dt long, temperature_f double, trend_f double")
+    return found.select("city_id", F.timestamp_seconds("dt").alias("read_at"), "temperature_f", "trend_f")
+
+
 def read_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Raw weather records read with their explicit nested schema."""
     return spark.read.schema(WEATHER_SCHEMA).parquet(table_path(folder, "weather_readings"))
@@ -114,3 +162,10 @@ SELECT name AS city, weather[1].description AS description,
        TIMESTAMP '1970-01-01' + to_seconds(sys.sunset + timezone) AS sunset_local
 FROM weather_readings
 """
+
+CITY_WEATHER_DAILY_SQL = """
+SELECT id AS city_id, name AS city, CAST(TIMESTAMP '1970-01-01' + to_seconds(dt + timezone) AS DATE) AS day, count(*) AS readings,
+       min((main.temp - 273.15) * (9.0 / 5.0) + 32) AS min_temperature_f, max((main.temp - 273.15) * (9.0 / 5.0) + 32) AS max_temperature_f,
+       avg((main.temp - 273.15) * (9.0 / 5.0) + 32) AS mean_temperature_f
+FROM (SELECT DISTINCT * FROM weather_readings) GROUP BY 1, 2, 3
+"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,15 +66,19 @@ def write_snapshot(df: DataFrame, prefix: str, run_ts: datetime) -> str:
 
 
 def write_lake(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "append") -> DataFrame:
-    """Append files of one format to a dataset folder and read the folder back."""
-    writer = df.write.mode(mode).format(fmt)
-    if fmt == "csv":
-        writer = writer.option("header", True)
-    writer.save(path)
-    spark = df.sparkSession
-    reader = spark.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", True).schema(df.schema)
-    elif fmt == "json":
-        reader = reader.schema(df.schema)
-    return reader.load(path)
+    """Append files of one format to a dataset folder and read the folder back; texts stay as they are in all formats."""
+    exact = fmt == "csv"
+    df.write.mode(mode).format(fmt).options(**EXACT_WRITE if exact else {}).save(path)
+    return df.sparkSession.read.format(fmt).schema(df.schema).options(**EXACT_READ if exact else {}).load(path)
+
+
+def import_deliveries(spark: SparkSession, deliveries: dict[str, str], schema: T.StructType | str) -> DataFrame:
+    """One table from deliveries of several formats (``csv`` or ``json`` to a path), with the format in ``delivery``.
+
+    Exact repeated rows of a delivery are kept once.  No text changes, and NULL
+    stays apart from empty text: in CSV only an unquoted empty field is NULL, in
+    JSON a null or missing value.
+    """
+    read = {"csv": lambda path: read_csv(spark, path, schema), "json": lambda path: spark.read.schema(schema).json(path)}
+    parts = [read[kind](path).distinct().withColumn("delivery", F.lit(kind)) for kind, path in deliveries.items()]
+    return reduce(DataFrame.unionByName, parts)

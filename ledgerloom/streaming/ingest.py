@@ -13,6 +13,8 @@ rows.
   ``foreachBatch``.  Every batch writes the next table state to a folder
   named by its batch id, built from the state before it, so replaying a
   batch rewrites the same folder with the same content.
+* ``stream_merge_parts`` does the same for tables too large to rewrite: only
+  the stored parts that hold keys of the batch are written anew.
 """
 
 from __future__ import annotations
@@ -21,10 +23,13 @@ import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.operators import load as L
-from ledgerloom.session import path_exists, run_folder
+from ledgerloom.operators import parts
+from ledgerloom.session import is_file, path_exists, run_folder
+from ledgerloom.sources.tables import table_path
 
 
 def read_landing(spark: SparkSession, folder: str, schema: T.StructType, glob: str | None = None,
@@ -38,6 +43,14 @@ def read_landing(spark: SparkSession, folder: str, schema: T.StructType, glob: s
     return reader.load(folder)
 
 
+def read_table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """A stream over the files of the raw table ``name``, whether it is one file or a folder that more arrive in."""
+    path = table_path(folder, name)
+    if is_file(spark, path):
+        return read_landing(spark, folder, schema, os.path.basename(path), files_per_batch)
+    return read_landing(spark, path, schema, None, files_per_batch)
+
+
 def drop_replays(stream: DataFrame, keys: Sequence[str], event_time: str, delay: str) -> DataFrame:
     """Drop rows whose keys were already seen within ``delay`` of event time.
 
@@ -101,6 +114,19 @@ def stream_merge(stream: DataFrame, target_root: str, keys: Sequence[str], order
     query.awaitTermination()
 
 
+def stream_merge_parts(stream: DataFrame, root: str, keys: Sequence[str], order_col: str, checkpoint: str, buckets: int = parts.BUCKETS) -> None:
+    """Upsert a stream into a table split by key hash; a batch rewrites only the parts that hold its keys.
+
+    Per key the row with the largest ``order_col`` stays, so a batch that is
+    replayed, or read again with a new checkpoint, changes nothing.
+    """
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        parts.merge_latest(batch, root, keys, order_col, buckets)
+
+    stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+
+
 # ---------------------------------------------------------------- the feed and weather streams
 
 
@@ -144,3 +170,41 @@ def feed_stream_merge(spark: SparkSession, folder: str, target_root: str | None
     if state is None:
         return spark.createDataFrame([], flat.schema).drop("fetched_at")
     return state.drop("fetched_at")
+
+
+def feed_stream_merge_parts(spark: SparkSession, folder: str, target_root: str | None = None,
+                            checkpoint: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Upsert the feed stream into a large table keyed by event id, part by part (latest fetch wins)."""
+    from ledgerloom.plans.feed import feed_schema, flatten_events
+
+    target_root, checkpoint = _run_paths(spark, "feed_parts", target_root, checkpoint)
+    stream = read_table_stream(spark, folder, "feed_events", feed_schema(spark, folder), files_per_batch)
+    flat = flatten_events(stream, with_fetched_at=True)
+    stream_merge_parts(flat, target_root, ["id"], "fetched_at", checkpoint)
+    state = parts.read_parts(spark, target_root)
+    return spark.createDataFrame([], flat.schema) if state is None else state
+
+
+def city_weather_daily(spark: SparkSession, folder: str, target_root: str | None = None,
+                       checkpoint: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Keep each city's daily temperatures current while readings arrive, in any order and some more than once.
+
+    The different readings are stored by local day.  A batch adds its own to the
+    days it touches, and only the figures of these days are worked out again.
+    Should a run end between the two, the next one takes up the same batch.
+    """
+    from ledgerloom.plans.weather import WEATHER_SCHEMA, daily_temperatures, local_day
+
+    target_root, checkpoint = _run_paths(spark, "weather_daily", target_root, checkpoint)
+    readings, daily = os.path.join(target_root, "readings"), os.path.join(target_root, "daily")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        days = {str(row[0]) for row in batch.select(local_day()).distinct().collect()}  # one per day of the calendar
+        held = parts.read_parts(spark, readings, days)
+        parts.replace_parts((batch if held is None else held.unionByName(batch)).distinct(), readings, local_day(), days)
+        parts.replace_parts(daily_temperatures(parts.read_parts(spark, readings, days)), daily, F.col("day"), days)
+
+    stream = read_table_stream(spark, folder, "weather_readings", WEATHER_SCHEMA, files_per_batch)
+    stream.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    known = parts.read_parts(spark, daily)
+    return daily_temperatures(spark.createDataFrame([], WEATHER_SCHEMA)) if known is None else known
