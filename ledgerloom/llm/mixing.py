@@ -72,7 +72,7 @@ def moment(given: Column, target: Column, tilt: Column) -> Column:
     return 2 * y / ((1 - s) + F.sqrt((1 - s) * (1 - s) + 4 * s * y))
 
 
-def mix_plan(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", recipe=source_recipe) -> DataFrame:
+def mix_plan(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", recipe=source_recipe, key: str | None = None) -> DataFrame:
     """One row per document, in the order of training: how much of it the mix takes and when.
 
     Columns: ``id_col``, ``source``, ``size`` (words), ``source_size``,
@@ -81,9 +81,11 @@ def mix_plan(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", sour
     (moments from 0 to 1; null when not taken).  The document at which a source
     reaches its target is taken in part.  Null texts have size 0 and are taken
     with no words; null sources are a source of their own.  Rows that repeat an
-    id are each a document.  An empty table gives an empty result.
+    id are each a document.  An empty table gives an empty result.  ``key``
+    may name a column to add: a hash of id and text.
     """
-    rows = df.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
+    keys = {key: F.xxhash64(id_col, text_col)} if key else {}
+    rows = df.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"), *[k.alias(n) for n, k in keys.items()])
     order = F.xxhash64("id", "size")
     rows = stored(rows.withColumn("turn", order), "mix-sizes")
     buckets = max(1, rows.count() // BUCKET_ROWS)
@@ -114,20 +116,22 @@ def mix_plan(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", sour
     first, again = F.col("start"), F.col("start") + F.col("source_size")
     return placed.select(
         F.col("id").alias(id_col), "source", "size", "source_size", "target", (take(first) + take(again)).alias("taken"),
-        at(first, take(first)).alias("first_at"), F.when(take(again) > 0, at(again, take(again))).alias("second_at"),
+        at(first, take(first)).alias("first_at"), F.when(take(again) > 0, at(again, take(again))).alias("second_at"), *keys,
     ).orderBy("first_at", id_col)
 
 
 def mixed(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The rows of ``df`` in the order of training, as often as the mix takes them, all columns kept.
 
-    A document that the mix takes in part is given whole.  Ids must be unique
-    and not null to be found again; other rows are taken once for each match.
+    A document that the mix takes in part is given whole.  A document is found
+    again by its id and text; of rows that share both, each gets one of their
+    places in the plan.
     """
-    plan = stored(mix_plan(df, id_col, text_col, source_col), "mix-plan")
-    due = plan.select(F.col(id_col).alias("id"), F.explode(F.array_compact(F.array("first_at", "second_at"))).alias("at"))
-    packed = df.select(F.struct("*").alias("row"), F.col(id_col).alias("own"))
-    return packed.join(due, F.col("own").eqNullSafe(F.col("id"))).orderBy("at", "id").select("row.*")
+    plan = stored(mix_plan(df, id_col, text_col, source_col, key="key"), "mix-plan")
+    nth = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    due = plan.select("key", nth.alias("nth"), F.array_compact(F.array("first_at", "second_at")).alias("times"))
+    packed = df.select(F.struct("*").alias("row"), F.xxhash64(id_col, text_col).alias("key")).withColumn("nth", nth)
+    return packed.join(due, ["key", "nth"]).select("row", "key", F.explode("times").alias("at")).orderBy("at", "key").select("row.*")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

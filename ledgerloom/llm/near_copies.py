@@ -22,19 +22,21 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.bloom import meetings, split_by_filter
 from ledgerloom.llm.components import connected_components
 from ledgerloom.llm.signature_tree import SignatureTree
-from ledgerloom.llm.tables import small_batches, stored, with_key
+from ledgerloom.llm.tables import small_batches, stored, unused_name, with_key
 from ledgerloom.llm.textscan import mix, scan, signed, slices, span_hashes, window_starts, word_hashes
 from ledgerloom.sources.tables import read_table
 
 WORDS, PERCENT = 5, 80
 #: Shingles in one block at most; a larger block is split.  32 MB of hashes.
 BLOCK_SHINGLES = 1 << 22
+#: Piece keys that a task gathers before it hands them on, and about as many are compared at once.
+GATHERED = 1 << 20
 #: Classes that a task remembers, so that copies in its split are cut into pieces once.
 REMEMBERED = 1 << 20
 
@@ -151,9 +153,48 @@ def without_contained(met: DataFrame) -> DataFrame:
     return met.join(tops.where("low < high or low = block").select("block"), "block", "left_semi")
 
 
+def repeated_pieces(rows: DataFrame, ranges: int) -> DataFrame:
+    """Short forms (``short``, see ``short_piece``) of the piece keys that several of ``rows`` have, and of very few others.
+
+    A task hands on its keys sorted, as differences with like bytes together,
+    which takes some three bytes a key once compressed.
+    """
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        for batch in batches:
+            held.append(batch.column(0).flatten().to_numpy().view(np.uint64))
+            if sum(map(len, held)) > GATHERED:
+                yield packed(np.concatenate(held))
+                held = []
+        if sum(map(len, held)):
+            yield packed(np.concatenate(held))
+
+    def packed(keys: np.ndarray) -> pa.RecordBatch:
+        short = np.sort((keys >> np.uint64(32)) % np.uint64(ranges) << np.uint64(32) | keys & np.uint64(0xFFFFFFFF))
+        parts = np.split(short, np.flatnonzero(np.diff(short >> np.uint64(32))) + 1)
+        steps = [np.diff(part & np.uint64(0xFFFFFFFF), prepend=np.uint64(0)).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes() for part in parts]
+        return pa.RecordBatch.from_arrays([pa.array([int(part[0] >> np.uint64(32)) for part in parts], pa.int64()), pa.array(steps, pa.binary())], ["range", "steps"])
+
+    def merge(table: pa.Table) -> pa.Table:
+        parts = [np.frombuffer(steps, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().cumsum(dtype=np.int64) for steps in table.column("steps").to_pylist()]
+        values = np.sort(np.concatenate(parts))
+        again = np.unique(values[1:][values[1:] == values[:-1]])
+        return pa.table({"short": again + (table.column("range")[0].as_py() << 32)})
+
+    return rows.select("pieces").mapInArrow(gathered, "range long, steps binary").groupBy("range").applyInArrow(merge, "short long")
+
+
+def short_piece(piece: Column, ranges: int) -> Column:
+    """A piece key cut to 32 bits and the number of its range."""
+    return F.shiftleft(F.shiftrightunsigned(piece, 32) % ranges, 32).bitwiseOR(piece.bitwiseAND(0xFFFFFFFF))
+
+
 def class_links(docs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame | None:
     """Links between the classes of ``rows`` (from ``shingled``) that give the same components as all similar pairs."""
-    pieces = rows.select(F.explode("pieces").alias("piece"), "class")
+    ranges = (rows.agg(F.sum(F.size("pieces"))).first()[0] or 0) // GATHERED + 1
+    pieces = rows.select(F.explode("pieces").alias("piece"), "class").withColumn("short", short_piece(F.col("piece"), ranges))
+    repeated = stored(repeated_pieces(rows, ranges), "repeated-pieces")
+    pieces = split_by_filter(pieces, "short", repeated, "short")[0].drop("short")
     met = meetings(pieces, "piece", "class").select("class", F.col("low").alias("block")).distinct()
     met = without_contained(stored(met, "all-meetings"))
     met = met.join(rows.groupBy("class").agg(F.first("n_shingles").alias("n")), "class")
@@ -184,6 +225,15 @@ def class_links(docs: DataFrame, rows: DataFrame, size: int, percent: int) -> Da
     return links.union(stored(across, "links"))
 
 
+def near_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``id``, ``key``, ``n_shingles`` and ``component`` (null without shingles) for each row of ``docs`` (``id``, ``text``, ``key``)."""
+    rows = stored(shingled(docs, words, percent), "shingled")
+    groups = connected_components(class_links(docs, rows, words, percent))
+    known, single = split_by_filter(rows.drop("pieces"), "class", groups, "vertex")
+    joined = known.join(groups, F.col("class") == F.col("vertex"), "left").select(*single.columns, F.coalesce("component", "class").alias("component"))
+    return stored(single.withColumn("component", F.col("class")).unionByName(joined).drop("class"), "placed")
+
+
 def group_near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """One row per document: ``id_col``, ``n_shingles`` and ``component_id``, the smallest id of its group.
 
@@ -193,13 +243,7 @@ def group_near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
     when there are several.  A null id is never the smallest of a group with
     other ids.  Repeated rows are in one group; an empty table gives no rows.
     """
-    docs = with_key(df.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")))
-    rows = stored(shingled(docs, words, percent), "shingled")
-    groups = connected_components(class_links(docs, rows, words, percent))
-    known, single = split_by_filter(rows.select("id", "n_shingles", "class"), "class", groups, "vertex")
-    joined = known.join(groups, F.col("class") == F.col("vertex"), "left")
-    placed = single.withColumn("component", F.col("class")).unionByName(joined.select("id", "n_shingles", "class", F.coalesce("component", "class").alias("component")))
-    placed = stored(placed.drop("class"), "placed")
+    placed = near_groups(with_key(df.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))), words, percent)
     least = placed.where("component is not null").groupBy(F.col("component").alias("of")).agg(F.min("id").alias("least"))
     return placed.join(least, F.col("component") == F.col("of"), "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("least", "id").alias("component_id")
@@ -209,14 +253,20 @@ def group_near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def drop_near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """The rows of ``df`` without near duplicates, all columns kept: of each group the document with the smallest id stays.
 
-    Only rows that may have to go take part in the last join.  Rows with a null
-    id stay, and rows that repeat the id of a group's first document stay with it.
+    A document is known by its id and text together, so null and repeated ids
+    do no harm; a null id is larger than all others.  Rows that repeat both the id and
+    the text of the document that stays are that document and stay too.  Only
+    rows that may have to go take part in the last join.
     """
-    groups = stored(group_near_copies(df, id_col, text_col, words, percent), "near-copies")
-    gone = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("gone")).distinct()
-    possible, clear = split_by_filter(df, id_col, gone, "gone")
+    key = F.xxhash64(F.col(id_col), F.col(text_col).cast("string"))
+    placed = near_groups(df.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), key.alias("key")), words, percent)
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "key"))["key"]
+    stays = placed.where("component is not null").groupBy(F.col("component").alias("of")).agg(first.alias("first"), F.count("*").alias("n")).where("n > 1")
+    gone = stored(placed.join(stays, F.col("component") == F.col("of")).where("key <> first").select(F.col("key").alias("gone")).distinct(), "near-copies")
+    mark = unused_name(df, "key")
+    possible, clear = split_by_filter(df.withColumn(mark, key), mark, gone, "gone")
     packed = possible.select(F.struct("*").alias("row"))
-    return clear.unionByName(packed.join(gone, F.col("row")[id_col] == F.col("gone"), "left_anti").select("row.*"))
+    return clear.unionByName(packed.join(gone, F.col("row")[mark] == F.col("gone"), "left_anti").select("row.*")).drop(mark)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

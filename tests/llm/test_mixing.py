@@ -63,3 +63,13 @@ def test_odd_rows(spark):
     assert {r["size"] for r in got.where("doc_id in (1, 2, 3)").collect()} == {0}
     assert mixing.mix_plan(spark.createDataFrame([], SCHEMA)).count() == 0
     assert {r.taken for r in mixing.mix_plan(documents(spark, [None, "", " "])).collect()} == {0}
+
+
+def test_rows_with_null_or_repeated_ids_are_taken_as_planned(spark):
+    # made up: 200 documents without an id, 200 that share ids two by two, some of them equal in id and text
+    rows = [(None, f"text {i}", "a") for i in range(200)] + [(i // 2, f"word {i // 4} " * (1 + i % 3 // 2), "b") for i in range(200)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    plan = mixing.mix_plan(df).selectExpr("doc_id", "int(first_at is not null) + int(second_at is not null) AS n").collect()
+    found = mixing.mixed(df).collect()
+    assert len(found) == sum(r.n for r in plan) and {tuple(r) for r in found} <= set(rows)
+    assert sum(r.doc_id is None for r in found) == sum(r.n for r in plan if r.doc_id is None)

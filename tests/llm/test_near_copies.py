@@ -102,3 +102,16 @@ def test_odd_rows(spark):
     assert [r for r in got if r[0] in (1, 2, 3)] == [(1, 0, 1), (2, 0, 2), (3, 0, 3)]
     assert [r[0] for r in got] == [1, 2, 3, 4, 5, 5, 5, 6, 7, None]
     assert near_copies.group_near_copies(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_of_each_group_one_document_stays_whatever_the_ids(spark):
+    # made up: near copies with a null id, with the id of another text, and two documents without an id
+    long = " ".join(f"word{i}" for i in range(100))
+    rows = [(1, long), (2, long + " more"), (None, long + " again"), (2, "something else altogether here now"), (None, "x y z"), (None, "a b c"),
+            (None, None), (3, None), (None, "one two three four five six seven"), (None, "One two three four five six seven")]
+    df = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'clash' AS key", "1 AS gone")
+    found = near_copies.drop_near_copies(df)
+    assert found.columns == df.columns
+    left = sorted(((r.doc_id, r.text) for r in found.collect()), key=str)
+    expected = [rows[0], *rows[3:8]]
+    assert [r for r in left if not str(r[1]).lower().startswith("one two")] == sorted(expected, key=str) and len(left) == len(expected) + 1
