@@ -124,13 +124,30 @@ def shingled(df: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def class_sets(df: DataFrame, size: int) -> DataFrame:
-    """``class`` and its ``shingles`` for rows of ``class`` and ``text``."""
+    """``class``, ``blocks`` and the ``shingles`` for rows of ``class``, ``blocks`` and ``text``; a task gives each class once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done: set[int] = set()
         for part in slices(batches, "text"):
-            sets = [signed(s) for s in shingle_sets(part.column(1), size)]
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.list_(pa.int64()))], ["class", "shingles"])
+            new = [i for i, c in enumerate(part.column("class").to_pylist()) if c not in done and not done.add(c)]
+            part = part.take(pa.array(new, pa.int64()))
+            if len(done) > REMEMBERED:
+                done.clear()
+            sets = [signed(s) for s in shingle_sets(part.column("text"), size)]
+            yield pa.RecordBatch.from_arrays([part.column("class"), part.column("blocks"), pa.array(sets, pa.list_(pa.int64()))], ["class", "blocks", "shingles"])
+
+    schema = df.select("class", "blocks", F.array(F.lit(0).cast("long")).alias("shingles")).schema
+    return small_batches(df.select("class", "blocks", "text")).mapInArrow(run, schema)
 
-    return small_batches(df.select("class", "text")).mapInArrow(run, "class long, shingles array<long>")
+
+def sets_in_blocks(docs: DataFrame, first: DataFrame, placed: DataFrame, size: int, *block: str) -> DataFrame:
+    """The classes of ``placed`` in their blocks, with their ``shingles`` from the text whose key ``first`` has.
+
+    A text travels once to learn its blocks, and its set once to each of them.
+    """
+    blocks = placed.groupBy("class").agg(F.collect_set(F.struct(*block)).alias("blocks"))
+    chosen = stored(first.join(blocks, "class"), "placed-texts")
+    texts = split_by_filter(docs.select("key", "text"), "key", chosen, "key")[0].join(chosen, "key")
+    return class_sets(texts, size).select("class", "shingles", F.explode("blocks").alias("at")).select("class", "shingles", "at.*")
 
 
 def links_in_blocks(members: DataFrame, percent: int, *block: str) -> DataFrame:
@@ -202,13 +219,11 @@ def class_links(docs: DataFrame, rows: DataFrame, size: int, percent: int) -> Da
     chosen = met.select("class").distinct()
     first = split_by_filter(rows.select("key", "class"), "class", chosen, "class")[0].join(chosen, "class").groupBy("class").agg(F.min("key").alias("key"))
     first = stored(first, "class-texts")
-    texts = split_by_filter(docs.select("key", "text"), "key", first, "key")[0].join(first, "key").dropDuplicates(["class"])
-    sets = stored(class_sets(texts, size), "class-sets")
 
     parts = met.groupBy("block").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("parts"))
     everywhere = F.when(F.col("class") == F.col("block"), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     placed = met.join(parts, "block").select("block", "class", "n", "parts", F.explode(F.coalesce(everywhere, F.array(F.pmod(F.xxhash64("class"), "parts")))).alias("part"))
-    links = stored(links_in_blocks(placed.join(sets, "class"), percent, "block", "part"), "links")
+    links = stored(links_in_blocks(sets_in_blocks(docs, first, placed, size, "block", "part"), percent, "block", "part"), "links")
 
     split = placed.where("parts > 1")
     if split.isEmpty():
@@ -221,7 +236,8 @@ def class_links(docs: DataFrame, rows: DataFrame, size: int, percent: int) -> Da
     apart = apart.join(sizes, "block").withColumn("other", F.pmod(F.xxhash64("class", F.lit(1)), "others"))
     every = split.join(sizes, "block").select("block", "class", "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("others") - 1)).alias("other"))
     again = apart.join(parts, "block").select("block", "class", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), "other")
-    across = links_in_blocks(every.unionByName(again).distinct().join(sets, "class"), percent, "block", "part", "other")
+    both = sets_in_blocks(docs, first, every.unionByName(again), size, "block", "part", "other")
+    across = links_in_blocks(both, percent, "block", "part", "other")
     return links.union(stored(across, "links"))
 
 
