@@ -123,6 +123,19 @@ def shingled(df: DataFrame, size: int, percent: int) -> DataFrame:
     return small_batches(df).mapInArrow(run, df.select("id", "key", F.lit(0).cast("long").alias("n_shingles"), F.lit(None).cast("long").alias("class"), F.array(F.lit(0).cast("long")).alias("pieces")).schema)
 
 
+def packed_set(shingles: np.ndarray) -> bytes:
+    """A set by the top 48 bits of its hashes, as differences with like bytes together; these compress well and still tell shingles apart."""
+    steps = np.diff(np.unique(shingles >> np.uint64(16)), prepend=np.uint64(0))
+    return steps.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].T.tobytes()
+
+
+def unpacked_set(packed: bytes) -> np.ndarray:
+    """The sorted 48-bit hashes of a packed set."""
+    steps = np.zeros((len(packed) // 6, 8), dtype=np.uint8)
+    steps[:, :6] = np.frombuffer(packed, np.uint8).reshape(6, -1).T
+    return np.cumsum(steps.view("<u8").ravel(), dtype=np.uint64)
+
+
 def class_sets(df: DataFrame, size: int) -> DataFrame:
     """``class``, ``blocks`` and the ``shingles`` for rows of ``class``, ``blocks`` and ``text``; a task gives each class once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,10 +145,10 @@ def class_sets(df: DataFrame, size: int) -> DataFrame:
             part = part.take(pa.array(new, pa.int64()))
             if len(done) > REMEMBERED:
                 done.clear()
-            sets = [signed(s) for s in shingle_sets(part.column("text"), size)]
-            yield pa.RecordBatch.from_arrays([part.column("class"), part.column("blocks"), pa.array(sets, pa.list_(pa.int64()))], ["class", "blocks", "shingles"])
+            sets = [packed_set(s) for s in shingle_sets(part.column("text"), size)]
+            yield pa.RecordBatch.from_arrays([part.column("class"), part.column("blocks"), pa.array(sets, pa.binary())], ["class", "blocks", "shingles"])
 
-    schema = df.select("class", "blocks", F.array(F.lit(0).cast("long")).alias("shingles")).schema
+    schema = df.select("class", "blocks", F.lit(b"").alias("shingles")).schema
     return small_batches(df.select("class", "blocks", "text")).mapInArrow(run, schema)
 
 
@@ -154,9 +167,8 @@ def links_in_blocks(members: DataFrame, percent: int, *block: str) -> DataFrame:
     """Links (``a``, ``b``) between similar classes among the ``members`` of each block."""
     def run(table: pa.Table) -> pa.Table:
         classes, rows = np.unique(table.column("class").to_numpy(), return_index=True)
-        shingles = table.column("shingles").combine_chunks()
-        flat, at = shingles.values.to_numpy().view(np.uint64), shingles.offsets.to_numpy()
-        tree = SignatureTree([np.sort(flat[at[i] : at[i + 1]]) for i in rows], percent)
+        shingles = table.column("shingles").take(pa.array(rows)).to_pylist()
+        tree = SignatureTree([unpacked_set(s) for s in shingles], percent)
         pairs = np.array(tree.links, dtype=np.int64).reshape(-1, 2)
         return pa.table({"a": classes[pairs[:, 0]], "b": classes[pairs[:, 1]]})
 
