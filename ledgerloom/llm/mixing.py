@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.bloom import split_by_filter
 from ledgerloom.llm.tables import stored
 from ledgerloom.sources.tables import read_table
 
@@ -125,12 +126,14 @@ def mixed(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
 
     A document that the mix takes in part is given whole.  A document is found
     again by its id and text; of rows that share both, each gets one of their
-    places in the plan.
+    places in the plan.  Only such rows are numbered; all others shuffle once.
     """
     plan = stored(mix_plan(df, id_col, text_col, source_col, key="key"), "mix-plan")
     nth = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     due = plan.select("key", nth.alias("nth"), F.array_compact(F.array("first_at", "second_at")).alias("times"))
-    packed = df.select(F.struct("*").alias("row"), F.xxhash64(id_col, text_col).alias("key")).withColumn("nth", nth)
+    repeated = plan.groupBy("key").count().where("count > 1").select("key")
+    maybe, single = split_by_filter(df.select(F.struct("*").alias("row"), F.xxhash64(id_col, text_col).alias("key")), "key", repeated, "key")
+    packed = single.withColumn("nth", F.lit(1)).unionByName(maybe.withColumn("nth", nth))
     return packed.join(due, ["key", "nth"]).select("row", "key", F.explode("times").alias("at")).orderBy("at", "key").select("row.*")
 
 
