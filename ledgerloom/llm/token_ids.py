@@ -28,13 +28,13 @@ def byte_symbols() -> dict[str, int]:
 
 
 def load_encoding(path: str) -> tiktoken.Encoding:
-    """The encoding of a byte-level BPE vocabulary file (JSON); special tokens are ordinary text."""
+    """The encoding of a byte-level BPE vocabulary file (JSON); its added tokens are found in any text that spells them out."""
     with open(path, encoding="utf-8") as file:
         model = json.load(file)
-    special = {t["content"] for t in model.get("added_tokens", [])}
+    added = {t["content"]: t["id"] for t in model.get("added_tokens", [])}
     symbols = byte_symbols()
-    ranks = {bytes(symbols[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    ranks = {bytes(symbols[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in added}
+    return tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 @lru_cache(maxsize=2)
@@ -45,4 +45,4 @@ def cached_encoding(path: str) -> tiktoken.Encoding:
 
 def token_ids(encoding: tiktoken.Encoding, text: str | None) -> np.ndarray:
     """The ids of a text as little-endian unsigned 32-bit numbers; a null text has none."""
-    return encoding.encode_to_numpy(text or "", disallowed_special=()).astype("<u4")
+    return encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4")

@@ -22,7 +22,6 @@ def vocabulary():
 
 def test_ids_equal_those_of_the_tokenizers_library(vocabulary):
     theirs = Tokenizer.from_file(vocabulary)
-    theirs.encode_special_tokens = True
     ours = load_encoding(vocabulary)
     parts = [*" \n\t abcd'srtéßж中👍,.!?0129<|>  ", "  ", "'s", "the", "<|endoftext|>", "\r\n", " ing", " "]
     draw = random.Random(1)
