@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.tables import stored
 
 
+def both_ends(df: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
+    """A row ``a``, ``b`` for each of the named pairs of columns in each row, in one pass."""
+    return df.select(F.inline(F.array(*[F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in pairs])))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``vertex`` and ``component`` (its smallest vertex) for every end of a link in columns ``a`` and ``b``.
 
@@ -19,10 +24,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     before = None
     while (now := links.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % (1 << 40))).first()) != before:
         before = now
-        both = links.union(links.select("b", "a"))
-        lowest = both.groupBy(F.col("a").alias("at")).agg(F.least(F.min("b"), F.first("a")).alias("low"))
-        larger = both.join(lowest, F.col("a") == F.col("at")).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        lowest = both_ends(links, ("a", "b"), ("b", "a")).groupBy(F.col("a").alias("at")).agg(F.min(F.least("a", "b")).alias("low"))
+        larger = links.join(lowest, F.col("b") == F.col("at")).select("a", F.col("low").alias("b")).distinct()
         lowest = larger.groupBy(F.col("a").alias("at")).agg(F.min("b").alias("low"))
         smaller = larger.join(lowest, F.col("a") == F.col("at"))
-        links = stored(smaller.select("b", "low").union(smaller.select("a", "low")).toDF("a", "b").where("a <> b").distinct(), "links")
+        links = stored(both_ends(smaller, ("b", "low"), ("a", "low")).where("a <> b").distinct(), "links")
     return links.select(F.col("a").alias("vertex"), F.col("b").alias("component")).union(links.select("b", "b").distinct())

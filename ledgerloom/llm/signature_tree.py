@@ -16,7 +16,19 @@ from dataclasses import dataclass
 
 import numpy as np
 
-FAN_OUT = 8
+FAN_OUT = 128
+
+
+@dataclass
+class Below:
+    """What bounds the overlap with each child of a node, one row or number a child."""
+
+    bits: np.ndarray
+    doubled: np.ndarray
+    smallest: np.ndarray
+    largest: np.ndarray
+    member: np.ndarray
+    leaves: bool
 
 
 @dataclass
@@ -27,6 +39,7 @@ class Node:
     largest: int
     member: int
     children: list[Node]
+    below: Below | None
     joined: bool  # all sets below are known to be linked
 
 
@@ -41,7 +54,8 @@ class SignatureTree:
 
     def __init__(self, sets: list[np.ndarray], percent: int):
         self.sets, self.percent = sets, percent
-        self.parent = list(range(len(sets)))
+        self.group = np.arange(len(sets))  # equal for sets known to be linked through some chain
+        self.members = [[i] for i in range(len(sets))]
         self.links: list[tuple[int, int]] = []
         width = max(10, int(max(map(len, sets), default=1) * 8).bit_length())
         order = sorted(range(len(sets)), key=lambda i: (sets[i][:1].tolist(), len(sets[i])))
@@ -55,44 +69,49 @@ class SignatureTree:
         marks = np.zeros(1 << width, dtype=bool)
         marks[self.sets[i] & np.uint64((1 << width) - 1)] = True
         size = len(self.sets[i])
-        return Node(np.packbits(marks).view(np.uint64), size - int(marks.sum()), size, size, i, [], True)
+        return Node(np.packbits(marks).view(np.uint64), size - int(marks.sum()), size, size, i, [], None, True)
 
     def above(self, nodes: list[Node]) -> Node:
-        bits = np.bitwise_or.reduce([n.bits for n in nodes])
-        return Node(bits, max(n.doubled for n in nodes), min(n.smallest for n in nodes), max(n.largest for n in nodes), nodes[0].member, nodes, len(nodes) == 1 and nodes[0].joined)
-
-    def root(self, i: int) -> int:
-        while self.parent[i] != i:
-            self.parent[i] = i = self.parent[self.parent[i]]
-        return i
+        below = Below(np.stack([n.bits for n in nodes]), *(np.array([getattr(n, name) for n in nodes]) for name in ("doubled", "smallest", "largest", "member")), not any(n.children for n in nodes))
+        for node, bits in zip(nodes, below.bits, strict=True):
+            node.bits = bits  # the same memory
+        joined = len(nodes) == 1 and nodes[0].joined
+        return Node(np.bitwise_or.reduce(below.bits), int(below.doubled.max()), int(below.smallest.min()), int(below.largest.max()), nodes[0].member, nodes, below, joined)
+
+    def link(self, a: int, b: int) -> None:
+        """Note a link between sets of two groups; the smaller group joins the larger one."""
+        self.links.append((a, b))
+        small, large = sorted((self.group[a], self.group[b]), key=lambda g: len(self.members[g]))
+        self.group[self.members[small]] = large
+        self.members[large] += self.members[small]
 
     def is_joined(self, node: Node) -> bool:
         if not node.joined:
-            node.joined = all(map(self.is_joined, node.children)) and len({self.root(c.member) for c in node.children}) == 1
+            node.joined = all(map(self.is_joined, node.children)) and bool((self.group[node.below.member] == self.group[node.member]).all())
         return node.joined
 
-    def possible(self, x: Node, y: Node) -> bool:
-        """Whether any pair under the two nodes could be similar enough."""
-        if 100 * min(x.largest, y.largest) < self.percent * max(x.smallest, y.smallest):
-            return False
-        overlap = int(np.bitwise_count(x.bits & y.bits).sum()) + min(x.doubled, y.doubled)
-        return (100 + self.percent) * overlap >= self.percent * (x.smallest + y.smallest)
+    def possible(self, x: Below, y: Node) -> np.ndarray:
+        """The children in ``x`` below which a set could be similar enough to one under ``y``, and not known to be linked to it."""
+        apart = self.group[x.member] != self.group[y.member] if x.leaves and not y.children else np.ones(len(x.member), dtype=bool)
+        if not apart.any():
+            return np.flatnonzero(apart)
+        sizes = 100 * np.minimum(x.largest, y.largest) >= self.percent * np.maximum(x.smallest, y.smallest)
+        overlap = np.bitwise_count(x.bits & y.bits).sum(1, dtype=np.int64) + np.minimum(x.doubled, y.doubled)
+        return np.flatnonzero(apart & sizes & ((100 + self.percent) * overlap >= self.percent * (x.smallest + y.smallest)))
 
     def within(self, node: Node) -> None:
         for i, child in enumerate(node.children):
             self.within(child)
-            for other in node.children[:i]:
-                self.between(other, child)
+            for other in self.possible(node.below, child):
+                if other < i:
+                    self.between(node.children[other], child)
 
     def between(self, x: Node, y: Node) -> None:
-        if self.is_joined(x) and self.is_joined(y) and self.root(x.member) == self.root(y.member):
-            return
-        if not self.possible(x, y):
+        if self.group[x.member] == self.group[y.member] and self.is_joined(x) and self.is_joined(y):
             return
         if x.children or y.children:
             wide, other = (x, y) if len(x.children) >= len(y.children) else (y, x)
-            for child in wide.children:
-                self.between(child, other)
+            for i in self.possible(wide.below, other):
+                self.between(wide.children[i], other)
         elif similar(self.sets[x.member], self.sets[y.member], self.percent):
-            self.parent[self.root(x.member)] = self.root(y.member)
-            self.links.append((x.member, y.member))
+            self.link(x.member, y.member)
