@@ -132,6 +132,29 @@ def merge_latest(batch: DataFrame, root: str, keys: Sequence[str], order_col: st
     return replace_parts(L.latest_per_key(rows, keys, order_col).select(*batch.columns), root, bucket, touched, {"buckets": buckets})
 
 
+def withdraw(delivered: DataFrame, faulty: Column, root: str, keys: Sequence[str], order_col: str) -> Version | None:
+    """Take ``faulty`` rows back out of a table that ``merge_latest`` keeps, and restore what they had overwritten.
+
+    ``delivered`` holds all rows that ever came in.  A key whose current row is
+    faulty gets the one it would have without such rows, or goes if it has no other.
+    Only parts with such keys are written, all at once; doing it again changes nothing.
+    A condition that is NULL for a row doesn't hold for it.
+    """
+    spark = delivered.sparkSession
+    before = current(spark, root)
+    if before is None:
+        return None
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(before.notes["buckets"]))
+    sound = ~F.coalesce(faulty, F.lit(False))
+    touched = {str(row[0]) for row in read_parts(spark, root, version=before).where(~sound).select(bucket).distinct().collect()}
+    if not touched:
+        return before
+    held = read_parts(spark, root, touched, before)
+    again = delivered.where(bucket.cast("string").isin(*touched)).select(*held.columns)
+    rows = held.unionByName(again).where(sound)
+    return replace_parts(L.latest_per_key(rows, keys, order_col).select(*held.columns), root, bucket, touched)
+
+
 def backfill(source: DataFrame, root: str, date_col: str, start: str, end: str) -> DataFrame:
     """Reload the days in ``[start, end)`` of a table with one part per day, and return the whole table.
 

@@ -380,6 +380,10 @@ WHERE rn = 1
 # The same rows with the time of the fetch that each comes from.
 FEED_EVENTS_FETCHED_SQL = FEED_EVENTS_LATEST_SQL.replace("repo_id, extra_data\nFROM (SELECT *", "repo_id, extra_data, fetched_at\nFROM (SELECT *")
 
+# The latest version of each event among rows that the source "api" did not deliver.
+FEED_SOURCE_WITHDRAWAL_SQL = FEED_EVENTS_LATEST_SQL.replace(
+    "  FROM feed_events\n", "  FROM feed_events WHERE json_extract_string(extra_data, '$.source') IS DISTINCT FROM 'api'\n")
+
 FEED_STREAM_INGEST_SQL = """
 SELECT id, type, public, epoch_us(CAST(created_at AS TIMESTAMPTZ)) / 1e6 AS created_at,
        actor.id AS actor____id, actor.login AS actor____login, repo.id AS repo_id, extra_data, fetched_at

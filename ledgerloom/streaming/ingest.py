@@ -185,6 +185,23 @@ def feed_stream_merge_parts(spark: SparkSession, folder: str, target_root: str |
     return spark.createDataFrame([], flat.schema) if state is None else state
 
 
+def feed_source_withdrawal(spark: SparkSession, folder: str, source: str = "api", target_root: str | None = None,
+                           checkpoint: str | None = None) -> DataFrame:
+    """Bring the event table up to date, then take out everything that ``source`` delivered.
+
+    An event that the source had changed gets back its latest version from the others.  Rows name
+    their source in the JSON text of ``extra_data``; rows that name none stay.
+    """
+    from ledgerloom.plans.feed import flatten_events, read_feed
+
+    target_root, checkpoint = _run_paths(spark, "feed_withdrawal", target_root, checkpoint)
+    events = feed_stream_merge_parts(spark, folder, target_root, checkpoint)
+    delivered = flatten_events(read_feed(spark, folder), with_fetched_at=True)
+    parts.withdraw(delivered, F.get_json_object("extra_data", "$.source") == source, target_root, ["id"], "fetched_at")
+    left = parts.read_parts(spark, target_root)
+    return (events if left is None else left).drop("fetched_at")
+
+
 def city_weather_daily(spark: SparkSession, folder: str, target_root: str | None = None,
                        checkpoint: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Keep each city's daily temperatures current while readings arrive, in any order and some more than once.

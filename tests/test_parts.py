@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.parts import NO_PART, backfill, current, merge_latest, read_parts, replace_parts
+from ledgerloom.operators.parts import NO_PART, backfill, current, merge_latest, read_parts, replace_parts, withdraw
 
 
 def rows(df):
@@ -41,9 +41,26 @@ def test_backfill_takes_out_days_that_the_source_lost(spark, scratch):
     assert [r[0] for r in rows(backfill(source.limit(0), scratch, "day", "2024-01-01", "2024-01-03"))] == [3, 4]
 
 
+def test_withdrawal_restores_what_faulty_rows_had_overwritten(spark, scratch):
+    # made up: a key that a faulty row changed, one that only faulty rows have, one changed back since, and no key
+    delivered = spark.createDataFrame(
+        [(1, 1, "a", None), (1, 2, None, "bad"), (2, 1, "b", "bad"), (3, 1, "c", "bad"), (3, 2, "d", "good"), (None, 1, None, None), (None, 2, "e", "bad")],
+        "id long, at int, what string, source string",
+    )
+    merge_latest(delivered, scratch, ["id"], "at", buckets=8)
+    sound = sorted([(1, 1, "a", None), (3, 2, "d", "good"), (None, 1, None, None)], key=str)
+    after = withdraw(delivered, F.col("source") == "bad", scratch, ["id"], "at")
+    assert rows(read_parts(spark, scratch)) == sound
+    assert withdraw(delivered, F.col("source") == "bad", scratch, ["id"], "at") == after
+    assert withdraw(delivered, F.col("source") == "unknown", scratch, ["id"], "at") == after
+    merge_latest(spark.createDataFrame([(2, 3, "f", None)], delivered.schema), scratch, ["id"], "at")
+    assert (2, 3, "f", None) in rows(read_parts(spark, scratch))
+
+
 def test_odd_tables(spark, scratch):
     assert current(spark, scratch) is None and read_parts(spark, scratch) is None
     empty = spark.createDataFrame([], "id long, at int")
+    assert withdraw(empty, F.lit(True), scratch, ["id"], "at") is None
     assert merge_latest(empty, scratch, ["id"], "at") is None
     replace_parts(empty, scratch, F.col("id"))
     assert read_parts(spark, scratch).count() == 0
