@@ -51,6 +51,11 @@ def read_table_stream(spark: SparkSession, folder: str, name: str, schema: T.Str
     return read_landing(spark, path, schema, None, files_per_batch)
 
 
+def read_deliveries(spark: SparkSession, folder: str, name: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """A stream over everything in ``folder`` whose name begins with ``name``: Parquet files, and folders of them."""
+    return read_landing(spark, os.path.join(folder, f"{name}*.parquet"), schema, None, files_per_batch)
+
+
 def drop_replays(stream: DataFrame, keys: Sequence[str], event_time: str, delay: str) -> DataFrame:
     """Drop rows whose keys were already seen within ``delay`` of event time.
 
@@ -141,7 +146,7 @@ def feed_stream_ingest(spark: SparkSession, folder: str, sink: str | None = None
     from ledgerloom.plans.feed import feed_schema, flatten_events
 
     sink, checkpoint = _run_paths(spark, "feed_stream", sink, checkpoint)
-    stream = read_landing(spark, folder, feed_schema(spark, folder), "feed_events*.parquet", files_per_batch)
+    stream = read_deliveries(spark, folder, "feed_events", feed_schema(spark, folder), files_per_batch)
     stream_ingest(stream, lambda s: flatten_events(s, with_fetched_at=True), sink, checkpoint)
     return spark.read.parquet(sink)
 
@@ -152,7 +157,7 @@ def weather_stream_ingest(spark: SparkSession, folder: str, sink: str | None = N
     from ledgerloom.plans.weather import FLAT_SCHEMA, WEATHER_SCHEMA, flatten_weather
 
     sink, checkpoint = _run_paths(spark, "weather_stream", sink, checkpoint)
-    stream = read_landing(spark, folder, WEATHER_SCHEMA, "weather_readings*.parquet", files_per_batch)
+    stream = read_deliveries(spark, folder, "weather_readings", WEATHER_SCHEMA, files_per_batch)
     stream_ingest(stream, flatten_weather, sink, checkpoint)
     return spark.read.schema(FLAT_SCHEMA).parquet(sink)
 
@@ -163,7 +168,7 @@ def feed_stream_merge(spark: SparkSession, folder: str, target_root: str | None
     from ledgerloom.plans.feed import feed_schema, flatten_events
 
     target_root, checkpoint = _run_paths(spark, "feed_merge", target_root, checkpoint)
-    stream = read_landing(spark, folder, feed_schema(spark, folder), "feed_events*.parquet", files_per_batch)
+    stream = read_deliveries(spark, folder, "feed_events", feed_schema(spark, folder), files_per_batch)
     flat = flatten_events(stream, with_fetched_at=True)
     stream_merge(flat, target_root, ["id"], "fetched_at", checkpoint)
     state = current_state(spark, target_root)

@@ -99,6 +99,18 @@ def test_feed_stream_restart_neither_loses_nor_repeats(spark, odd, scratch):
     assert rows_of_spark(merged) == rows_of_spark(expected)
 
 
+def test_streams_read_tables_stored_as_folders(spark, odd, scratch):
+    from ledgerloom.plans import weather
+
+    landing = os.path.join(scratch, "landing")
+    for name in ("feed_events", "weather_readings"):
+        _split_table(os.path.join(odd, f"{name}.parquet"), os.path.join(landing, f"{name}.parquet"), "part", 3)
+    events = feed.flatten_events(feed.read_feed(spark, odd), with_fetched_at=True)
+    assert rows_of_spark(ingest.feed_stream_ingest(spark, landing)) == rows_of_spark(events)
+    assert rows_of_spark(ingest.feed_stream_merge(spark, landing)) == rows_of_spark(feed.feed_events_latest(feed.read_feed(spark, odd)))
+    assert rows_of_spark(ingest.weather_stream_ingest(spark, landing)) == rows_of_spark(weather.flatten_weather(weather.read_weather(spark, odd)))
+
+
 def test_weather_stream_equals_batch(spark, odd, scratch):
     from ledgerloom.plans import weather
 
