@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.tables import small_batches, stored, unused_name
+from ledgerloom.llm.tables import stored, unused_name
+from ledgerloom.session import small_batches
 from ledgerloom.sources.tables import read_table
 
 #: 64 MB: what the filter takes at most on the driver and on each executor.

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import crf
 from ledgerloom.llm.samples import drawn, id_remainder, texts_of
-from ledgerloom.llm.tables import small_batches
 from ledgerloom.llm.textscan import IS_PUNCTUATION, LOWER, Words, scan, slices, text_slices, word_hashes
+from ledgerloom.session import small_batches
 from ledgerloom.sources.tables import read_table
 
 SEQUENCE = 64

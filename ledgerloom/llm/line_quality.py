@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import crf
 from ledgerloom.llm.samples import drawn, texts_of
-from ledgerloom.llm.tables import small_batches
 from ledgerloom.llm.textscan import Words, mix, scan, slices, span_hashes, text_slices, window_starts, word_hashes
+from ledgerloom.session import small_batches
 from ledgerloom.sources.tables import read_table
 
 TRAINING_ROWS = 4000

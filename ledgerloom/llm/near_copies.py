@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.bloom import meetings, split_by_filter
 from ledgerloom.llm.components import connected_components
 from ledgerloom.llm.signature_tree import SignatureTree
-from ledgerloom.llm.tables import small_batches, stored, unused_name, with_key
+from ledgerloom.llm.tables import stored, unused_name, with_key
 from ledgerloom.llm.textscan import mix, scan, signed, slices, span_hashes, window_starts, word_hashes
+from ledgerloom.session import small_batches
 from ledgerloom.sources.tables import read_table
 
 WORDS, PERCENT = 5, 80

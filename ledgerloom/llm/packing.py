@@ -25,9 +25,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.tables import small_batches
 from ledgerloom.llm.textscan import slices
 from ledgerloom.llm.token_ids import cached_encoding, token_ids
+from ledgerloom.session import small_batches
 from ledgerloom.sources.tables import read_table
 
 WINDOW = 1024

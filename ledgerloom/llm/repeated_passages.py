@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.bloom import meetings, split_by_filter
-from ledgerloom.llm.tables import small_batches, stored, with_key
+from ledgerloom.llm.tables import stored, with_key
 from ledgerloom.llm.textscan import Words, mix, scan, signed, slices, span_hashes, text_bytes, window_starts, word_hashes
+from ledgerloom.session import small_batches
 from ledgerloom.sources.tables import read_table
 
 WINDOW = 50

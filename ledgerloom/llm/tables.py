@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.session import run_folder
 
-BATCH_CONF, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 500
-
 
 def stored(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
@@ -43,15 +41,3 @@ def unused_name(df: DataFrame, base: str) -> str:
     while name.lower() in taken:
         name = f"_{name}"
     return name
-
-
-def small_batches(df: DataFrame) -> DataFrame:
-    """``df`` itself, once its session hands rows to Python in batches that long texts can't swell.
-
-    A batch is held several times over, by the JVM and by its Python worker.
-    Lower limits that the session already has are left alone.
-    """
-    conf = df.sparkSession.conf
-    if not 0 < int(conf.get(BATCH_CONF)) <= BATCH_ROWS:
-        conf.set(BATCH_CONF, str(BATCH_ROWS))
-    return df

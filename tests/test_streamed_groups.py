@@ -5,7 +5,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.enrich import apply_in_order, embed_tokens, enrich_text
+from ledgerloom.operators.enrich import apply_in_order, embed_tokens, enrich_text, tokenize
 from ledgerloom.plans import articles, pizza, weather
 from ledgerloom.sources import files
 
@@ -91,6 +91,20 @@ def test_long_documents_are_embedded_in_bounded_batches(spark, monkeypatch):
     assert [(r.doc_id, r.position, r.vector) for r in found] == [(1, i, [float(i)] * 3) for i in range(25)] + [(3, 0, [9.0] * 3)]
 
 
+def test_a_tokenizer_gets_few_long_texts_at_once(spark):
+    def letters():
+        class Tokenizer:
+            def encode_batch(self, texts):
+                assert sum(map(len, texts)) <= (1 << 20) + 50_000
+                return [[ord(c) for c in t[::10_000]] for t in texts]
+        return Tokenizer()
+
+    # made up: texts of one repeated letter, some empty or NULL
+    docs = spark.range(0, 400, 1, 1).select("id", F.when(F.col("id") % 7 > 0, F.repeat(F.lit("a"), (F.col("id") % 5 * 10_000).cast("int"))).alias("t"))
+    found = {r.id: (r.token_ids, r.n_tokens) for r in tokenize(docs, "id", "t", letters).collect()}
+    assert found == {i: ([97] * (i % 5), i % 5) if i % 7 else (None, 0) for i in range(400)}
+
+
 # texts made up for the test: white space, quotes, line ends, marks of both formats, NULL beside empty
 TEXTS = [None, "", " ", ' "a", b\n', "\ttab\r\nline\rend ", "\\", '\\"', '""', "null", "é👍 x", "\\N", "a,b;c", '"', " ", "#x", "{}"]
 
