@@ -297,8 +297,9 @@ def summarize_groups(df: DataFrame, group: str, order: str, samples: int = 5) ->
     and ``mean`` of numbers, and ``samples``: the column's values, as text, in
     the summary's first rows by ``order`` (unique).
 
-    Equal values of a column are counted first, so grouping sets run over value
-    counts.  Rows whose group is NULL count for the whole table only.
+    Equal values of a column are counted first, so all figures come from value
+    counts.  Rows whose group is NULL count for the whole table only.  Whole rows
+    are sorted only once all but the first of each group are gone.
     """
     numbers = set(numeric_columns(df))
     cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(_q(c)).cast("string").alias("text"),
@@ -306,19 +307,26 @@ def summarize_groups(df: DataFrame, group: str, order: str, samples: int = 5) ->
     values = df.select(F.col(_q(group)).alias("summary_of"), F.explode(cells).alias("cell")).select("summary_of", "cell.*")
     counts = values.groupBy("summary_of", "column_name", "text", "number").agg(F.count("text").alias("n"))
     total = F.sum(F.when(F.col("n") > 0, F.col("number") * F.col("n")))
-    stats = counts.groupingSets([["summary_of", "column_name"], ["column_name"]], "summary_of", "column_name").agg(
-        F.grouping("summary_of").alias("whole"), F.sum("n").alias("filled"), F.count_distinct("text").alias("distinct_values"),
-        F.min("number").alias("minimum"), F.max("number").alias("maximum"), (total / F.sum(F.when(F.col("number").isNotNull(), F.col("n")))).alias("mean"))
-    stats = stats.where("whole = 1 OR summary_of IS NOT NULL")
+    figures = [F.sum("n").alias("filled"), F.count("text").alias("distinct_values"), F.min("number").alias("minimum"), F.max("number").alias("maximum"),
+               (total / F.sum(F.when(F.col("number").isNotNull(), F.col("n")))).alias("mean")]
+    of_groups = counts.groupBy("summary_of", "column_name").agg(*figures).withColumn("whole", F.lit(0))
+    of_table = counts.groupBy("column_name", "text", "number").agg(F.sum("n").alias("n")).groupBy("column_name").agg(*figures)
+    stats = of_groups.unionByName(of_table.withColumns({"summary_of": F.lit(None).cast("string"), "whole": F.lit(1)}))
 
     by_order = Window.partitionBy("summary_of").orderBy("at")
+    place = F.row_number().over(by_order)
+    keys = df.select(F.col(_q(group)).alias("summary_of"), F.col(order).alias("at")).where("summary_of IS NOT NULL")
+    last = keys.withColumn("place", place).where(F.col("place") <= samples).groupBy("summary_of").agg(F.max("at").alias("last"))
     rows = df.select(F.col(_q(group)).alias("summary_of"), F.col(order).alias("at"), cells.alias("cells"))
-    first = rows.where("summary_of IS NOT NULL").withColumn("place", F.row_number().over(by_order)).where(F.col("place") <= samples).drop("place")
+    first = rows.join(F.broadcast(last), "summary_of").where("at IS NULL OR at <= last").drop("last")  # one row per group
+    first = first.withColumn("place", place).where(F.col("place") <= samples).drop("place")
     first = first.withColumn("whole", F.lit(0)).union(rows.orderBy("at").limit(samples).withColumns({"summary_of": F.lit(None).cast("string"), "whole": F.lit(1)}))
     sampled = first.select("whole", "summary_of", "at", F.explode("cells").alias("cell")).groupBy("whole", "summary_of", "cell.column_name").agg(
         F.sort_array(F.collect_list(F.struct("at", F.col("cell.text").alias("text")))).getField("text").alias("samples"))
-    same = (stats.whole == sampled.whole) & stats.summary_of.eqNullSafe(sampled.summary_of) & (stats.column_name == sampled.column_name)
-    return stats.join(sampled, same).select(stats.summary_of, stats.column_name, "filled", "distinct_values", "minimum", "maximum", "mean", "samples")
+    # NULL has a name of its own, so rows without a group find no samples as a group
+    named = F.coalesce(F.concat(F.lit("="), "summary_of"), F.lit(""))
+    return stats.withColumn("name", named).join(sampled.withColumn("name", named).drop("summary_of"), ["whole", "name", "column_name"]).select(
+        "summary_of", "column_name", "filled", "distinct_values", "minimum", "maximum", "mean", "samples")
 
 
 #: Size of a sketch of distinct values as a power of 2; its estimates are off by 0.4 % (one standard error).

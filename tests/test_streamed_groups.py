@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.enrich import apply_in_order, embed_tokens, enrich_text, tokenize
+from ledgerloom.operators.profile import summarize_groups
 from ledgerloom.plans import articles, pizza, weather
 from ledgerloom.sources import files
 
@@ -69,6 +70,23 @@ def test_each_summary_is_asked_for_once_and_stored_with_its_figures(spark, odd,
     assert whole["revenue"].mean == pytest.approx(cleaned.agg(F.avg("revenue")).first()[0])
 
 
+def test_summaries_sort_keys_and_not_whole_rows(spark, capsys):
+    # made up: an empty group beside rows without one
+    rows = [(i, ["a", "", None][i % 3], None if i % 4 else i / 2) for i in range(60)]
+    found = summarize_groups(spark.createDataFrame(rows, "id long, g string, x double"), "g", "id", 2)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "Expand" not in plan and "BroadcastHashJoin [summary_of" in plan
+    expected = {}
+    for name in (None, "a", ""):
+        own = [r for r in rows if name is None or r[1] == name]
+        for at, column in enumerate(("id", "g", "x")):
+            there = [r[at] for r in own if r[at] is not None]
+            numbers = (min(there), max(there), pytest.approx(sum(there) / len(there))) if column != "g" else (None,) * 3
+            expected[name, column] = (len(there), len(set(there)), *numbers, [None if r[at] is None else str(r[at]) for r in own[:2]])
+    assert {(r[0], r[1]): tuple(r[2:]) for r in found.collect()} == expected
+
+
 def test_another_model_gives_its_own_answers(spark, scratch):
     df = spark.createDataFrame([("abc",)], "t string")
     for name in ("one", "two", "one"):
