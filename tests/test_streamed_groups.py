@@ -1,5 +1,8 @@
 """Groups of any size treated in order, summaries by a model, and files that keep every character."""
 
+import os
+import subprocess
+import sys
 from collections import defaultdict
 
 import pytest
@@ -123,6 +126,19 @@ def test_a_tokenizer_gets_few_long_texts_at_once(spark):
     assert found == {i: ([97] * (i % 5), i % 5) if i % 7 else (None, 0) for i in range(400)}
 
 
+def test_the_threads_of_a_tokenizer_do_not_grow_with_the_machine():
+    script = """if True:
+        import os
+        from ledgerloom.plans.documents import TOKENIZER_THREADS, public_byte_bpe
+        tokenizer = public_byte_bpe()
+        before = len(os.listdir("/proc/self/task"))
+        tokenizer.encode_batch(["one two three"] * 100)
+        assert 0 < len(os.listdir("/proc/self/task")) - before <= TOKENIZER_THREADS
+    """
+    env = {k: v for k, v in os.environ.items() if k not in ("RAYON_NUM_THREADS", "TOKENIZERS_PARALLELISM")}
+    subprocess.run([sys.executable, "-c", script], env=env, check=True)
+
+
 # texts made up for the test: white space, quotes, line ends, marks of both formats, NULL beside empty
 TEXTS = [None, "", " ", ' "a", b\n', "\ttab\r\nline\rend ", "\\", '\\"', '""', "null", "é👍 x", "\\N", "a,b;c", '"', " ", "#x", "{}"]
 
