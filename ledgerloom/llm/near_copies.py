@@ -6,8 +6,9 @@
    pieces than that, so at least one piece with shingles in it is the same in
    both.  Classes that share the content of a piece meet at the smallest class
    that has it.  Nothing can be missed, and chance meetings are rare.
-3. The classes that meet in one place form a block; a signature tree finds the
-   similar pairs in it.  A large block is split, with its meeting class in every
+3. The classes that meet in one place form a block.  Small bitmaps of the sets
+   travel first and rule out most classes; of the others the whole sets follow,
+   and a signature tree finds the similar pairs.  A large block is split, with its meeting class in every
    part; pairs across parts are then compared where the parts have not already
    been linked.
 4. Connected components of the links are the groups.
@@ -40,6 +41,8 @@ BLOCK_SHINGLES = 1 << 22
 GATHERED = 1 << 20
 #: Classes that a task remembers, so that copies in its split are cut into pieces once.
 REMEMBERED = 1 << 20
+#: Classes in one block at most whose bitmaps are compared; the sets of a larger block all travel.
+BITMAPS = 1 << 12
 
 
 def shingle_sets(column: pa.Array, size: int) -> list[np.ndarray]:
@@ -103,25 +106,59 @@ def piece_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found) if found else shingles[:0]
 
 
+def bitmap(shingles: np.ndarray) -> bytes:
+    """Two to four bits for each shingle of a set, at least 64; those are set that the low bits of the hashes name."""
+    marks = np.zeros(1 << max(6, (2 * len(shingles)).bit_length()), dtype=bool)
+    marks[shingles & np.uint64(len(marks) - 1)] = True
+    return np.packbits(marks, bitorder="little").tobytes()
+
+
+def maybe_similar(bitmaps: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets could be similar to another one, by their bitmaps and sizes; no similar pair is ruled out.
+
+    Two sets share at most as many shingles as their bitmaps share bits, plus
+    those that fell on one bit within a set.  The longer bitmap is folded to the
+    length of the shorter one; similar sets are less than a factor of two apart.
+    """
+    found = np.zeros(len(bitmaps), dtype=bool)
+    lengths = np.array(list(map(len, bitmaps)))
+    for length in np.unique(lengths):
+        near = np.flatnonzero((lengths == length) | (lengths == 2 * length))
+        bits = np.stack([np.bitwise_or.reduce(np.frombuffer(bitmaps[i], np.uint64).reshape(-1, length // 8)) for i in near])
+        size = sizes[near]
+        doubled = size - np.bitwise_count(bits).sum(1, dtype=np.int64)
+        for at in np.flatnonzero(lengths[near] == length):
+            close = np.flatnonzero(100 * np.minimum(size, size[at]) >= percent * np.maximum(size, size[at]))
+            overlap = np.bitwise_count(bits[close] & bits[at]).sum(1, dtype=np.int64) + np.minimum(doubled[close], doubled[at])
+            close = close[(close != at) & ((100 + percent) * overlap >= percent * (size[close] + size[at]))]
+            found[near[close]] = True
+            found[near[at]] |= len(close) > 0
+    return found
+
+
 def shingled(df: DataFrame, size: int, percent: int) -> DataFrame:
-    """For each row of ``id``, ``text`` and ``key``: the number of shingles, a key of the set, and its piece keys."""
+    """For each row of ``id``, ``text`` and ``key``: the number of shingles, a key of the set, its piece keys and its bitmap."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
         for part in slices(batches, "text"):
             sets = shingle_sets(part.column(1), size)
             classes = [int(signed(mix(np.add.reduce(mix(s), keepdims=True) ^ np.uint64(len(s))))[0]) if len(s) else None for s in sets]
-            pieces = []
+            pieces, bitmaps = [], []
             for s, c in zip(sets, classes, strict=True):
-                pieces.append(signed(piece_keys(s, percent)) if c is not None and c not in done else [])
+                new = c is not None and c not in done
+                pieces.append(signed(piece_keys(s, percent)) if new else [])
+                bitmaps.append(bitmap(s) if new else None)
                 done.add(c)
             if len(done) > REMEMBERED:
                 done.clear()
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), part.column(2), pa.array([len(s) for s in sets], pa.int64()), pa.array(classes, pa.int64()), pa.array(pieces, pa.list_(pa.int64()))],
-                ["id", "key", "n_shingles", "class", "pieces"],
+                [part.column(0), part.column(2), pa.array([len(s) for s in sets], pa.int64()), pa.array(classes, pa.int64()), pa.array(pieces, pa.list_(pa.int64())), pa.array(bitmaps, pa.binary())],
+                ["id", "key", "n_shingles", "class", "pieces", "bitmap"],
             )
 
-    return small_batches(df).mapInArrow(run, df.select("id", "key", F.lit(0).cast("long").alias("n_shingles"), F.lit(None).cast("long").alias("class"), F.array(F.lit(0).cast("long")).alias("pieces")).schema)
+    none = F.lit(None)
+    schema = df.select("id", "key", F.lit(0).cast("long").alias("n_shingles"), none.cast("long").alias("class"), F.array(F.lit(0).cast("long")).alias("pieces"), none.cast("binary").alias("bitmap")).schema
+    return small_batches(df).mapInArrow(run, schema)
 
 
 def packed_set(shingles: np.ndarray) -> bytes:
@@ -183,6 +220,19 @@ def without_contained(met: DataFrame) -> DataFrame:
     return met.join(tops.where("low < high or low = block").select("block"), "block", "left_semi")
 
 
+def without_unlike(met: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``met`` (``class``, ``block``, ``n``) without classes that are similar to no other one in their block, as far as bitmaps tell."""
+    def run(table: pa.Table) -> pa.Table:
+        return table.select(["class", "block", "n"]).filter(pa.array(maybe_similar(table.column("bitmap").to_pylist(), table.column("n").to_numpy(), percent)))
+
+    sizes = met.groupBy("block").agg((F.count("*") <= BITMAPS).alias("few"), (F.sum("n") <= BLOCK_SHINGLES).alias("small"))
+    sized = met.join(sizes.select("block", (F.col("few") & F.col("small")).alias("compared")), "block").select("class", "block", "n", "compared")
+    chosen = stored(sized.where("compared").select("class").distinct(), "compared-classes")
+    bitmaps = split_by_filter(rows.where("bitmap is not null").select("class", "bitmap"), "class", chosen, "class")[0].groupBy("class").agg(F.first("bitmap").alias("bitmap"))
+    compared = sized.where("compared").join(bitmaps, "class").select("class", "block", "n", "bitmap")
+    return compared.groupBy("block").applyInArrow(run, "class long, block long, n long").unionByName(sized.where("not compared").drop("compared"))
+
+
 def repeated_pieces(rows: DataFrame, ranges: int) -> DataFrame:
     """Short forms (``short``, see ``short_piece``) of the piece keys that several of ``rows`` have, and of very few others.
 
@@ -228,7 +278,7 @@ def class_links(docs: DataFrame, rows: DataFrame, size: int, percent: int) -> Da
     met = meetings(pieces, "piece", "class").select("class", F.col("low").alias("block")).distinct()
     met = without_contained(stored(met, "all-meetings"))
     met = met.join(rows.groupBy("class").agg(F.first("n_shingles").alias("n")), "class")
-    met = stored(met, "meetings")
+    met = stored(without_unlike(stored(met, "meetings"), rows, percent), "possible-links")
     chosen = met.select("class").distinct()
     first = split_by_filter(rows.select("key", "class"), "class", chosen, "class")[0].join(chosen, "class").groupBy("class").agg(F.min("key").alias("key"))
     first = stored(first, "class-texts")
@@ -258,7 +308,7 @@ def near_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """``id``, ``key``, ``n_shingles`` and ``component`` (null without shingles) for each row of ``docs`` (``id``, ``text``, ``key``)."""
     rows = stored(shingled(docs, words, percent), "shingled")
     groups = connected_components(class_links(docs, rows, words, percent))
-    known, single = split_by_filter(rows.drop("pieces"), "class", groups, "vertex")
+    known, single = split_by_filter(rows.drop("pieces", "bitmap"), "class", groups, "vertex")
     joined = known.join(groups, F.col("class") == F.col("vertex"), "left").select(*single.columns, F.coalesce("component", "class").alias("component"))
     return stored(single.withColumn("component", F.col("class")).unionByName(joined).drop("class"), "placed")
 

@@ -71,6 +71,18 @@ def test_similar_sets_always_share_a_piece():
             assert len(np.intersect1d(near_copies.piece_keys(a, 85), near_copies.piece_keys(b, 85)))
 
 
+def test_bitmaps_rule_out_half_alike_sets_but_no_similar_ones():
+    random = np.random.default_rng(5)
+    for size in (1, 3, 20, 31, 32, 33, 600, 1024):
+        base = random.integers(0, 1 << 63, size * 2, dtype=np.uint64)
+        alike = [np.unique(base[:size]), np.unique(base[: size * 100 // 85])]
+        apart = [np.unique(np.concatenate([base[size // 2 : size], random.integers(0, 1 << 63, size, dtype=np.uint64)])) for _ in range(3)]
+        sets = alike + apart
+        found = near_copies.maybe_similar([near_copies.bitmap(s) for s in sets], np.array(list(map(len, sets))), 85)
+        assert found[:2].all()
+        assert size < 600 or not found[2:].any()
+
+
 def test_tree_links_what_all_pairs_link():
     draw = np.random.default_rng(5)
     sets = []
