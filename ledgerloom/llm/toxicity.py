@@ -4,6 +4,7 @@ Words are hashed to embeddings; filters over one, two and three words in a row
 slide over the whole text, the strongest response of each is kept, and a
 linear layer turns these into a score.  The model is trained with numpy on a
 bounded sample of labelled rows and is small enough to send to every task.
+Spark hashes the words of the sample, so the driver never holds its texts.
 
 How strongly the filters respond differs between languages, so the decision
 threshold is set for each on texts kept out of the fitting.  The language is
@@ -17,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +53,12 @@ class Texts:
         parts = [self.words[self.first[i] : self.first[i + 1]] for i in rows]
         return Texts(np.concatenate(parts) if parts else self.words[:0], np.cumsum([0, *map(len, parts)]))
 
+    def parts(self) -> Iterator[Texts]:
+        """All texts in their order, ``BATCH`` at a time, which keeps arrays with several values for each word small."""
+        for at in range(0, len(self.first) - 1, BATCH):
+            first = self.first[at : at + BATCH + 1]
+            yield Texts(self.words[first[0] : first[-1]], first - first[0])
+
 
 def hashed(column: pa.Array) -> Texts:
     """The words of each text, in lower case and without punctuation, as hash values from 1.
@@ -83,7 +91,7 @@ class Network:
 
     def tables(self) -> dict[int, np.ndarray]:
         """What each word adds to the response of each filter, by width and place in the window."""
-        return {w: np.stack([self.p["embed"] @ self.p[f"filter{w}"][j] for j in range(w)]) for w in WIDTHS}
+        return {w: self.p["embed"] @ self.p[f"filter{w}"] for w in WIDTHS}
 
     def pooled(self, texts: Texts, tables: dict[int, np.ndarray]) -> tuple[np.ndarray, dict[int, np.ndarray]]:
         """The strongest response of every filter in every text, and all responses."""
@@ -98,7 +106,7 @@ class Network:
         return np.concatenate(found, axis=1), all_responses
 
     def logits(self, texts: Texts, tables: dict[int, np.ndarray]) -> np.ndarray:
-        return self.pooled(texts, tables)[0] @ self.p["out"] + self.p["bias"][0]
+        return np.concatenate([self.pooled(part, tables)[0] for part in texts.parts()]) @ self.p["out"] + self.p["bias"][0]
 
     def learn(self, texts: Texts, labels: np.ndarray) -> None:
         """One step on a batch; only the window that gave a filter its strongest response gets a gradient."""
@@ -144,13 +152,14 @@ class ToxicityModel:
 
 def spoken(texts: Texts, languages: np.ndarray) -> np.ndarray:
     """The number of the language whose words a text has most."""
-    return np.add.reduceat(languages[texts.words], texts.first[:-1], axis=0).argmax(1)
+    return np.concatenate([np.add.reduceat(languages[part.words], part.first[:-1], axis=0).argmax(1) for part in texts.parts()])
 
 
 def language_words(texts: Texts, langs: np.ndarray, vocabulary: int) -> np.ndarray:
     """Log-probability of each word in each language."""
-    words = np.repeat(langs, np.diff(texts.first))
-    counts = np.stack([np.bincount(texts.words[words == i], minlength=vocabulary) + 0.5 for i in range(langs.max(initial=0) + 1)], axis=1)
+    counts = np.full((vocabulary, langs.max(initial=0) + 1), 0.5)
+    for at, part in enumerate(texts.parts()):
+        np.add.at(counts, (part.words, np.repeat(langs[at * BATCH : (at + 1) * BATCH], np.diff(part.first))), 1)
     return np.log(counts / counts.sum(0)).astype(np.float32)
 
 
@@ -170,8 +179,14 @@ def fit(texts: list[str], labels: list[int], langs: list[str | None]) -> Toxicit
     """Train on labelled texts; None when there are none."""
     if not texts:
         return None
-    parts, y = [hashed(column) for column in text_slices(texts)], np.asarray(labels, dtype=np.float32)
+    parts = [hashed(column) for column in text_slices(texts)]
     data = Texts(np.concatenate([p.words for p in parts]), np.cumsum(np.concatenate([[0], *(np.diff(p.first) for p in parts)])))
+    return fit_hashed(data, labels, langs)
+
+
+def fit_hashed(data: Texts, labels: list[int], langs: list[str | None]) -> ToxicityModel:
+    """Train on the hashed words of labelled texts."""
+    y = np.asarray(labels, dtype=np.float32)
     lang = np.unique([x or "" for x in langs], return_inverse=True)[1]
     in_texts = np.zeros(BUCKETS, dtype=np.int32)
     for i in range(len(y)):
@@ -204,14 +219,30 @@ def fit(texts: list[str], labels: list[int], langs: list[str | None]) -> Toxicit
     return ToxicityModel(numbers, network, tables, languages, np.array(thresholds))
 
 
+def hashed_sample(rows: DataFrame) -> tuple[Texts, list[int], list[str | None]]:
+    """The words of a bounded sample with ``text``, ``label`` and ``lang``, hashed where the rows are; in the same order on every run."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            texts = hashed(part.column(0))
+            words = pa.ListArray.from_arrays(pa.array(texts.first, pa.int32()), pa.array(texts.words, pa.int32()))
+            yield pa.RecordBatch.from_arrays([words, *part.columns[1:]], ["words", "label", "lang", "order"])
+
+    rows = rows.select("text", "label", "lang", F.xxhash64("text").alias("order"))
+    numbers = small_batches(rows).mapInArrow(run, rows.select(F.array(F.lit(0)).alias("words"), "label", "lang", "order").schema)
+    sample = numbers.toArrow().sort_by([("order", "ascending"), ("label", "ascending")])
+    first = np.cumsum([0, *pc.list_value_length(sample["words"]).to_pylist()])
+    return Texts(pc.list_flatten(sample["words"]).to_numpy(), first), sample["label"].to_pylist(), sample["lang"].to_pylist()
+
+
 def train_on(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", label_col: str = "toxic"
 ) -> ToxicityModel | None:
-    """Fit a model on at most ``TRAINING_ROWS`` labelled documents; the driver holds only those."""
+    """Fit a model on at most ``TRAINING_ROWS`` labelled documents; the driver holds only the hashed words of those."""
     known = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).select(id_col, F.col(label_col).cast("int").alias("label"))
     rows = texts_of(docs, drawn(known, id_col, TRAINING_ROWS), id_col, text_col, F.col(lang_col).alias("lang"))
-    sample = rows.select("text", "label", "lang", F.xxhash64("text").alias("order")).toPandas().sort_values(["order", "label"])
-    return fit(sample["text"].tolist(), sample["label"].tolist(), sample["lang"].tolist())
+    sample, labelled, langs = hashed_sample(rows)
+    return fit_hashed(sample, labelled, langs) if labelled else None
 
 
 def score_toxicity(df: DataFrame, model: ToxicityModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -1,8 +1,10 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.llm import toxicity
 from tests.llm.rows import SCHEMA, documents, odd_documents
@@ -68,3 +70,18 @@ def test_training_takes_the_labelled_rows(spark, labelled):
     df = documents(spark, labelled[0][:400])
     labels = spark.createDataFrame(list(enumerate(labelled[1][:400])) + [(None, 1), (3000, None)], "doc_id long, toxic int")
     assert toxicity.train_on(df, labels) is not None
+
+
+def test_training_on_long_texts_takes_little_memory(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "EPOCHS", 1)
+    monkeypatch.setattr(toxicity, "LEAST_UPDATES", 1)
+    words = F.transform(F.sequence(F.lit(1), F.lit(1000)), lambda i: F.concat(F.lit("word"), F.abs(F.hash("id", i)) % 300))
+    docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.array_join(words, " ").alias("text"), F.lit("xx").alias("lang"))
+    labels = spark.range(2000).select(F.col("id").alias("doc_id"), (F.col("id") % 3 == 0).cast("int").alias("toxic"))
+    tracemalloc.start()
+    try:
+        assert toxicity.train_on(docs, labels) is not None
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 6 * 2000 * 1000 * 4  # six times the words as 4-byte numbers
