op12_near_vectors: tree levels end where they rule out little, and leaves are dealt out evenly

Symptom: while pairs of leaves are compared, a few tasks run about three times as long as the median; clumps of near copies are the worst.
Evidence: trees were split down to single vectors, so two leaves of 2,048 vectors took 2.6 s in Python, two clumps of 600 near copies 7.3 s; the last leaf of a label was also the join key of all its pairs.
Fix: levels end at the distance sought or at 512 vectors, and matrix products compare what is left; a hash decides which leaf of a pair is the join key, so no leaf gets them all.
Effect: at 0.6 GB of input CPU 335 -> 261 s, shuffle 0.24 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 14 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 11482 -> 2910 s, shuffle 8.68 -> 8.62 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 1.93 GB, longest task 267 -> 39 s, peak JVM execution memory of a task 201 -> 168 MB; with hot keys, at 0.6 GB of input CPU 828 -> 253 s, shuffle 0.20 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 210 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -4,7 +4,9 @@ A tree has nested levels: the nodes of a level hold the vectors within its radiu
 of their centre, the next level has half the radius, and a centre stays a centre
 further down.  Each node keeps how far its vectors really reach.  Two nodes whose
 centres are further apart than both reaches and the distance sought hold no pair;
-nodes that are close enough as a whole are linked without a look inside.
+nodes that are close enough as a whole are linked without a look inside.  Levels end
+where they rule out little: at the distance sought, or at nodes of few vectors.
+Matrix products compare those.
 """
 
 from __future__ import annotations
@@ -13,14 +15,14 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
-#: Vectors in nodes of this radius, as a share of the distance sought, are compared directly.
-FINEST = 0.25
+#: Nodes of at most so many vectors are compared directly.
+FEW = 512
 #: Distances are bounded this much more loosely than computed, so that rounding never decides.
 SLACK = 1e-7
-#: Nodes whose distances to others are taken at once.
+#: Nodes or vectors that are compared with others at once.
 STRIP = 256
 #: Links are reduced to a forest once this many have been found.
-MANY_LINKS = 1 << 20
+MANY_LINKS = 1 << 18
 
 
 @dataclass
@@ -37,33 +39,37 @@ def distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 
 def grow(points: np.ndarray, within: float) -> Node:
-    """The cover tree of ``points`` (unit vectors, one at least), down to nodes that are small against ``within``."""
+    """The cover tree of ``points`` (unit vectors, one at least), down to nodes of about the radius ``within``."""
     root = Node(0, float(distances(points[:1], points).max()), np.arange(len(points)))
     level, radius = [root], 1.0
-    while level and radius >= FINEST * within:
+    while level and radius >= within:
         below = []
         for node in level:
+            if len(node.members) <= FEW:
+                continue
             if node.reach <= radius:  # this level has the same node again
                 below.append(node)
                 continue
-            rest = node.members
+            rest = node.members  # the first one is the centre
             while len(rest):
-                centre = node.centre if rest is node.members else rest[0]
-                far = distances(points[centre : centre + 1], points[rest])[0]
-                near = far <= radius
-                near |= rest == centre  # whatever the rounding
-                node.children.append(Node(int(centre), float(far[near].max()), rest[near]))
-                rest = rest[~near]
-            below += [child for child in node.children if len(child.members) > 1]
+                tried = rest[: points.shape[1]]  # their distances take no more room than the vectors
+                apart = distances(points[tried], points[rest])
+                left = np.ones(len(rest), dtype=bool)
+                for i, far in enumerate(apart):
+                    if left[i]:
+                        near = left & (far <= radius)
+                        near[i] = True  # whatever the rounding
+                        node.children.append(Node(int(rest[i]), float(far[near].max()), rest[near]))
+                        left &= ~near
+                rest = rest[left]
+            below += node.children
         level, radius = below, radius / 2
     return root
 
 
 def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect the same vectors as ``a`` with ``b``: one from each vector to the smallest in its component."""
-    names, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
-    a, b = ends[: len(a)], ends[len(a) :]
-    low = np.arange(len(names))
+    low = np.arange(max(a.max(initial=-1), b.max(initial=-1)) + 1)
     while True:
         smaller = np.minimum(low[a], low[b])
         new = low.copy()
@@ -72,8 +78,11 @@ def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             np.minimum.at(new, low[side], smaller)
         new = new[new]
         if np.array_equal(new, low):
-            return names, names[low]
+            break
         low = new
+    linked = np.zeros(len(low), dtype=bool)
+    linked[a] = linked[b] = True
+    return np.flatnonzero(linked), low[linked]
 
 
 class Meeting:
@@ -115,22 +124,21 @@ class Meeting:
             self.link_all(a, b)
         elif not a.children and not b.children:
             self.compare(a, b)
-        elif a is b:
-            self.meet(a.children, a.children)
-        elif a.children and (a.reach >= b.reach or not b.children):
-            self.meet(a.children, [b])
         else:
-            self.meet([a], b.children)
+            self.meet(a.children or [a], b.children or [b])
 
     def compare(self, a: Node, b: Node) -> None:
         """Link the pairs of two nodes one by one, by their exact cosines."""
-        linked = np.argwhere(self.points[a.members] @ self.others[b.members].T >= self.cosine)
-        x, y = a.members[linked[:, 0]], b.members[linked[:, 1]]
-        if a is b:
-            x, y = x[x < y], y[x < y]
-        self.count(x, self.other_weights[y])
-        self.count(y + self.shift, self.weights[x])
-        self.keep(x, y + self.shift)
+        to = self.others[b.members].T
+        for start in range(0, len(a.members), STRIP):
+            strip = a.members[start : start + STRIP]
+            i, j = np.nonzero(self.points[strip] @ to >= self.cosine)
+            x, y = strip[i], b.members[j]
+            if a is b:
+                x, y = x[x < y], y[x < y]
+            self.count(x, self.other_weights[y])
+            self.count(y + self.shift, self.weights[x])
+            self.keep(x, y + self.shift)
 
     def link_all(self, a: Node, b: Node) -> None:
         """Link each vector of ``a`` with each of ``b``."""

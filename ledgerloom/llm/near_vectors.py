@@ -124,17 +124,27 @@ def leaves_of(placed: DataFrame) -> DataFrame:
     return stored(leaves.withColumn("leaf", F.monotonically_increasing_id()), "vector-leaves")
 
 
-def links_between(leaves: DataFrame, cosine: float) -> DataFrame:
-    """``class``, ``low`` (a class that it is linked with through links of this task) and ``n`` (vectors linked directly)."""
+def near_leaves(leaves: DataFrame, cosine: float) -> DataFrame:
+    """Each pair of leaves that may hold linked vectors once, as ``leaf`` and ``other``; a leaf may also meet itself.
+
+    A hash says which leaf of a pair comes first, so that every leaf of a label is the
+    ``other`` one about equally often; tasks get their pairs by it.
+    """
     head = leaves.select("leaf", "label", "size", "centre", "reach")
     other = head.toDF("other", "label", "size", "centre2", "reach2")
     shared = F.aggregate(F.zip_with("centre", "centre2", lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
     apart = F.sqrt(F.greatest(2 - 2 * shared, F.lit(0.0)))
     within = float(np.sqrt(2 - 2 * cosine)) + SLACK
-    pairs = head.join(other, ["label", "size"]).where((F.col("leaf") <= F.col("other")) & (apart <= F.col("reach") + F.col("reach2") + within))
+    in_order = F.xxhash64(F.least("leaf", "other"), F.greatest("leaf", "other")) % 2 == 0
+    once = (F.col("leaf") == F.col("other")) | ((F.col("leaf") < F.col("other")) == in_order)
+    return head.join(other, ["label", "size"]).where(once & (apart <= F.col("reach") + F.col("reach2") + within)).select("leaf", "other")
+
+
+def links_between(leaves: DataFrame, cosine: float) -> DataFrame:
+    """``class``, ``low`` (a class that it is linked with through links of this task) and ``n`` (vectors linked directly)."""
     left = leaves.select("leaf", "size", "class", "weight", "vectors")
     right = leaves.select(F.col("leaf").alias("other"), F.col("class").alias("class2"), F.col("weight").alias("weight2"), F.col("vectors").alias("vectors2"))
-    met = pairs.select("leaf", "other").join(left, "leaf").join(right, "other")
+    met = near_leaves(leaves, cosine).join(left, "leaf").join(right, "other")
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

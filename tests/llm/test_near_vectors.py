@@ -1,8 +1,10 @@
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
 
+from ledgerloom.llm import cover_tree
 from ledgerloom.llm import near_vectors as N
 from ledgerloom.llm.cover_tree import Meeting
 
@@ -55,6 +57,45 @@ def test_close_nodes_are_linked_as_a_whole():
     assert set(parts.counts[:200]) == {300} and set(parts.counts[200:]) == {200}
 
 
+@pytest.mark.parametrize("few", [cover_tree.FEW, 3])
+def test_a_walk_finds_all_links_and_takes_few_steps(monkeypatch, few):
+    monkeypatch.setattr(cover_tree, "FEW", few)
+    steps, meet = [], Meeting.meet
+    monkeypatch.setattr(Meeting, "meet", lambda self, left, right: steps.append(1) or meet(self, left, right))
+    random = np.random.default_rng(2)
+    middles = random.normal(size=(300, 32))
+    points = N.units(np.repeat(middles, 4, axis=0) + random.normal(size=(1200, 32)) * 0.08)
+    weights = random.integers(1, 4, 1200)
+    linked = points @ points.T >= 0.98
+    np.fill_diagonal(linked, False)
+    found = Meeting(points, None, weights, None, 0.98)
+    assert (found.counts == linked @ weights).all() and 0 < linked.sum() < 3 * 1200
+    parts = Meeting(points[::2], points[1::2], weights[::2], weights[1::2], 0.98)
+    assert (parts.counts[:600] == linked[::2, 1::2] @ weights[1::2]).all() and (parts.counts[600:] == linked[1::2, ::2] @ weights[::2]).all()
+    assert few == 3 or len(steps) < 100
+
+
+def test_a_clump_of_near_copies_takes_few_steps(monkeypatch):
+    monkeypatch.setattr(cover_tree, "MANY_LINKS", 10_000)
+    steps, pair = [], Meeting.pair
+    monkeypatch.setattr(Meeting, "pair", lambda self, a, b, near: steps.append(1) or pair(self, a, b, near))
+    random = np.random.default_rng(3)
+    points = N.units(random.normal(size=64) + random.normal(size=(700, 64)) * 0.14)
+    ones = np.ones(len(points), dtype=np.int64)
+    linked = points @ points.T >= 0.98
+    found = Meeting(points, None, ones, None, 0.98)
+    assert (found.counts == linked.sum(axis=1) - 1).all() and 0.2 < linked.mean() < 0.9
+    assert len(steps) < 10
+
+
+def test_leaves_of_a_common_label_are_dealt_out_evenly(spark):
+    # made up: 40 leaves of one label and 3 of another, all near each other
+    leaves = spark.createDataFrame([(i << 33, "a" if i < 40 else "b", 2, [1.0, 0.0], 0.5) for i in range(43)], "leaf long, label string, size int, centre array<double>, reach double")
+    pairs = [(r.leaf, r.other) for r in N.near_leaves(leaves, 0.98).collect()]
+    assert len(pairs) == len({frozenset(p) for p in pairs}) == 40 * 41 // 2 + 3 * 4 // 2
+    assert max(Counter(other for _, other in pairs).values()) <= 30
+
+
 def test_odd_rows(spark):
     # made up: vectors without a direction, of two sizes, without a label or an id, and ids used twice
     one = [1.0, 0.0]
