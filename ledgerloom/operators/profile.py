pizza_table_summary: cleaned lines are stored once, and only different values are shuffled

Symptom: summarizing the pizza lines shuffles many times what it reads.
Evidence: a filter on the category got below the removal of repeated rows, so whole rows were shuffled twice, and five branches read and cleaned them again; each value of a column travelled with its number and count.
Fix: the cleaned lines are written to the target first and read from there by column; sums, extremes and counts are added up before the shuffle, so only the different values of each column go through it.
Effect: at 1 GB of input CPU 712 -> 629 s, shuffle 1.57 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.91 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 436 -> 201 MB; at 6 GB of input CPU 2549 -> 2435 s, shuffle 9.58 -> 5.49 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 5.39 GB, longest task 20 -> 36 s, peak JVM execution memory of a task 805 -> 872 MB; with hot keys, at 1 GB of input CPU 636 -> 634 s, shuffle 1.52 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.89 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 403 -> 201 MB.

@@ -297,36 +297,44 @@ def summarize_groups(df: DataFrame, group: str, order: str, samples: int = 5) ->
     and ``mean`` of numbers, and ``samples``: the column's values, as text, in
     the summary's first rows by ``order`` (unique).
 
-    Equal values of a column are counted first, so all figures come from value
-    counts.  Rows whose group is NULL count for the whole table only.  Whole rows
-    are sorted only once all but the first of each group are gone.
+    Only the different values of each column are shuffled; the other figures are
+    added up where the rows are.  Rows whose group is NULL count for the whole
+    table only.  Whole rows are sorted only once all but the first of each group
+    are gone.  ``df`` is read several times, so it had better be a stored table.
     """
     numbers = set(numeric_columns(df))
-    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(_q(c)).cast("string").alias("text"),
-                               (F.col(_q(c)) if c in numbers else F.lit(None)).cast("double").alias("number")) for c in df.columns])
-    values = df.select(F.col(_q(group)).alias("summary_of"), F.explode(cells).alias("cell")).select("summary_of", "cell.*")
-    counts = values.groupBy("summary_of", "column_name", "text", "number").agg(F.count("text").alias("n"))
-    total = F.sum(F.when(F.col("n") > 0, F.col("number") * F.col("n")))
-    figures = [F.sum("n").alias("filled"), F.count("text").alias("distinct_values"), F.min("number").alias("minimum"), F.max("number").alias("maximum"),
-               (total / F.sum(F.when(F.col("number").isNotNull(), F.col("n")))).alias("mean")]
-    of_groups = counts.groupBy("summary_of", "column_name").agg(*figures).withColumn("whole", F.lit(0))
-    of_table = counts.groupBy("column_name", "text", "number").agg(F.sum("n").alias("n")).groupBy("column_name").agg(*figures)
-    stats = of_groups.unionByName(of_table.withColumns({"summary_of": F.lit(None).cast("string"), "whole": F.lit(1)}))
+    texts = F.array(*[F.col(_q(c)).cast("string") for c in df.columns])
+    cells = F.array(*[F.struct(F.col(_q(c)).cast("string").alias("text"), (F.col(_q(c)) if c in numbers else F.lit(None)).cast("double").alias("number"))
+                      for c in df.columns])
+    # NULL has a name of its own, so rows without a group find no samples as a group
+    name = F.coalesce(F.concat(F.lit("="), F.col(_q(group))), F.lit("")).alias("name")
+
+    sums = df.select(name, F.posexplode(cells).alias("column", "cell")).groupBy("name", "column").agg(
+        F.count("cell.text").alias("filled"), F.min("cell.number").alias("minimum"), F.max("cell.number").alias("maximum"),
+        F.sum("cell.number").alias("total"), F.count("cell.number").alias("numbers"))
+    of_table = sums.groupBy("column").agg(*[how(c).alias(c) for c, how in (
+        ("filled", F.sum), ("minimum", F.min), ("maximum", F.max), ("total", F.sum), ("numbers", F.sum))])
+    different = df.select(name, F.posexplode(texts).alias("column", "text")).distinct()
+    of_groups = different.groupBy("name", "column").agg(F.count("text").alias("distinct_values"))
+    in_table = different.select("column", "text").distinct().groupBy("column").agg(F.count("text").alias("distinct_values"))
+
+    def with_table(groups: DataFrame, table: DataFrame) -> DataFrame:
+        return groups.withColumn("whole", F.lit(0)).unionByName(table.withColumns({"name": F.lit(""), "whole": F.lit(1)}))
 
     by_order = Window.partitionBy("summary_of").orderBy("at")
     place = F.row_number().over(by_order)
     keys = df.select(F.col(_q(group)).alias("summary_of"), F.col(order).alias("at")).where("summary_of IS NOT NULL")
     last = keys.withColumn("place", place).where(F.col("place") <= samples).groupBy("summary_of").agg(F.max("at").alias("last"))
-    rows = df.select(F.col(_q(group)).alias("summary_of"), F.col(order).alias("at"), cells.alias("cells"))
+    rows = df.select(F.col(_q(group)).alias("summary_of"), name, F.col(order).alias("at"), texts.alias("texts"))
     first = rows.join(F.broadcast(last), "summary_of").where("at IS NULL OR at <= last").drop("last")  # one row per group
     first = first.withColumn("place", place).where(F.col("place") <= samples).drop("place")
-    first = first.withColumn("whole", F.lit(0)).union(rows.orderBy("at").limit(samples).withColumns({"summary_of": F.lit(None).cast("string"), "whole": F.lit(1)}))
-    sampled = first.select("whole", "summary_of", "at", F.explode("cells").alias("cell")).groupBy("whole", "summary_of", "cell.column_name").agg(
-        F.sort_array(F.collect_list(F.struct("at", F.col("cell.text").alias("text")))).getField("text").alias("samples"))
-    # NULL has a name of its own, so rows without a group find no samples as a group
-    named = F.coalesce(F.concat(F.lit("="), "summary_of"), F.lit(""))
-    return stats.withColumn("name", named).join(sampled.withColumn("name", named).drop("summary_of"), ["whole", "name", "column_name"]).select(
-        "summary_of", "column_name", "filled", "distinct_values", "minimum", "maximum", "mean", "samples")
+    first = with_table(first, rows.orderBy("at").limit(samples).withColumn("summary_of", F.lit(None).cast("string")))
+    sampled = first.select("whole", "name", "summary_of", "at", F.posexplode("texts").alias("column", "text")).groupBy("whole", "name", "summary_of", "column").agg(
+        F.sort_array(F.collect_list(F.struct("at", "text"))).getField("text").alias("samples"))
+    found = with_table(sums, of_table).join(with_table(of_groups, in_table), ["whole", "name", "column"]).join(sampled, ["whole", "name", "column"])
+    column_name = F.array(*[F.lit(c) for c in df.columns])[F.col("column")]
+    return found.select("summary_of", column_name.alias("column_name"), "filled", "distinct_values", "minimum", "maximum",
+                        F.try_divide("total", "numbers").alias("mean"), "samples")
 
 
 #: Size of a sketch of distinct values as a power of 2; its estimates are off by 0.4 % (one standard error).

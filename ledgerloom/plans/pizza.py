@@ -113,9 +113,12 @@ def pizza_table_summary(spark: SparkSession, folder: str, summarizer: Callable[[
 
     Returns the statistics.  ``<target>/summaries`` holds what the model said:
     ``summary_of``, the ``prompt`` made from these figures, ``summary`` and ``error``.
+    The cleaned lines are stored first, in ``<target>/lines``: cleaning shuffles whole
+    rows, and the figures need several passes over some of their columns.
     """
     target = target or run_folder(spark, "pizza_summary")
-    figures = L.load_replace(P.summarize_groups(pizza_sales(spark, folder), "pizza_category", "order_details_id"), target + "/figures")
+    lines = L.load_replace(pizza_sales(spark, folder), target + "/lines")
+    figures = L.load_replace(P.summarize_groups(lines, "pizza_category", "order_details_id"), target + "/figures")
     column = F.to_json(F.struct(*[c for c in figures.columns if c != "summary_of"]), {"ignoreNullFields": "false"})
     told = figures.groupBy("summary_of").agg(F.array_join(F.sort_array(F.collect_list(column)), "\n").alias("lines"))  # a line per column
     about = F.coalesce(F.concat(F.lit("Category: "), "summary_of"), F.lit("All categories"))

@@ -68,11 +68,24 @@ def test_each_summary_is_asked_for_once_and_stored_with_its_figures(spark, odd,
     assert spark.read.parquet(scratch + "/answers").count() == len(told)
     whole = {r.column_name: r for r in figures.where("summary_of IS NULL").collect()}
     cleaned = pizza.pizza_sales(spark, odd)
+    assert spark.read.parquet(scratch + "/lines").count() == cleaned.count()  # cleaned once for all figures
     lines = cleaned.orderBy("order_details_id").limit(5).collect()
     assert all(whole[c].samples == [None if r[c] is None else str(r[c]) for r in lines] for c in ("order_id", "pizza_name", "order_date", "revenue"))
     assert whole["revenue"].mean == pytest.approx(cleaned.agg(F.avg("revenue")).first()[0])
 
 
+def test_summaries_of_odd_values(spark):
+    # made up: undefined and infinite numbers, a negative zero, a repeated row, a column without values, and no rows at all
+    rows = [(1, "a", 0.0, None), (2, "a", -0.0, None), (2, "a", -0.0, None), (3, "b", float("nan"), None), (4, "b", float("inf"), None), (5, None, 7.0, None)]
+    df = spark.createDataFrame(rows, "id long, kind string, x double, gone int")
+    found = {(r.summary_of, r.column_name): r for r in summarize_groups(df, "kind", "id", 3).collect()}
+    assert len(found) == 3 * 4 and {k[0] for k in found} == {None, "a", "b"}
+    assert [tuple(found[k, "x"])[2:4] for k in (None, "a", "b")] == [(6, 5), (3, 2), (2, 2)]
+    assert tuple(found[None, "gone"])[2:] == (0, 0, None, None, None, [None] * 3)
+    assert str(found["b", "x"].mean) == str(found["b", "x"].maximum) == "nan" and found["b", "x"].minimum == float("inf")
+    assert summarize_groups(df.limit(0), "kind", "id").count() == 0
+
+
 def test_summaries_sort_keys_and_not_whole_rows(spark, capsys):
     # made up: an empty group beside rows without one
     rows = [(i, ["a", "", None][i % 3], None if i % 4 else i / 2) for i in range(60)]
@@ -80,6 +93,8 @@ def test_summaries_sort_keys_and_not_whole_rows(spark, capsys):
     found.explain()
     plan = capsys.readouterr().out
     assert "Expand" not in plan and "BroadcastHashJoin [summary_of" in plan
+    shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "text#" in line]
+    assert shuffled and not any("number" in line for line in shuffled)  # different values only, without figures
     expected = {}
     for name in (None, "a", ""):
         own = [r for r in rows if name is None or r[1] == name]
